@@ -26,11 +26,15 @@ def finite(x: Column) -> Column:
 def round_half_even(x: Column, decimals: int) -> Column:
     """Round ``x`` to ``decimals`` places from its exact binary value, ties to even.
 
-    NULL, NaN and infinity give NULL; negative zero becomes 0.0.
+    NULL, NaN and infinity give NULL; negative zero becomes 0.0. ``x`` is
+    referenced once, so nested formulas do not multiply the expression tree:
+    infinity formats as a symbol that fails the parse, NaN parses back as NaN
+    and ``nanvl`` turns it into NULL.
     """
     pattern = "0" if decimals == 0 else "0." + "0" * decimals
-    text = F.call_function("format_number", finite(x), F.lit(pattern))
-    return text.cast("double") + F.lit(0.0)
+    text = F.call_function("format_number", x.cast("double"), F.lit(pattern))
+    parsed = text.try_cast("double")
+    return F.nanvl(parsed, F.lit(None).cast("double")) + F.lit(0.0)
 
 
 def r0(x: Column) -> Column:

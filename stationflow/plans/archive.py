@@ -53,10 +53,19 @@ def archive_columns(summary: DataFrame, compat: bool = False, station_height_m:
     wind = F.col("wind_speed_avg_ms")
     rain = F.col("rainfall_mm")
     counter = F.col("rainfall_mm_accumulated_since_boot")
-    dp = W.dew_point(t, rh, compat=compat)
-    base_t = r0(t) if compat else t
-    cloud_m = W.cloud_base(base_t, dp, station_height_m)
     direction = F.col("_dir_arith") if compat else F.col("wind_direction_degrees")
+    # Derived metrics first, as columns, so each is computed once per row and
+    # the rounding projection below references them instead of re-expanding them.
+    derived = summary.withColumns({
+        "_dp": W.dew_point(t, rh, compat=compat),
+        "_wc": W.wind_chill(wind, t, compat=compat),
+        "_hi": W.heat_index(t, rh),
+        "_dir": direction,
+    })
+    derived = derived.withColumn(
+        "_cloud", W.cloud_base(r0(t) if compat else t, F.col("_dp"), station_height_m)
+    )
+    dp, cloud_m, direction = F.col("_dp"), F.col("_cloud"), F.col("_dir")
     cols = {
         "device_id": F.col("device_id"),
         "timestamp": F.col("tick"),
@@ -83,8 +92,8 @@ def archive_columns(summary: DataFrame, compat: bool = False, station_height_m:
         "wind_speed_avg_kmh": r2(U.ms_to_kmh(wind)),
         "wind_speed_avg_knots": r2(U.ms_to_knots(wind)),
         "wind_speed_avg_bft": W.beaufort(wind),
-        "wind_chill": r2(W.wind_chill(wind, t, compat=compat)),
-        "heat_index": W.heat_index(t, rh),
+        "wind_chill": r2(F.col("_wc")),
+        "heat_index": F.col("_hi"),
         "wind_direction_degrees": direction_2dp(direction),
         "wind_direction_cardinal": W.cardinal(direction),
         "device_battery_status": F.col("device_battery_status"),
@@ -95,7 +104,7 @@ def archive_columns(summary: DataFrame, compat: bool = False, station_height_m:
         "device_frequency_1": r2(F.col("device_frequency_1")),
         "device_frequency_2": r2(F.col("device_frequency_2")),
     }
-    return summary.select(*[cols[c].alias(c) for c in ARCHIVE_COLUMNS])
+    return derived.select(*[cols[c].alias(c) for c in ARCHIVE_COLUMNS])
 
 
 def archive_report(readings: DataFrame, interval_min: int = DEFAULT_INTERVAL_MIN, compat: bool = False) -> DataFrame:
@@ -131,3 +140,28 @@ def report_notifications(archive: DataFrame, every: int) -> DataFrame:
     return ranked.where(ordinal % F.lit(every) == 0).select(
         ordinal.alias("ordinal"), "device_id", "timestamp", "temperature_c", "humidity", "rainfall_mm"
     )
+
+
+def notify_every(destinations: DataFrame, name: str = "archive", default: int = 4) -> int:
+    """The notice period N of a destination, from the configuration table."""
+    row = destinations.where(F.col("destination") == F.lit(name)).select("notify_every").first()
+    return int(row[0]) if row is not None and row[0] is not None else default
+
+
+def repair_late_ticks(
+    readings: DataFrame, cutoff: str, interval_min: int = DEFAULT_INTERVAL_MIN
+) -> DataFrame:
+    """Archive rows, over all readings, of ticks that got readings after ``cutoff``.
+
+    ``readings`` carries ``received_at`` (arrival of its line). A tick at or
+    before the cutoff is affected when one of its readings arrived after it;
+    its row is recomputed from every reading of the tick. The affected keys
+    (one row per station and tick) semi-join the recomputed archive.
+    """
+    c = F.to_timestamp(F.lit(cutoff))
+    ticked = assign_ticks(readings, interval_min)
+    affected = (
+        ticked.where((F.col("tick") <= c) & (F.col("received_at") > c))
+        .select("device_id", F.col("tick").alias("timestamp")).distinct()
+    )
+    return archive_report(readings, interval_min).join(affected, ["device_id", "timestamp"], "left_semi")

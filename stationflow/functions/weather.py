@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.units import celsius_to_fahrenheit, fahrenheit_to_celsius
 
-NULL_D = F.lit(None).cast("double")
 
 # Magnus coefficients: a, and b in degrees Celsius. The compat b is the
 # historic software's 237/7 (evidently meant as 237.7).
@@ -47,6 +46,10 @@ ROTHFUSZ = (
 )
 
 
+def _null() -> Column:
+    return F.lit(None).cast("double")
+
+
 def _d(x: Column | float) -> Column:
     return (x if isinstance(x, Column) else F.lit(float(x))).cast("double")
 
@@ -62,7 +65,7 @@ def dew_point(t: Column, rh: Column, compat: bool = False) -> Column:
     t, rh = _d(t), _d(rh)
     g = F.try_divide(a * t, b + t) + F.ln(F.when(rh > 0, rh / F.lit(100.0)))
     dp = F.try_divide(b * g, a - g)
-    return F.when((rh > 0) & (t != -b) & (g != a), dp).otherwise(NULL_D)
+    return F.when((rh > 0) & (t != -b) & (g != a), dp).otherwise(_null())
 
 
 def cloud_base(t: Column, dp: Column, height_m: Column | float = DEFAULT_STATION_HEIGHT_M) -> Column:
@@ -80,7 +83,7 @@ def wind_chill(v: Column, t: Column, compat: bool = False) -> Column:
     k = v / F.lit(3.6) if compat else v * F.lit(3.6)
     kp = F.pow(F.when(v >= 0, k), F.lit(0.16))
     wc = F.lit(13.12) + F.lit(0.6215) * t - F.lit(11.37) * kp + F.lit(0.3965) * t * kp
-    return F.when(v >= 0, wc).otherwise(NULL_D)
+    return F.when(v >= 0, wc).otherwise(_null())
 
 
 def heat_index_f(tf: Column, rh: Column) -> Column:

@@ -6,30 +6,43 @@ expressions: no shuffle, no UDF, one pass inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions import units as U
 from stationflow.functions import weather as W
 from stationflow.functions.rounding import r0, r2, r4
 
-T, RH = F.col("temperature_c"), F.col("humidity")
-AVG, GUST = F.col("wind_speed_avg_ms"), F.col("wind_speed_max_ms")
+
+def _t() -> Column:
+    return F.col("temperature_c")
+
+
+def _rh() -> Column:
+    return F.col("humidity")
+
+
+def _avg() -> Column:
+    return F.col("wind_speed_avg_ms")
+
+
+def _gust() -> Column:
+    return F.col("wind_speed_max_ms")
 
 
 def convert_temperature(readings: DataFrame) -> DataFrame:
     return readings.select(
         "reading_id",
-        U.celsius_to_fahrenheit(T).alias("temperature_f"),
-        U.celsius_to_kelvin(T).alias("temperature_k"),
+        U.celsius_to_fahrenheit(_t()).alias("temperature_f"),
+        U.celsius_to_kelvin(_t()).alias("temperature_k"),
     )
 
 
 def convert_wind_speed(readings: DataFrame) -> DataFrame:
     return readings.select(
         "reading_id",
-        U.ms_to_mph(AVG).alias("avg_mph"), U.ms_to_kmh(AVG).alias("avg_kmh"), U.ms_to_knots(AVG).alias("avg_knots"),
-        U.ms_to_mph(GUST).alias("max_mph"), U.ms_to_kmh(GUST).alias("max_kmh"), U.ms_to_knots(GUST).alias("max_knots"),
+        U.ms_to_mph(_avg()).alias("avg_mph"), U.ms_to_kmh(_avg()).alias("avg_kmh"), U.ms_to_knots(_avg()).alias("avg_knots"),
+        U.ms_to_mph(_gust()).alias("max_mph"), U.ms_to_kmh(_gust()).alias("max_kmh"), U.ms_to_knots(_gust()).alias("max_knots"),
     )
 
 
@@ -42,7 +55,7 @@ def convert_length(readings: DataFrame) -> DataFrame:
 
 
 def beaufort(readings: DataFrame) -> DataFrame:
-    return readings.select("reading_id", W.beaufort(AVG).alias("avg_bft"), W.beaufort(GUST).alias("max_bft"))
+    return readings.select("reading_id", W.beaufort(_avg()).alias("avg_bft"), W.beaufort(_gust()).alias("max_bft"))
 
 
 def cardinal_direction(readings: DataFrame) -> DataFrame:
@@ -50,7 +63,7 @@ def cardinal_direction(readings: DataFrame) -> DataFrame:
 
 
 def dew_point(readings: DataFrame, compat: bool = False) -> DataFrame:
-    return readings.select("reading_id", W.dew_point(T, RH, compat=compat).alias("dew_point_c"))
+    return readings.select("reading_id", W.dew_point(_t(), _rh(), compat=compat).alias("dew_point_c"))
 
 
 def cloud_base(readings: DataFrame, compat: bool = False, height_m: float = W.DEFAULT_STATION_HEIGHT_M) -> DataFrame:
@@ -60,40 +73,40 @@ def cloud_base(readings: DataFrame, compat: bool = False, height_m: float = W.DE
     of the unrounded temperature, and rounds the feet to a whole number.
     """
     if compat:
-        metres = W.cloud_base(r0(T), W.dew_point(T, RH, compat=True), W.DEFAULT_STATION_HEIGHT_M)
+        metres = W.cloud_base(r0(_t()), W.dew_point(_t(), _rh(), compat=True), W.DEFAULT_STATION_HEIGHT_M)
         feet = r0(U.metres_to_feet(metres))
     else:
-        metres = W.cloud_base(T, W.dew_point(T, RH), height_m)
+        metres = W.cloud_base(_t(), W.dew_point(_t(), _rh()), height_m)
         feet = U.metres_to_feet(metres)
     return readings.select("reading_id", metres.alias("cloud_base_m"), feet.alias("cloud_base_ft"))
 
 
 def wind_chill(readings: DataFrame, compat: bool = False) -> DataFrame:
-    return readings.select("reading_id", W.wind_chill(AVG, T, compat=compat).alias("wind_chill"))
+    return readings.select("reading_id", W.wind_chill(_avg(), _t(), compat=compat).alias("wind_chill"))
 
 
 def heat_index(readings: DataFrame) -> DataFrame:
-    return readings.select("reading_id", W.heat_index(T, RH).alias("heat_index"))
+    return readings.select("reading_id", W.heat_index(_t(), _rh()).alias("heat_index"))
 
 
 def feels_like(readings: DataFrame, compat: bool = False) -> DataFrame:
-    return readings.select("reading_id", W.feels_like(T, RH, AVG, compat=compat).alias("feels_like"))
+    return readings.select("reading_id", W.feels_like(_t(), _rh(), _avg(), compat=compat).alias("feels_like"))
 
 
 def enrich_readings(readings: DataFrame, height_m: float = W.DEFAULT_STATION_HEIGHT_M) -> DataFrame:
     """Every derived metric of every reading in one projection."""
-    dp = W.dew_point(T, RH)
+    dp = W.dew_point(_t(), _rh())
     return readings.select(
         "reading_id",
-        U.celsius_to_fahrenheit(T).alias("temperature_f"),
-        U.celsius_to_kelvin(T).alias("temperature_k"),
+        U.celsius_to_fahrenheit(_t()).alias("temperature_f"),
+        U.celsius_to_kelvin(_t()).alias("temperature_k"),
         dp.alias("dew_point_c"),
-        W.cloud_base(T, dp, height_m).alias("cloud_base_m"),
-        W.wind_chill(AVG, T).alias("wind_chill"),
-        W.heat_index(T, RH).alias("heat_index"),
-        W.feels_like(T, RH, AVG).alias("feels_like"),
-        W.beaufort(AVG).alias("avg_bft"),
-        W.beaufort(GUST).alias("max_bft"),
+        W.cloud_base(_t(), dp, height_m).alias("cloud_base_m"),
+        W.wind_chill(_avg(), _t()).alias("wind_chill"),
+        W.heat_index(_t(), _rh()).alias("heat_index"),
+        W.feels_like(_t(), _rh(), _avg()).alias("feels_like"),
+        W.beaufort(_avg()).alias("avg_bft"),
+        W.beaufort(_gust()).alias("max_bft"),
         W.cardinal(F.col("wind_direction_degrees")).alias("wind_direction_cardinal"),
     )
 
@@ -102,8 +115,8 @@ def round_measures(readings: DataFrame) -> DataFrame:
     """The output rounding applied to a few measures, as a check of the rule."""
     return readings.select(
         "reading_id",
-        r0(T).alias("temperature_c_0"),
-        r2(T).alias("temperature_c_2"),
-        r4(AVG).alias("wind_speed_avg_ms_4"),
+        r0(_t()).alias("temperature_c_0"),
+        r2(_t()).alias("temperature_c_2"),
+        r4(_avg()).alias("wind_speed_avg_ms_4"),
         r2(F.col("rainfall_mm")).alias("rainfall_mm_2"),
     )

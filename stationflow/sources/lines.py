@@ -63,6 +63,11 @@ _FIELDS_TYPE = "struct<" + ",".join(
 ) + ">"
 
 
+def _once(*cols: Column) -> Column:
+    """Columns computed once per row by a single-row generator (a lateral view)."""
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def spread_scan(lines: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer tasks than the cluster has cores.
 
@@ -87,7 +92,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     the typed message fields. Matching is on the raw text, case-sensitive.
     """
     value = F.col("value")
-    parsed = lines.select("*", F.call_function("try_parse_json", value).alias("_msg"))
+    # The parse and the per-key kinds are each produced by a one-row generator.
+    # Filters on the labels (quarantine, accepted, ...) cannot be pushed through
+    # a generator, so they never inline the parse into their condition: each
+    # line is parsed once, however many labels read it.
+    parsed = lines.select(
+        "line_id", "receiver_id", "received_at", "value",
+        _once(F.call_function("try_parse_json", value).alias("_msg")),
+    )
     kinds = [
         F.call_function(
             "schema_of_variant", F.call_function("variant_get", F.col("_msg"), F.lit(f"$.{k}"))
@@ -97,7 +109,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.call_function("try_variant_get", F.col("_msg"), F.lit("$"), F.lit(_FIELDS_TYPE))
     typed = parsed.select(
         "line_id", "receiver_id", "received_at", "value",
-        F.col("_msg").isNotNull().alias("_parsed"), *kinds, fields.alias("_f"),
+        _once(F.col("_msg").isNotNull().alias("_parsed"), *kinds, fields.alias("_f")),
     )
     trimmed = F.trim(value)
     is_object = F.col("_parsed") & trimmed.startswith("{") & trimmed.endswith("}")

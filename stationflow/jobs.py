@@ -26,6 +26,8 @@ from stationflow.plans import providers as P
 from stationflow.sinks import store
 from stationflow.sources import lines as L
 from stationflow.sources import tables as T
+from stationflow.streaming import ingest as S
+from stationflow.streaming import reports as SR
 
 # Horizon of the trailing slice.
 SLICE_HORIZON_S = 6 * 3600
@@ -442,3 +444,108 @@ def delivery_alerts(spark: SparkSession, base: str) -> DataFrame:
 def alert_feed(spark: SparkSession, base: str) -> DataFrame:
     session.configure(spark)
     return DL.alert_feed(T.log_events(spark, base))
+
+
+# --- streaming: bounded replays of the decoder lines ------------------------------------
+
+def _line_stream(spark: SparkSession, base: str) -> DataFrame:
+    session.configure(spark)
+    return S.line_stream(spark, base, glob="decoder_lines.parquet")
+
+
+def _stream_readings(spark: SparkSession, base: str, name: str) -> tuple[str, DataFrame]:
+    """Ingest stream into a fresh store, run twice (the second run resumes from the checkpoint)."""
+    root = session.new_run_folder(spark, name)
+    devices = T.devices(spark, base)
+    S.run_ingest(_line_stream(spark, base), devices, root)
+    return root, S.run_ingest(_line_stream(spark, base), devices, root)
+
+
+def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return _stream_readings(spark, base, "stream-ingest")[1]
+
+
+def stream_rain_delta(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed-state increments of every accepted message, via a file sink with a checkpoint."""
+    root = session.new_run_folder(spark, "stream-rain")
+    parsed = L.parse_lines(_line_stream(spark, base))
+    out = S.stream_rain_increments(IG.normalize(L.accepted_messages(parsed))).select(
+        "line_id", "model", "model_id", "timestamp", "rainfall_mm"
+    )
+    for _ in range(2):
+        q = (out.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoint")
+             .trigger(availableNow=True).start(f"{root}/increments"))
+        q.awaitTermination()
+    return spark.read.parquet(f"{root}/increments")
+
+
+def _complete_with_batch(emitted: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Stream output plus the rows of keys it had not closed when the bounded input ended."""
+    if emitted is None:
+        return batch
+    return emitted.unionByName(batch.join(emitted.select(*key), key, "left_anti"))
+
+
+def stream_interval_summary(spark: SparkSession, base: str) -> DataFrame:
+    root, stored = _stream_readings(spark, base, "stream-summary")
+    for _ in range(2):
+        q = SR.start_interval_summary(
+            SR.reading_stream(spark, f"{root}/ingested_readings"), f"{root}/summary", f"{root}/_checkpoints/summary"
+        )
+        q.awaitTermination()
+    emitted = store.read_or_none(spark, f"{root}/summary")
+    batch = I.interval_summary(stored.withColumnRenamed("line_id", "reading_id"))
+    return _complete_with_batch(emitted, batch, ["device_id", "tick"]).select(*I.SUMMARY_COLUMNS)
+
+
+def stream_archive(spark: SparkSession, base: str) -> DataFrame:
+    root, stored = _stream_readings(spark, base, "stream-archive")
+    for _ in range(2):
+        SR.start_archive(SR.reading_stream(spark, f"{root}/ingested_readings"), root).awaitTermination()
+    archive = store.archive_table(spark, f"{root}/archive")
+    emitted = archive.read()
+    batch = A.archive_report(stored.withColumnRenamed("line_id", "reading_id"))
+    closing = batch if emitted is None else batch.join(emitted.select("device_id", "timestamp"), ["device_id", "timestamp"], "left_anti")
+    archive.upsert(closing)
+    return archive.read().select(*A.ARCHIVE_COLUMNS)
+
+
+def stream_silent_devices(spark: SparkSession, base: str) -> DataFrame:
+    root, stored = _stream_readings(spark, base, "stream-outages")
+    out = SR.stream_outages(SR.reading_stream(spark, f"{root}/ingested_readings"))
+    for _ in range(2):
+        q = (out.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoints/outages")
+             .trigger(availableNow=True).start(f"{root}/outages"))
+        q.awaitTermination()
+    emitted = store.read_or_none(spark, f"{root}/outages")
+    batch = RD.silent_devices(stored.withColumnRenamed("line_id", "reading_id"))
+    return _complete_with_batch(emitted, batch, ["device_id", "silent_from"])
+
+
+def stream_provider_reports(spark: SparkSession, base: str) -> DataFrame:
+    """For each micro-batch of stored readings, payloads of every touched tick of every enabled network.
+
+    Payloads are built from all stored readings (horizons up to a year),
+    encoded and handed to delivery through the dry-run transport; the
+    responses are appended to a table, which is returned.
+    """
+    root, _ = _stream_readings(spark, base, "stream-providers")
+    responses = store.AppendTable(spark, f"{root}/responses", ["destination", "device_id", "tick", "station_id"])
+    stations, destinations = T.provider_stations(spark, base), T.destinations(spark, base)
+    stored = f"{root}/ingested_readings"
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        history = spark.read.parquet(stored).withColumnRenamed("line_id", "reading_id")
+        requests = DL.encode_requests(history, stations, destinations)
+        touched = batch.select("device_id", F.col("timestamp").alias("_t"))
+        keys = requests.join(
+            touched, (requests.device_id == touched.device_id) & (touched._t > requests.tick - F.expr("INTERVAL 15 MINUTES"))
+            & (touched._t <= requests.tick), "left_semi",
+        )
+        responses.append(DL.deliver_requests(keys), batch_id=f"epoch-{epoch}")
+
+    q = (SR.reading_stream(spark, stored).writeStream.foreachBatch(publish)
+         .option("checkpointLocation", f"{root}/_checkpoints/providers").trigger(availableNow=True).start())
+    q.awaitTermination()
+    out = responses.read()
+    return out if out is not None else spark.createDataFrame([], DL.RESPONSE_SCHEMA)

@@ -1,4 +1,5 @@
 -- Archive rows per station and 15-minute tick with the historic arithmetic, over the readings table.
+-- key: device_id, timestamp
 WITH ticked AS (
   SELECT r.*, r.timestamp_unix + ((-r.timestamp_unix) % 900 + 900) % 900 + c.shift AS tick_s
   FROM readings r, (VALUES (0), (900)) AS c(shift)

@@ -60,6 +60,19 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _cluster_by_partition(partition: str, key: list[str]):
+    """Rebalance rows on the partition column before a partitioned write.
+
+    Each date then goes to few tasks, so a date partition gets a few large
+    files instead of one small file from every task; AQE splits a date too
+    large for one task and merges small ones, without a sampling pass.
+    """
+    def apply(df: DataFrame) -> DataFrame:
+        return df.hint("rebalance", partition)
+
+    return apply
+
+
 class AppendTable:
     """Append-only Parquet table, idempotent by ``key`` and by batch id."""
 
@@ -114,10 +127,12 @@ class AppendTable:
                 new = rows.join(keys, [*self.key, self.partition], "left_anti")
             else:
                 new = rows.join(keys, self.key, "left_anti")
-        writer = new.write.mode("append")
         if self.partition:
-            writer = writer.partitionBy(self.partition)
-        writer.parquet(self.path)
+            new.transform(_cluster_by_partition(self.partition, self.key)).write.mode("append").partitionBy(
+                self.partition
+            ).parquet(self.path)
+        else:
+            new.write.mode("append").parquet(self.path)
         if batch_id is not None:
             marker = self.spark.createDataFrame([(batch_id, int(time.time() * 1000))], "batch string, done_ms long")
             marker.coalesce(1).write.mode("ignore").parquet(self._marker(batch_id))
@@ -140,7 +155,8 @@ class ArchiveTable:
         """
         seq = time.time_ns()
         versioned = rows.withColumns({"_write_seq": F.lit(seq).cast("long"), "date": F.to_date("timestamp")})
-        versioned.write.mode("append").partitionBy("date").parquet(self.path)
+        clustered = versioned.transform(_cluster_by_partition("date", self.KEY))
+        clustered.write.mode("append").partitionBy("date").parquet(self.path)
 
     def read(self) -> DataFrame | None:
         """Newest version of every key, without the bookkeeping columns."""

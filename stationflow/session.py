@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A message repeating a key keeps its last value, as JSON readers commonly do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

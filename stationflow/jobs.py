@@ -40,6 +40,20 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
     return T.load_readings(spark, base)
 
 
+def _epoch(instant: str) -> int:
+    import datetime as dt
+
+    return int(dt.datetime.fromisoformat(instant).replace(tzinfo=dt.timezone.utc).timestamp())
+
+
+def _recent_readings(spark: SparkSession, base: str, horizon_s: int, include_start: bool = False):
+    """The evaluation instant and the readings of the horizon before it, bounds pushed to the scan."""
+    session.configure(spark)
+    instant = latest_instant(T.readings_table(spark, base).select(F.timestamp_seconds("timestamp_unix").alias("timestamp")))
+    end = _epoch(instant)
+    return instant, T.load_readings(spark, base, since_s=end - horizon_s, until_s=end, include_since=include_start)
+
+
 def latest_instant(readings: DataFrame) -> str:
     """The newest reading time, as the instant a live job evaluates at.
 
@@ -66,13 +80,13 @@ def assign_ticks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trailing_slice(spark: SparkSession, base: str) -> DataFrame:
-    readings = _readings(spark, base)
-    return RD.trailing_slice(readings, latest_instant(readings), SLICE_HORIZON_S)
+    instant, readings = _recent_readings(spark, base, SLICE_HORIZON_S)
+    return RD.trailing_slice(readings, instant, SLICE_HORIZON_S)
 
 
 def calendar_day_slice(spark: SparkSession, base: str) -> DataFrame:
-    readings = _readings(spark, base)
-    return RD.calendar_day_slice(readings, latest_instant(readings))
+    instant, readings = _recent_readings(spark, base, 2 * 86400)
+    return RD.calendar_day_slice(readings, instant)
 
 
 def expire_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -153,13 +167,13 @@ def format_report_time(spark: SparkSession, base: str) -> DataFrame:
 # --- horizons -------------------------------------------------------------------------
 
 def rain_trailing(spark: SparkSession, base: str) -> DataFrame:
-    readings = _readings(spark, base)
-    return H.rain_trailing(readings, latest_instant(readings))
+    instant, readings = _recent_readings(spark, base, H.YEAR)
+    return H.rain_trailing(readings, instant)
 
 
 def rain_trailing_compat(spark: SparkSession, base: str) -> DataFrame:
-    readings = _readings(spark, base)
-    return H.rain_trailing(readings, latest_instant(readings), inclusive_start=True)
+    instant, readings = _recent_readings(spark, base, H.YEAR, include_start=True)
+    return H.rain_trailing(readings, instant, inclusive_start=True)
 
 
 def rain_today(spark: SparkSession, base: str) -> DataFrame:
@@ -251,8 +265,8 @@ def archive_report_compat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archive_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    readings = _readings(spark, base)
-    return A.archive_snapshot(readings, latest_instant(readings))
+    instant, readings = _recent_readings(spark, base, 15 * 60)
+    return A.archive_snapshot(readings, instant)
 
 
 def write_archive(spark: SparkSession, base: str) -> DataFrame:
@@ -363,7 +377,7 @@ def repair_late_ticks(spark: SparkSession, base: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, base: str) -> DataFrame:
     messages = _accepted(spark, base).select("line_id", "model_id", "timestamp", "received_at")
-    return RD.late_readings(messages)
+    return RD.late_readings(session.cut_lineage(messages))
 
 
 # --- weather networks and delivery --------------------------------------------------------

@@ -135,35 +135,34 @@ def report_base(
         probes.append(("today", day_start, probe_order))
     probes.append(("self", F.col("_t"), 3))
 
-    key = F.col("device_id")
-    interior = summary.where(F.col("_s").isNotNull()).select(
-        key, F.col("_t").alias("_pos"), F.lit(0).alias("_ord"),
-        (F.col("_s") - F.coalesce(F.col("_b"), F.lit(0))).alias("_v"),
-        F.lit(None).cast("long").alias("_target"), F.lit(None).cast("string").alias("_label"),
-    )
-    boundary = summary.where(F.col("_b").isNotNull()).select(
-        key, F.col("_t").alias("_pos"), F.lit(2).alias("_ord"), F.col("_b").alias("_v"),
-        F.lit(None).cast("long").alias("_target"), F.lit(None).cast("string").alias("_label"),
-    )
-    probe_rows = summary.select(
-        key, "_t",
-        F.explode(F.array(*[
-            F.struct(pos.alias("pos"), F.lit(order).alias("ord"), F.lit(label).alias("label"))
-            for label, pos, order in probes
-        ])).alias("_p"),
-    ).select(
-        key, F.col("_p.pos").alias("_pos"), F.col("_p.ord").alias("_ord"), F.lit(0).cast("long").alias("_v"),
-        F.col("_t").alias("_target"), F.col("_p.label").alias("_label"),
-    )
-    running = Window.partitionBy("device_id").orderBy("_pos", "_ord").rowsBetween(Window.unboundedPreceding, 0)
-    sums = (
-        interior.unionByName(boundary).unionByName(probe_rows)
-        .withColumn("_cum", F.sum("_v").over(running))
-        .where(F.col("_target").isNotNull())
-    )
+    # One explode per summary row emits every row the running sum needs: the
+    # interval's interior rain, its boundary rain, one probe per lower bound and
+    # the tick itself carrying the summary as payload. One aggregate and one
+    # window per station, no self-joins.
+    value_cols = [c for c in summary.columns]
+    payload = F.struct(*[F.col(c) for c in value_cols])
+    null_payload = F.lit(None).cast(summary.select(payload.alias("p")).schema["p"].dataType)
+
+    def entry(pos, order, v, target, label, carried):
+        return F.struct(
+            pos.cast("long").alias("pos"), F.lit(order).alias("ord"), v.cast("long").alias("v"),
+            target.cast("long").alias("target"), F.lit(label).cast("string").alias("label"), carried.alias("payload"),
+        )
+
+    no_target = F.lit(None).cast("long")
+    entries = [
+        entry(F.col("_t"), 0, F.col("_s") - F.coalesce(F.col("_b"), F.lit(0)), no_target, None, null_payload),
+        entry(F.col("_t"), 2, F.col("_b"), no_target, None, null_payload),
+    ]
+    entries += [entry(pos, order, F.lit(0), F.col("_t"), label, null_payload) for label, pos, order in probes if label != "self"]
+    entries.append(entry(F.col("_t"), 3, F.lit(0), F.col("_t"), "self", payload))
+    rows = summary.select("device_id", F.explode(F.array(*entries)).alias("e")).select("device_id", "e.*")
+    running = Window.partitionBy("device_id").orderBy("pos", "ord").rowsBetween(Window.unboundedPreceding, 0)
+    sums = rows.withColumn("_cum", F.sum("v").over(running)).where(F.col("target").isNotNull())
     labels = [label for label, _, _ in probes]
-    at = sums.groupBy("device_id", "_target").agg(
-        *[F.max(F.when(F.col("_label") == F.lit(label), F.col("_cum"))).alias(f"_c_{label}") for label in labels]
+    at = sums.groupBy("device_id", "target").agg(
+        F.max("payload").alias("_row"),
+        *[F.max(F.when(F.col("label") == F.lit(label), F.col("_cum"))).alias(f"_c_{label}") for label in labels],
     )
     totals = [
         ((F.col("_c_self") - F.col(f"_c_{label}")).cast("double") / F.lit(float(SCALE))).alias(
@@ -171,9 +170,7 @@ def report_base(
         )
         for label in labels if label != "self"
     ]
-    return summary.join(
-        at.select(F.col("device_id"), F.col("_target").alias("_t"), *totals), ["device_id", "_t"], "left"
-    )
+    return at.select(*[F.col("_row").getField(c).alias(c) for c in value_cols], *totals)
 
 
 def rain_today(readings: DataFrame, interval_min: int = DEFAULT_INTERVAL_MIN) -> DataFrame:

@@ -52,7 +52,11 @@ def rain_increments(
     """
     c = F.col(counter)
     day = F.to_date(F.col(ts))
-    rows = df.withColumn("_day", day)
+    # Rows without a station key cannot be ordered per station; they keep a
+    # NULL increment. Filtering them first also keeps both uses of ``rows``
+    # identical, so Spark reuses one shuffle for the window and the carry.
+    keyless = df.where(F.col(key).isNull()).withColumn(out, F.lit(None).cast("double"))
+    rows = df.where(F.col(key).isNotNull()).withColumn("_day", day)
     in_day = Window.partitionBy(key, "_day").orderBy(ts, seq).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_prev", F.last(c, ignorenulls=True).over(in_day))
 
@@ -65,7 +69,8 @@ def rain_increments(
     )
     joined = rows.join(carry, [key, "_day"], "left")
     previous = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return joined.withColumn(out, increment(c, previous)).drop("_day", "_prev", "_carry")
+    keyed = joined.withColumn(out, increment(c, previous)).drop("_day", "_prev", "_carry")
+    return keyed.unionByName(keyless.select(*keyed.columns))
 
 
 def rain_delta(readings: DataFrame) -> DataFrame:

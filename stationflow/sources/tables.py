@@ -50,9 +50,21 @@ def scan_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_readings(spark: SparkSession, base: str) -> DataFrame:
-    """``scan_readings`` over the readings table under ``base``."""
-    return scan_readings(readings_table(spark, base))
+def load_readings(spark: SparkSession, base: str, since_s: int | None = None, until_s: int | None = None,
+                  include_since: bool = False) -> DataFrame:
+    """``scan_readings`` over the readings table under ``base``.
+
+    Optional bounds in epoch seconds, (since, until] or [since, until] with
+    ``include_since``, filter the raw ``timestamp_unix`` column, so they reach
+    the Parquet reader as pushed filters (row-group statistics skip data).
+    """
+    raw = readings_table(spark, base)
+    t = F.col("timestamp_unix")
+    if since_s is not None:
+        raw = raw.where(t >= F.lit(int(since_s)) if include_since else t > F.lit(int(since_s)))
+    if until_s is not None:
+        raw = raw.where(t <= F.lit(int(until_s)))
+    return scan_readings(raw)
 
 
 def decoder_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -54,6 +54,12 @@ def _recent_readings(spark: SparkSession, base: str, horizon_s: int, include_sta
     return instant, T.load_readings(spark, base, since_s=end - horizon_s, until_s=end, include_since=include_start)
 
 
+def _stored(table, like: DataFrame, columns) -> DataFrame:
+    """A stored table read back, or an empty frame shaped like ``like`` when nothing was stored."""
+    out = table.read()
+    return (out if out is not None else like.limit(0)).select(*columns)
+
+
 def latest_instant(readings: DataFrame) -> str:
     """The newest reading time, as the instant a live job evaluates at.
 
@@ -96,7 +102,7 @@ def expire_readings(spark: SparkSession, base: str) -> DataFrame:
     table = store.readings_table(spark, root)
     table.append(readings, batch_id="initial")
     kept = store.expire(table, latest_instant(readings), "day")
-    return kept.select("reading_id", "device_id", "timestamp")
+    return (kept if kept is not None else readings.limit(0)).select("reading_id", "device_id", "timestamp")
 
 
 def append_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -105,7 +111,7 @@ def append_readings(spark: SparkSession, base: str) -> DataFrame:
     table = store.readings_table(spark, session.new_run_folder(spark, "readings"))
     table.append(readings, batch_id="readings-1")
     table.append(readings, batch_id="readings-1")
-    return table.read().select(*readings.columns)
+    return _stored(table, readings, readings.columns)
 
 
 def latest_reading(spark: SparkSession, base: str) -> DataFrame:
@@ -277,7 +283,7 @@ def write_archive(spark: SparkSession, base: str) -> DataFrame:
     table.upsert(rows.where(F.col("timestamp") < split))
     table.upsert(rows.where(F.col("timestamp") >= split))
     table.upsert(rows)
-    return table.read().select(*A.ARCHIVE_COLUMNS)
+    return _stored(table, rows, A.ARCHIVE_COLUMNS)
 
 
 def report_notifications(spark: SparkSession, base: str) -> DataFrame:
@@ -362,7 +368,7 @@ def lines_to_archive(spark: SparkSession, base: str) -> DataFrame:
     rows = A.archive_report(readings.withColumnRenamed("line_id", "reading_id"))
     table = store.archive_table(spark, root)
     table.upsert(rows)
-    return table.read().select(*A.ARCHIVE_COLUMNS)
+    return _stored(table, rows, A.ARCHIVE_COLUMNS)
 
 
 def repair_late_ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -372,7 +378,7 @@ def repair_late_ticks(spark: SparkSession, base: str) -> DataFrame:
     rows = A.repair_late_ticks(result.arrivals.withColumnRenamed("line_id", "reading_id"), REPAIR_CUTOFF)
     table = store.archive_table(spark, session.new_run_folder(spark, "repair"))
     table.upsert(rows)
-    return table.read().select(*A.ARCHIVE_COLUMNS)
+    return _stored(table, rows, A.ARCHIVE_COLUMNS)
 
 
 def late_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -521,7 +527,7 @@ def stream_archive(spark: SparkSession, base: str) -> DataFrame:
     batch = A.archive_report(stored.withColumnRenamed("line_id", "reading_id"))
     closing = batch if emitted is None else batch.join(emitted.select("device_id", "timestamp"), ["device_id", "timestamp"], "left_anti")
     archive.upsert(closing)
-    return archive.read().select(*A.ARCHIVE_COLUMNS)
+    return _stored(archive, batch, A.ARCHIVE_COLUMNS)
 
 
 def stream_silent_devices(spark: SparkSession, base: str) -> DataFrame:

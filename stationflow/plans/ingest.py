@@ -140,4 +140,7 @@ def ingest_into(lines: DataFrame, devices: DataFrame, root: str, batch_id: str)
         readings = _readings(messages, registry).select(*READING_COLUMNS)
         table.append(readings.withColumn("date", F.to_date("timestamp")), batch_id=batch_id)
         store.remove_own_folder(spark, staging)
-    return table.read().select(*READING_COLUMNS)
+    stored = table.read()
+    if stored is None:
+        return ingest(lines, devices).readings.limit(0)
+    return stored.select(*READING_COLUMNS)

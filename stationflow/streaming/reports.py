@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from stationflow.functions.aggregates import circular_mean_from_sums
 from stationflow.operators.intervals import DEFAULT_INTERVAL_MIN, SUMMARY_COLUMNS, interval_summary, summary_aggregates
 from stationflow.operators.readings import silent_devices
-from stationflow.plans.archive import ARCHIVE_COLUMNS, archive_columns
+from stationflow.plans.archive import archive_columns
 from stationflow.sinks import store
 
 READINGS_SCHEMA = (
@@ -163,8 +163,3 @@ def close_open_outages(stored_readings: DataFrame, watermark: str | None, gap_s:
         return gaps
     return gaps.where(F.col("silent_until") > F.to_timestamp(F.lit(watermark)))
 
-
-__all__ = [
-    "ARCHIVE_COLUMNS", "close_open_intervals", "close_open_outages", "final_watermark", "reading_stream",
-    "start_archive", "start_interval_summary", "stream_outages", "windowed_summary",
-]

@@ -27,6 +27,7 @@ from stationflow.sinks import store
 from stationflow.sources import lines as L
 from stationflow.sources import tables as T
 from stationflow.streaming import ingest as S
+from stationflow.streaming import outages as SO
 from stationflow.streaming import reports as SR
 
 # Horizon of the trailing slice.
@@ -531,15 +532,14 @@ def stream_archive(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_silent_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Outages from the reading stream, late readings dropped by arrival order; input closed at the end."""
     root, stored = _stream_readings(spark, base, "stream-outages")
-    out = SR.stream_outages(SR.reading_stream(spark, f"{root}/ingested_readings"))
+    folder = f"{root}/outage_stream"
     for _ in range(2):
-        q = (out.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoints/outages")
-             .trigger(availableNow=True).start(f"{root}/outages"))
-        q.awaitTermination()
-    emitted = store.read_or_none(spark, f"{root}/outages")
-    batch = RD.silent_devices(stored.withColumnRenamed("line_id", "reading_id"))
-    return _complete_with_batch(emitted, batch, ["device_id", "silent_from"])
+        SO.start_outages(SR.reading_stream(spark, f"{root}/ingested_readings"), folder).awaitTermination()
+    SO.close_input(spark, folder)
+    empty = spark.createDataFrame([], "device_id long, silent_from timestamp, silent_until timestamp, seconds long")
+    return _stored(store.AppendTable(spark, f"{folder}/outages", ["device_id", "silent_from"]), empty, empty.columns)
 
 
 def stream_provider_reports(spark: SparkSession, base: str) -> DataFrame:

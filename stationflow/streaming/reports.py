@@ -1,4 +1,4 @@
-"""Streaming summaries, archive, outages and network reports over stored readings.
+"""Streaming interval summaries and archive over stored readings.
 
 Readings arrive as a file stream (the reading store written by the ingest
 stream). An event-time watermark of W (default one hour) bounds lateness:
@@ -16,19 +16,11 @@ emits the intervals still open, as the end of a stream would.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from stationflow.functions.aggregates import circular_mean_from_sums
 from stationflow.operators.intervals import DEFAULT_INTERVAL_MIN, SUMMARY_COLUMNS, interval_summary, summary_aggregates
-from stationflow.operators.readings import silent_devices
 from stationflow.plans.archive import archive_columns
 from stationflow.sinks import store
 
@@ -107,59 +99,3 @@ def close_open_intervals(stored_readings: DataFrame, watermark: str | None,
     if watermark is None:
         return summary
     return summary.where(F.col("tick") >= F.to_timestamp(F.lit(watermark)))
-
-
-OUTAGE_STATE = StructType([StructField("last", LongType()), StructField("pending", ArrayType(LongType()))])
-OUTAGE_OUTPUT = "device_id bigint, silent_from_s bigint, silent_until_s bigint"
-
-
-def _outages(gap_s: int):
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, pending = state.get if state.exists else (None, [])
-        pending = set(pending or [])
-        if not state.hasTimedOut:
-            for pdf in chunks:
-                pending.update(int(x) for x in pdf["_s"].tolist())
-        mark = state.getCurrentWatermarkMs() // 1000
-        ready = sorted(t for t in pending if t <= mark)
-        rows = []
-        for t in ready:
-            if last is not None and t - last >= gap_s:
-                rows.append((key[0], last, t))
-            last = t if last is None or t > last else last
-        rest = sorted(t for t in pending if t > mark)
-        state.update((last, rest))
-        if rest:
-            state.setTimeoutTimestamp(rest[0] * 1000 + 1)
-        yield pd.DataFrame(rows, columns=["device_id", "silent_from_s", "silent_until_s"])
-
-    return fn
-
-
-def stream_outages(readings: DataFrame, gap_s: int = 15 * 60, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Outages found by event time: consecutive distinct times of a station at least ``gap_s`` apart.
-
-    Times wait in the station's state until the watermark passes them, so
-    out-of-order readings within the lateness bound are placed correctly; a
-    gap is emitted once both ends are final.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = readings.withWatermark("timestamp", lateness).select("device_id", "timestamp", F.unix_seconds("timestamp").alias("_s"))
-    out = rows.groupBy("device_id").applyInPandasWithState(
-        _outages(gap_s), OUTAGE_OUTPUT, OUTAGE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return out.select(
-        "device_id",
-        F.timestamp_seconds("silent_from_s").alias("silent_from"),
-        F.timestamp_seconds("silent_until_s").alias("silent_until"),
-        (F.col("silent_until_s") - F.col("silent_from_s")).alias("seconds"),
-    )
-
-
-def close_open_outages(stored_readings: DataFrame, watermark: str | None, gap_s: int = 15 * 60) -> DataFrame:
-    """Outages a finished bounded stream could not yet close (ending after its watermark)."""
-    gaps = silent_devices(stored_readings, gap_s)
-    if watermark is None:
-        return gaps
-    return gaps.where(F.col("silent_until") > F.to_timestamp(F.lit(watermark)))
-

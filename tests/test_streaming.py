@@ -102,3 +102,23 @@ def test_window_ticks_close_their_interval(spark, tmp_path):
     q.awaitTermination()
     got = sorted(r.tick.isoformat(sep=" ") for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got[:2] == ["2024-01-01 00:15:00", "2024-01-01 00:30:00"]
+
+
+def test_outage_stream_over_several_batches_drops_late_readings(spark, tmp_path):
+    """Times in minutes; one reading arrives two hours late and must not split the outage."""
+    from stationflow.streaming import outages as SO
+
+    from .helpers import readings
+
+    minutes = [0, 5, 40, 45, 100, 50, 160, 161]  # line order; 50 is late (newest before it is 100)
+    folder = str(tmp_path / "readings")
+    for i, m in enumerate(minutes):
+        t = f"2024-01-01 {m // 60:02d}:{m % 60:02d}:00"
+        readings(spark, [dict(reading_id=i + 1, time=t)]).withColumnRenamed("reading_id", "line_id").write.mode(
+            "append").parquet(folder)
+    out = str(tmp_path / "outages")
+    SO.start_outages(SR.reading_stream(spark, folder, files_per_trigger=2), out, lateness_s=30 * 60).awaitTermination()
+    SO.close_input(spark, out, lateness_s=30 * 60)
+    got = sorted((r.silent_from.minute + 60 * r.silent_from.hour, r.seconds // 60)
+                 for r in spark.read.parquet(out + "/outages").collect())
+    assert got == [(5, 35), (45, 55), (100, 60)]

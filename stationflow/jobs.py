@@ -440,7 +440,11 @@ def deliver_requests(spark: SparkSession, base: str) -> DataFrame:
     requests = DL.encode_requests(
         _readings(spark, base), T.provider_stations(spark, base), T.destinations(spark, base)
     )
-    return DL.deliver_requests(requests, acknowledged=T.delivery_responses(spark, base))
+    sent = DL.deliver_requests(requests, acknowledged=T.delivery_responses(spark, base))
+    log = store.AppendTable(spark, f"{session.new_run_folder(spark, 'responses')}/responses",
+                            ["destination", "device_id", "tick", "station_id"])
+    log.append(sent, batch_id="delivery")
+    return _stored(log, sent, sent.columns)
 
 
 def check_acks(spark: SparkSession, base: str) -> DataFrame:
@@ -463,8 +467,12 @@ def delivery_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The push feed; each line is delivered once (dry-run transport) and logged as sent."""
     session.configure(spark)
-    return DL.alert_feed(T.log_events(spark, base))
+    feed = DL.alert_feed(T.log_events(spark, base))
+    sent_log = store.AppendTable(spark, f"{session.new_run_folder(spark, 'push')}/sent", ["event_id"])
+    sent_log.append(DL.push_alerts(feed, DL.dry_run_push, sent_log.read()), batch_id="feed")
+    return feed
 
 
 # --- streaming: bounded replays of the decoder lines ------------------------------------
@@ -555,7 +563,16 @@ def stream_provider_reports(spark: SparkSession, base: str) -> DataFrame:
     stored = f"{root}/ingested_readings"
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        history = spark.read.parquet(stored).withColumnRenamed("line_id", "reading_id")
+        # Only the touched stations, over the longest horizon before the batch's newest reading.
+        bounds = batch.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        since = F.lit(bounds["lo"]) - F.expr(f"INTERVAL {H.YEAR + 86400} SECONDS")
+        history = (
+            spark.read.parquet(stored).where((F.col("timestamp") > since) & (F.col("timestamp") <= F.lit(bounds["hi"])))
+            .join(batch.select("device_id").distinct(), "device_id", "left_semi")
+            .withColumnRenamed("line_id", "reading_id")
+        )
         requests = DL.encode_requests(history, stations, destinations)
         touched = batch.select("device_id", F.col("timestamp").alias("_t"))
         keys = requests.join(

@@ -39,6 +39,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (no Spark job), leaving an existing one as it is."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        fs.create(p, False).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created earlier in the same run.
 
@@ -134,8 +144,7 @@ class AppendTable:
         else:
             new.write.mode("append").parquet(self.path)
         if batch_id is not None:
-            marker = self.spark.createDataFrame([(batch_id, int(time.time() * 1000))], "batch string, done_ms long")
-            marker.coalesce(1).write.mode("ignore").parquet(self._marker(batch_id))
+            _touch(self.spark, self._marker(batch_id))
         return True
 
 

@@ -197,3 +197,31 @@ def test_outages_match_brute_force(spark, sf001):
         d = np.diff(s)
         exp += [(dev, a, b) for a, b in zip(s[:-1][d >= 900], d[d >= 900])]
     assert_frames_match(got, pd.DataFrame(exp, columns=["device_id", "a", "seconds"]), ["device_id", "a"])
+
+
+def test_snapshot_at_a_tick_equals_backfill_row(spark, sf001):
+    r = T.load_readings(spark, sf001)
+    tick = A.archive_report(r).agg(F.max("timestamp")).first()[0]
+    instant = tick.strftime("%Y-%m-%d %H:%M:%S")
+    snap = A.archive_snapshot(r, instant).toPandas()
+    back = A.archive_report(r).where(F.col("timestamp") == F.lit(tick)).toPandas()
+    assert len(snap) > 0
+    assert_frames_match(snap, back, ["device_id", "timestamp"])
+
+
+def test_results_ignore_input_partitioning(spark, sf001):
+    r = T.load_readings(spark, sf001)
+    shuffled = r.repartition(13, F.rand(seed=3))
+    a = A.archive_report(r).toPandas()
+    b = A.archive_report(shuffled).toPandas()
+    assert_frames_match(a, b, ["device_id", "timestamp"], atol=0.0)
+    d1 = R.rain_delta(r).toPandas()
+    d2 = R.rain_delta(shuffled).toPandas()
+    assert_frames_match(d1, d2, ["reading_id"], atol=0.0)
+
+
+def test_longer_horizons_hold_at_least_as_much_rain(spark, sf001):
+    r = T.load_readings(spark, sf001).withColumn("rainfall_mm", F.abs("rainfall_mm"))
+    rows = H.report_base(r, 15, horizons=H.STANDARD_HORIZONS).select(
+        "rain_1h", "rain_6h", "rain_24h", "rain_month", "rain_year").collect()
+    assert all(x.rain_1h <= x.rain_6h <= x.rain_24h <= x.rain_month <= x.rain_year for x in rows)

@@ -16,13 +16,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(x: Column) -> Column:
-    """``x`` as a double with NaN and +-infinity replaced by NULL."""
-    d = x.cast("double")
-    bad = F.isnan(d) | (d == F.lit(float("inf"))) | (d == F.lit(float("-inf")))
-    return F.when(bad, F.lit(None).cast("double")).otherwise(d)
-
-
 def round_half_even(x: Column, decimals: int) -> Column:
     """Round ``x`` to ``decimals`` places from its exact binary value, ties to even.
 

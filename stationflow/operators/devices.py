@@ -13,7 +13,7 @@ AQE's runtime statistics confirm it, and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -55,13 +55,23 @@ def unknown_devices(messages: DataFrame, devices: DataFrame) -> DataFrame:
     return seen.join(known, ["model", "model_id"], "left_anti")
 
 
+# Largest number of rows numbered by one window in a single task; more rows
+# are numbered in parallel.
+SMALL_NUMBERING = 10_000
+
+
 def serial_numbers(df: DataFrame, order: list[str], first: int, name: str) -> DataFrame:
-    """Number rows ``first, first + 1, ...`` in ``order`` without a single-task window.
+    """Number rows ``first, first + 1, ...`` in ``order``.
 
-    The rows are range-partitioned and sorted by Spark; ``zipWithIndex`` then
-    counts each partition and offsets the next, so numbering stays parallel
-    however many rows there are.
+    The rows are usually few (stations seen for the first time), so their
+    count is checked: up to ``SMALL_NUMBERING`` rows are numbered by one
+    window in a single task. Beyond that the rows are range-partitioned and
+    sorted by Spark and ``zipWithIndex`` counts each partition and offsets the
+    next, so numbering stays parallel however many rows there are.
     """
+    if df.limit(SMALL_NUMBERING + 1).count() <= SMALL_NUMBERING:
+        rank = F.row_number().over(Window.orderBy(*order)) + F.lit(first - 1)
+        return df.withColumn(name, rank.cast("long"))
     ordered = df.orderBy(*order)
     numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + first))
     schema = StructType([*ordered.schema.fields, StructField(name, LongType(), False)])

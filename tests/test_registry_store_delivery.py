@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +126,27 @@ def test_parallel_numbering_matches_small_numbering(spark, monkeypatch):
     monkeypatch.setattr(D, "SMALL_NUMBERING", 1)
     large = sorted((r.device_id, r.model_id) for r in D.new_registrations(messages, devices).collect())
     assert small == large and small[0] == (11, "99") and len(small) == 39
+
+
+def test_encoded_requests_carry_payload_without_secrets(spark):
+    rows = readings(spark, [dict(reading_id=1, time="2024-01-01 00:10:00", temperature_c=20.0, humidity=50.0,
+                                 wind_speed_avg_ms=2.0, wind_direction_degrees=90.0, rainfall_mm=0.2)])
+    # made-up station ids and settings for the test
+    stations = spark.createDataFrame(
+        [("windy", 1, "st-w"), ("openweathermap", 1, "st-o"), ("wunderground", 1, "st-u")],
+        "destination string, device_id long, station_id string",
+    )
+    destinations = spark.createDataFrame(
+        [("windy", True, 15, None, None), ("openweathermap", True, 15, None, None),
+         ("wunderground", True, 15, None, "wx-test"), ("pwsweather", False, 15, None, None)],
+        "destination string, enabled boolean, send_interval_minutes int, notify_every int, software_type string",
+    )
+    got = {r.destination: r for r in DL.encode_requests(rows, stations, destinations).collect()}
+    assert set(got) == {"windy", "openweathermap", "wunderground"}
+    windy = got["windy"].query
+    assert windy.startswith("station=st-w&dateutc=2024-01-01+00%3A15%3A00&temp=20&wind=2&winddir=90")
+    wu = got["wunderground"].query
+    assert wu.startswith("action=updateraw&ID=st-u&softwaretype=wx-test&dateutc=")
+    assert "PASSWORD" not in wu and "key" not in windy.lower()
+    body = json.loads(got["openweathermap"].body)
+    assert body[0]["station_id"] == "st-o" and body[0]["temperature"] == 20.0 and body[0]["rain_1h"] == 0.2

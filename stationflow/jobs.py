@@ -574,11 +574,17 @@ def stream_provider_reports(spark: SparkSession, base: str) -> DataFrame:
             .withColumnRenamed("line_id", "reading_id")
         )
         requests = DL.encode_requests(history, stations, destinations)
-        touched = batch.select("device_id", F.col("timestamp").alias("_t"))
-        keys = requests.join(
-            touched, (requests.device_id == touched.device_id) & (touched._t > requests.tick - F.expr("INTERVAL 15 MINUTES"))
-            & (touched._t <= requests.tick), "left_semi",
+        # Each network's own interval (configuration: one row per network).
+        intervals = spark.createDataFrame(
+            [(name, interval * 60) for name, interval, _ in DL.enabled_destinations(destinations)],
+            "destination string, _i long",
         )
+        touched = batch.select("device_id", F.unix_seconds("timestamp").alias("_t"))
+        keyed = requests.join(F.broadcast(intervals), "destination").withColumn("_tick", F.unix_seconds("tick"))
+        keys = keyed.join(
+            touched, (keyed.device_id == touched.device_id) & (touched._t > keyed._tick - keyed._i)
+            & (touched._t <= keyed._tick), "left_semi",
+        ).drop("_i", "_tick")
         responses.append(DL.deliver_requests(keys), batch_id=f"epoch-{epoch}")
 
     q = (SR.reading_stream(spark, stored).writeStream.foreachBatch(publish)

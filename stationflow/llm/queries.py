@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.llm import fingerprint, mixing, url_filter
+from stationflow.llm import bpe, fingerprint, language, mixing, token_store, url_filter
 
 #: Address rules of the crawl; the longest that fits decides.
 RULES = (
@@ -15,6 +15,9 @@ RULES = (
     url_filter.Rule("block", "net", "/fr/"),
 )
 
+#: Vocabulary of the training data, in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,3 +36,18 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document, held against an edited version and the next document."""
     return fingerprint.compare_fingerprints(_table(spark, folder, "documents"))
+
+
+def encode_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    return bpe.encode_decode(_table(spark, folder, "documents"), bpe.tokenizer_file(spark, TOKENIZER))
+
+
+def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's ids in a directly addressable store."""
+    return token_store.store_tokens(_table(spark, folder, "documents"), bpe.tokenizer_file(spark, TOKENIZER))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learnt from the labelled ones outside the held-out fold."""
+    return language.identify_languages(_table(spark, folder, "documents"))

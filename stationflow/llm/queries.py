@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.llm import bpe, fingerprint, language, mixing, token_store, url_filter
+from stationflow.llm import bpe, fingerprint, language, mixing, near_dedup, quality, token_store, toxicity, url_filter, vector_dedup
 
 #: Address rules of the crawl; the longest that fits decides.
 RULES = (
@@ -51,3 +51,23 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, learnt from the labelled ones outside the held-out fold."""
     return language.identify_languages(_table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learnt from trusted good ones and unlabelled text."""
+    return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learnt from judged ones outside the held-out fold."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies of each document, by pairs of words."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), near_dedup.PathJoin(width=2))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of each embedding."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))

@@ -212,32 +212,29 @@ def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) ->
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_decode(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
+def encode_decode(docs: DataFrame, tokenizer: Broadcast, with_ids: bool = False) -> DataFrame:
     """Encode each whole text, and decode the ids again.
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids with a space
-    between) and decoded_sha256. Null texts count as empty; repeated rows are
+    between), decoded_sha256 and, if asked for, token_ids. Null texts count as empty; repeated rows are
     repeated; other columns are dropped.
     """
 
-    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
+
+    @F.pandas_udf(columns)
     def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer.value)
         sha = lambda s: hashlib.sha256(s.encode("utf-8", "surrogatepass")).hexdigest()
         for batch in texts:
-            rows = [(ids.count(" ") + bool(ids), sha(ids), sha(text)) for ids, text in encoder.texts(batch)]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            found = list(encoder.texts(batch))
+            rows = pd.DataFrame({
+                "n_tokens": [ids.count(" ") + bool(ids) for ids, _ in found],
+                "ids_sha256": [sha(ids) for ids, _ in found],
+                "decoded_sha256": [sha(text) for _, text in found],
+            })
+            if with_ids:
+                rows["token_ids"] = pd.Series([np.array(ids.split(), dtype=np.int32) for ids, _ in found], dtype=object)
+            yield rows
 
     return docs.select("doc_id", digests("text").alias("encoded")).select("doc_id", "encoded.*")
-
-
-def encode(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Token ids (array of int) of each whole text, by doc_id; empty for null."""
-
-    @F.pandas_udf("array<int>")
-    def ids_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(tokenizer.value)
-        for batch in texts:
-            yield pd.Series([np.array(ids.split(), dtype=np.int32) for ids, _ in encoder.texts(batch)])
-
-    return docs.select("doc_id", ids_of("text").alias("token_ids"))

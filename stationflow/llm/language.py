@@ -197,3 +197,12 @@ def identify_languages(docs: DataFrame, folds: int = 4, fold_no: int = 2) -> Dat
     labels = label_column(learn_languages(docs, folds, fold_no))
     out = held_out(F.col("doc_id"), folds, fold_no).alias("held_out")
     return docs.select("doc_id", out, labels("text").alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents with one main language, which at least that share of their letters is in.
+
+    Learns from all labelled documents. Texts that are null or have no letters go.
+    """
+    found = label_column(learn_languages(docs, fold_no=-1))(F.col("text"))
+    return docs.filter((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))

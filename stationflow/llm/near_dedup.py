@@ -335,3 +335,18 @@ def near_duplicates(docs: DataFrame, join: PathJoin = PathJoin()) -> DataFrame:
     return joined.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     )
+
+
+def keep_one(docs: DataFrame, join: PathJoin = PathJoin()) -> DataFrame:
+    """The documents without their near copies: of each group, the one of smallest id stays.
+
+    Keeps all columns. Rows that share an id count as one document, so one of
+    them stays; rows without an id stay.
+    """
+    groups = cut_lineage(near_duplicates(docs, join))
+    kept = docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_anti")
+        kept = once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select(*[F.col(f"`{name}`") for name in docs.columns])

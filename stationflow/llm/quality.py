@@ -146,3 +146,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, fold_no: i
     out = held_out(F.col("doc_id"), folds, fold_no).alias("held_out")
     scored = docs.select("doc_id", out, score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents that score at least ``least``, learning from all labels."""
+    return docs.filter(score_column(learn_quality(docs, labels, fold_no=-1))(F.col("text")) >= least)

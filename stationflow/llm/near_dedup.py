@@ -28,6 +28,8 @@ from stationflow.session import cut_lineage
 
 #: Minwise tokens in a row; 16 bits of each are kept.
 PLACES = 128
+#: Candidate links that a task holds before it contracts them.
+LINKS_HELD = 1_000_000
 #: Leaders that a large node tries before it branches on.
 LEADERS = 8
 _ROW = "doc_id bigint, n_shingles bigint, high bigint, low bigint, tokens binary"
@@ -158,8 +160,18 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept)
 
 
-def _edges(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.asarray(c, dtype=np.int64)) for c in columns], names=["a", "b"])
+def _contract(links: np.ndarray) -> np.ndarray:
+    """Links that connect the same ids with one link each: to the smallest id reachable."""
+    nodes, places = np.unique(links, return_inverse=True)
+    one, other = places.reshape(links.shape)
+    root = np.arange(len(nodes))
+    while (root[one] != root[other]).any():
+        lowest = np.minimum(root[one], root[other])
+        np.minimum.at(root, root[one], lowest)
+        np.minimum.at(root, root[other], lowest)
+        while (root[root] != root).any():
+            root = root[root]
+    return np.stack([nodes, nodes[root]])
 
 
 def _likely(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, percent: int, slack: float) -> np.ndarray:
@@ -169,7 +181,7 @@ def _likely(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, percent: int,
     return (one == other).mean(axis=1) >= share - slack * deviation
 
 
-def _compare_nodes(paths: np.ndarray, ids: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, join: PathJoin) -> Iterator[pa.RecordBatch]:
+def _compare_nodes(paths: np.ndarray, ids: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, join: PathJoin) -> Iterator[np.ndarray]:
     """Candidate links within nodes; rows come sorted by path.
 
     In a large node, a few leaders first take the documents that are like them.
@@ -185,7 +197,7 @@ def _compare_nodes(paths: np.ndarray, ids: np.ndarray, tokens: np.ndarray, sizes
                 at = np.arange(start, stop)
                 for _ in range(leaders):
                     taken, near = _follow_leader(rows[at], tokens, sizes, join)
-                    yield _edges(np.full(len(near), ids[rows[at[0]]]), ids[near])
+                    yield np.stack([np.full(len(near), ids[rows[at[0]]]), ids[near]])
                     at = at[~taken]
                     if not len(at):
                         break
@@ -207,7 +219,7 @@ def _companies(paths: np.ndarray) -> np.ndarray:
     return np.repeat(counts, counts)
 
 
-def _compare_all(paths: np.ndarray, rows: np.ndarray, ids: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, join: PathJoin) -> Iterator[pa.RecordBatch]:
+def _compare_all(paths: np.ndarray, rows: np.ndarray, ids: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, join: PathJoin) -> Iterator[np.ndarray]:
     """Compare small nodes exhaustively: all at once, first neighbours, then those two apart, and so on."""
     many = _companies(paths)
     here = np.flatnonzero((many > 1) & (many <= join.small))
@@ -219,7 +231,7 @@ def _compare_all(paths: np.ndarray, rows: np.ndarray, ids: np.ndarray, tokens: n
         one, other = rows[one[same]], rows[other[same]]
         likely = _likely(tokens[one], tokens[other], np.minimum(sizes[one], sizes[other]), join.percent, 4)
         if likely.any():
-            yield _edges(ids[one[likely]], ids[other[likely]])
+            yield np.stack([ids[one[likely]], ids[other[likely]]])
 
 
 def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -252,12 +264,21 @@ def candidate_links(sets: DataFrame, join: PathJoin) -> DataFrame:
     told = told.select("path", "part", "doc_id", "n_shingles", "tokens").repartition("path", "part").sortWithinPartitions("path", "part", "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, size = [], 0
         for table in _groups(batches):
             path, part, ids, sizes = (table.column(k).to_numpy() for k in range(4))
             keys = mix(path.view(np.uint64) + part.astype(np.uint64))
             order = np.argsort(keys, kind="stable")
             tokens = _tokens_of(table.column(4))
-            yield from _compare_nodes(keys[order], ids[order], tokens[order], sizes[order], join)
+            for found in _compare_nodes(keys[order], ids[order], tokens[order], sizes[order], join):
+                links.append(found)
+                size += found.shape[1]
+                if size > LINKS_HELD:
+                    links = [_contract(np.concatenate(links, axis=1))]
+                    size = links[0].shape[1]
+        if links:
+            a, b = _contract(np.concatenate(links, axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     return told.mapInArrow(compare, "a bigint, b bigint")
 
@@ -307,7 +328,8 @@ def confirmed_links(docs: DataFrame, families: DataFrame, join: PathJoin) -> Dat
             family, part, ids = (table.column(k).to_numpy() for k in range(3))
             for start, stop in _runs(mix(family.view(np.uint64)) + part.astype(np.uint64)):
                 sets = [shingle_set(t.as_py(), join.width) for t in table.column(3)[start:stop]]
-                yield _edges(ids[start:stop], ids[start:stop][_Sets(sets, join.percent).link()])
+                roots = ids[start:stop][_Sets(sets, join.percent).link()]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[start:stop]), pa.array(roots)], names=["a", "b"])
 
     return texts.mapInArrow(confirm, "a bigint, b bigint").filter("a != b")
 

@@ -13,7 +13,7 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Distinct chunks that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+from stationflow.llm.memo import TEXTS_AT_ONCE, Memo
 
 #: These part no words in the tokenizer, though Python's split() takes them for white space.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -62,9 +61,8 @@ class PairEncoder:
         self.letters = _byte_letters()
         self.pairs = np.zeros(0, dtype=np.uint64)  # sorted codes of judged pairs
         self.sound = np.zeros(0, dtype=bool)
-        self.coded: dict[str, str] = {}  # decimal ids of known chunks
-        self.decoded: dict[str, str] = {}
-        self.word_ids: dict[str, list[int]] = {}
+        self.known = Memo()  # decimal ids and decoded text of white-space chunks
+        self.word_ids = Memo()
 
     def merged(self, symbols: list[str]) -> list[int]:
         """Merge by rule: the first pair of lowest rank, until none is left."""
@@ -161,29 +159,26 @@ class PairEncoder:
         """Encode and decode chunks that are not known yet."""
         chunks = list(chunks)
         split = [self._words_of(c) for c in chunks]
-        words = list({w for found in split for w in found if isinstance(w, str) and w not in self.word_ids})
-        ids = self.word_ids
+        words = self.word_ids.unknown([[w for w in found if isinstance(w, str)] for found in split])
+        ids = self.word_ids.young
         ids.update(zip(words, self.encode_words(words)))
         for chunk, found in zip(chunks, split):
             tokens = [t for w in found for t in (ids[w] if isinstance(w, str) else (w,))]
-            self.coded[chunk] = " ".join(map(str, tokens))
-            self.decoded[chunk] = self.decode(tokens)
+            self.known.young[chunk] = (" ".join(map(str, tokens)), self.decode(tokens))
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' texts with spaces between them, as a file without a decoder asks."""
         return " ".join([self.tokens[i] for i in ids])
 
-    def texts(self, texts: Iterable[str | None]) -> Iterator[tuple[str, str]]:
+    def texts(self, texts: Sequence[str | None]) -> Iterator[tuple[str, str]]:
         """Decimal ids and decoded text of each text; both are empty for null."""
-        chunked = [chunks(t) for t in texts]
-        if len(self.coded) > REMEMBERED:
-            self.coded.clear()
-            self.decoded.clear()
-            self.word_ids.clear()
-        self.learn(set().union(*chunked).difference(self.coded))
-        ids, decoded = self.coded.__getitem__, self.decoded.__getitem__
-        for found in chunked:
-            yield " ".join(map(ids, found)), " ".join(map(decoded, found))
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            chunked = [chunks(t) for t in texts[at : at + TEXTS_AT_ONCE]]
+            self.learn(self.known.unknown(chunked))
+            known = self.known.young.__getitem__
+            for found in chunked:
+                pairs = list(map(known, found))
+                yield " ".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs])
 
 
 def chunks(text: str | None) -> list[str]:
@@ -227,7 +222,7 @@ def encode_decode(docs: DataFrame, tokenizer: Broadcast, with_ids: bool = False)
         encoder = _encoder(tokenizer.value)
         sha = lambda s: hashlib.sha256(s.encode("utf-8", "surrogatepass")).hexdigest()
         for batch in texts:
-            found = list(encoder.texts(batch))
+            found = list(encoder.texts(batch.tolist()))
             rows = pd.DataFrame({
                 "n_tokens": [ids.count(" ") + bool(ids) for ids, _ in found],
                 "ids_sha256": [sha(ids) for ids, _ in found],

@@ -34,8 +34,9 @@ TRIGRAMS = 1 << 15
 SWITCH_PENALTY = 15.0
 #: A language uses a script if so large a share of its words do.
 SCRIPT_SHARE = 0.01
-REMEMBERED = 500_000
-DOCS_AT_ONCE = 2_000
+#: Chunks that a worker keeps scores of before it starts afresh, and texts labelled side by side.
+REMEMBERED = 400_000
+DOCS_AT_ONCE = 1_000
 
 _STARTS = [start for start, _ in SCRIPTS]
 _NAMES = sorted({name for _, name in SCRIPTS})

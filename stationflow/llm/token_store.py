@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stationflow.llm.bpe import REMEMBERED, chunks
+from stationflow.llm.bpe import chunks
+from stationflow.llm.memo import TEXTS_AT_ONCE, Memo
 from stationflow.llm.order import first_ids, range_of
 from stationflow.session import new_run_folder
 
@@ -99,7 +100,7 @@ class _Known:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids: dict[str, bytes] = {}
+        self.ids = Memo()
 
     @classmethod
     def of(cls, definition: str) -> _Known:
@@ -110,14 +111,20 @@ class _Known:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit numbers; no token spans white space."""
-        split = [chunks(t) for t in texts]
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
-        new = list(set().union(*split).difference(self.ids))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        for found in split:
-            yield b"".join(map(self.ids.__getitem__, found))
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [chunks(t) for t in texts[at : at + TEXTS_AT_ONCE]]
+            self._learn(self.ids.unknown(split))
+            for found in split:
+                yield b"".join(map(self.ids.young.__getitem__, found))
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode chunks as the words of one text, which spares an object for each."""
+        if new:
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids, words = np.array(found.ids, dtype="<u4"), np.array(found.word_ids)
+            ends = np.searchsorted(words, np.arange(1, len(new) + 1)).tolist()
+            raw = ids.tobytes()
+            self.ids.young.update((chunk, raw[4 * a : 4 * b]) for chunk, a, b in zip(new, [0, *ends], ends))
 
 
 def write_tokens(docs: DataFrame, tokenizer: Broadcast, folder: str, end_id: int) -> None:

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.llm.memo import TEXTS_AT_ONCE, Memo
 from stationflow.llm.sampling import held_out, sample_ids, texts_of
 
 HASHES = 1 << 22
@@ -28,7 +29,6 @@ HASHES = 1 << 22
 BEGINNINGS = (5,)
 #: Least log-likelihood ratio of a term between toxic and clean texts.
 EVIDENCE = 12.0
-REMEMBERED = 500_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -54,7 +54,7 @@ class FactorizationMachine:
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
-    _known: dict = field(default_factory=dict, repr=False)
+    _known: Memo = field(default_factory=Memo, repr=False)
 
     def raw(self, present: np.ndarray) -> float:
         """Log-odds for places in ``terms``."""
@@ -64,17 +64,16 @@ class FactorizationMachine:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Chance that each text is toxic. Words without a term of the model cost one lookup."""
-        split = [set((t or "").split()) for t in texts]
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
         place = {term: at for at, term in enumerate(self.terms.tolist())}
-        for chunk in set().union(*split).difference(self._known):
-            self._known[chunk] = [place[t] for t in word_terms(chunk) if t in place]
-        raw = np.full(len(split), self.bias)
-        for at, words in enumerate(split):
-            present = {t for found in map(self._known.__getitem__, words) if found for t in found}
-            if present:
-                raw[at] = self.raw(np.fromiter(present, dtype=np.int64, count=len(present)))
+        raw = np.full(len(texts), self.bias)
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [set((t or "").split()) for t in texts[start : start + TEXTS_AT_ONCE]]
+            for chunk in self._known.unknown(split):
+                self._known.young[chunk] = [place[t] for t in word_terms(chunk) if t in place]
+            for at, words in enumerate(split, start):
+                present = {t for found in map(self._known.young.__getitem__, words) if found for t in found}
+                if present:
+                    raw[at] = self.raw(np.fromiter(present, dtype=np.int64, count=len(present)))
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 

@@ -23,9 +23,15 @@ SCALE = 1_000_000
 MIN_RESULTANT = 1e-9
 
 
+def finite(x: Column) -> Column:
+    """``x`` as a double; NULL for NaN and infinities, which measure nothing."""
+    x = x.cast("double")
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
 def scaled(x: Column) -> Column:
     """``x`` in whole micro-units, as a BIGINT."""
-    return F.rint(x.cast("double") * F.lit(float(SCALE))).cast("long")
+    return F.rint(finite(x) * F.lit(float(SCALE))).cast("long")
 
 
 def exact_sum(x: Column) -> Column:
@@ -35,7 +41,7 @@ def exact_sum(x: Column) -> Column:
 
 def exact_mean(x: Column) -> Column:
     """Order-independent mean of non-NULL values (NULL when none)."""
-    return exact_sum(x) / F.count(x)
+    return exact_sum(x) / F.count(finite(x))
 
 
 def bearing_vector_sums(deg: Column) -> tuple[Column, Column, Column]:

@@ -109,8 +109,9 @@ def feels_like(t: Column, rh: Column, v: Column, compat: bool = False) -> Column
 
     Wind chill when Tf <= 50 and v > 3, the heat index when Tf >= 80, else T.
     ``compat`` converts the cold and hot results from Fahrenheit to Celsius a
-    second time, as the historic software did.
+    second time, as the historic software did. NULL if any input is.
     """
+    known = t.isNotNull() & rh.isNotNull() & v.isNotNull()
     t, v = _d(t), _d(v)
     tf = celsius_to_fahrenheit(t)
     cold = (tf <= F.lit(50.0)) & (v > F.lit(3.0))
@@ -119,7 +120,7 @@ def feels_like(t: Column, rh: Column, v: Column, compat: bool = False) -> Column
     hi = heat_index(t, rh)
     if compat:
         wc, hi = fahrenheit_to_celsius(wc), fahrenheit_to_celsius(hi)
-    return F.when(cold, wc).when(hot, hi).otherwise(t)
+    return F.when(known, F.when(cold, wc).when(hot, hi).otherwise(t))
 
 
 def beaufort(v: Column) -> Column:

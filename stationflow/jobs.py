@@ -477,9 +477,16 @@ def alert_feed(spark: SparkSession, base: str) -> DataFrame:
 
 # --- streaming: bounded replays of the decoder lines ------------------------------------
 
+# Files of decoder lines that one micro-batch reads; it bounds a station's rows in memory.
+FILES_PER_TRIGGER = 8
+
+
 def _line_stream(spark: SparkSession, base: str) -> DataFrame:
     session.configure(spark)
-    return S.line_stream(spark, base, glob="decoder_lines.parquet")
+    table = f"{base}/decoder_lines.parquet"
+    if store.is_folder(spark, table):
+        return S.line_stream(spark, table, files_per_trigger=FILES_PER_TRIGGER)
+    return S.line_stream(spark, base, glob="decoder_lines.parquet")  # a stream reads folders only
 
 
 def _stream_readings(spark: SparkSession, base: str, name: str) -> tuple[str, DataFrame]:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 UNPLACED = {"lon": 0.0, "lat": 0.0, "location": "Unknown"}
 
@@ -55,27 +54,23 @@ def unknown_devices(messages: DataFrame, devices: DataFrame) -> DataFrame:
     return seen.join(known, ["model", "model_id"], "left_anti")
 
 
-# Largest number of rows numbered by one window in a single task; more rows
-# are numbered in parallel.
-SMALL_NUMBERING = 10_000
+# Stations first seen within so many line ids of each other are numbered together.
+NUMBERING_BLOCK = 1_000_000
 
 
 def serial_numbers(df: DataFrame, order: list[str], first: int, name: str) -> DataFrame:
-    """Number rows ``first, first + 1, ...`` in ``order``.
+    """Number rows ``first, first + 1, ...`` in ``order``, whose first column is a whole number.
 
-    The rows are usually few (stations seen for the first time), so their
-    count is checked: up to ``SMALL_NUMBERING`` rows are numbered by one
-    window in a single task. Beyond that the rows are range-partitioned and
-    sorted by Spark and ``zipWithIndex`` counts each partition and offsets the
-    next, so numbering stays parallel however many rows there are.
+    Rows are ranked inside blocks of that column, and each block starts after
+    the rows of the blocks before it. Only the blocks' counts meet in one task.
     """
-    if df.limit(SMALL_NUMBERING + 1).count() <= SMALL_NUMBERING:
-        rank = F.row_number().over(Window.orderBy(*order)) + F.lit(first - 1)
-        return df.withColumn(name, rank.cast("long"))
-    ordered = df.orderBy(*order)
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + first))
-    schema = StructType([*ordered.schema.fields, StructField(name, LongType(), False)])
-    return df.sparkSession.createDataFrame(numbered, schema)
+    blocked = df.withColumn("_block", F.floor(F.col(order[0]) / F.lit(NUMBERING_BLOCK)))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocked.groupBy("_block").agg(F.count("*").alias("_rows"))
+    starts = starts.select("_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
+    numbered = blocked.withColumn("_rank", rank).join(starts, "_block")
+    return numbered.withColumn(name, F.col("_start") + F.col("_rank") + F.lit(first - 1)).drop("_block", "_rank", "_start")
 
 
 def new_registrations(messages: DataFrame, devices: DataFrame) -> DataFrame:

@@ -98,7 +98,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # line is parsed once, however many labels read it.
     parsed = lines.select(
         "line_id", "receiver_id", "received_at", "value",
-        _once(F.call_function("try_parse_json", value).alias("_msg")),
+        _once(F.call_function("try_parse_json", F.concat(F.lit("["), value, F.lit(",0]"))).alias("_all")),
+    )
+    # A line is one JSON value if it parses as the first of two elements, the added 0 being the second.
+    element = lambda at: F.call_function("variant_get", F.col("_all"), F.lit(f"$[{at}]"))
+    single = element(1).isNotNull() & element(2).isNull()
+    parsed = parsed.select(
+        "line_id", "receiver_id", "received_at", "value", _once(F.when(single, element(0)).alias("_msg"))
     )
     kinds = [
         F.call_function(
@@ -109,10 +115,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.call_function("try_variant_get", F.col("_msg"), F.lit("$"), F.lit(_FIELDS_TYPE))
     typed = parsed.select(
         "line_id", "receiver_id", "received_at", "value",
-        _once(F.col("_msg").isNotNull().alias("_parsed"), *kinds, fields.alias("_f")),
+        _once(F.call_function("schema_of_variant", F.col("_msg")).startswith("OBJECT").alias("_object"), *kinds, fields.alias("_f")),
     )
-    trimmed = F.trim(value)
-    is_object = F.col("_parsed") & trimmed.startswith("{") & trimmed.endswith("}")
+    is_object = F.coalesce(F.col("_object"), F.lit(False))
     has_time = F.coalesce(value.contains("time"), F.lit(False))
     missing = F.lit(False)
     bad = F.lit(False)
@@ -164,7 +169,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def receiver_notices(lines: DataFrame) -> DataFrame:
     """Receiver hardware notices (lines starting ``Found``), as info events."""
     notice = lines.where(F.col("value").startswith("Found"))
-    text = F.trim(F.expr("substring(value, 6)"))
+    text = F.btrim(F.expr("substring(value, 6)"), F.lit(" \t\n\r\f\v"))
     return notice.select("line_id", "receiver_id", "received_at", text.alias("device_text"))
 
 

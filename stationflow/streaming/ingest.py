@@ -62,7 +62,9 @@ def _increments(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
     last_ts, last_c = state.get if state.exists else (None, None)
     out = []
     for ts, c in zip(pdf["_ts_s"].tolist(), pdf["rainfall_mm_accumulated_since_boot"].tolist()):
-        if last_ts is None:
+        if pd.isna(ts) or pd.isna(c):
+            inc = 0.0  # a time that can't be read, or no counter: nothing to compare
+        elif last_ts is None:
             inc, last_ts, last_c = 0.0, ts, c
         elif ts < last_ts:
             inc = 0.0
@@ -70,7 +72,8 @@ def _increments(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -
             inc = round(c - last_c if c >= last_c else c, 2) + 0.0
             last_ts, last_c = ts, c
         out.append(inc)
-    state.update((int(last_ts), float(last_c)))
+    if last_ts is not None:
+        state.update((int(last_ts), float(last_c)))
     yield pdf.assign(rainfall_mm=out)
 
 

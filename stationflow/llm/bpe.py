@@ -185,6 +185,8 @@ def chunks(text: str | None) -> list[str]:
     """A text's pieces between white space, which no word spans."""
     if not text:
         return []
+    if text.isascii() and "<|" not in text:  # no special token; the tokenizer lower-cases the rest itself
+        text = text.lower()
     if _SEPARATORS.search(text):
         return [c for c in _WHITE_SPACE.split(text) if c]
     return text.split()

@@ -219,19 +219,17 @@ def encode_decode(docs: DataFrame, tokenizer: Broadcast, with_ids: bool = False)
 
     columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
 
+    names = [column.split()[0] for column in columns.split(", ")]
+
     @F.pandas_udf(columns)
     def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer.value)
         sha = lambda s: hashlib.sha256(s.encode("utf-8", "surrogatepass")).hexdigest()
         for batch in texts:
-            found = list(encoder.texts(batch.tolist()))
-            rows = pd.DataFrame({
-                "n_tokens": [ids.count(" ") + bool(ids) for ids, _ in found],
-                "ids_sha256": [sha(ids) for ids, _ in found],
-                "decoded_sha256": [sha(text) for _, text in found],
-            })
-            if with_ids:
-                rows["token_ids"] = pd.Series([np.array(ids.split(), dtype=np.int32) for ids, _ in found], dtype=object)
-            yield rows
+            rows = []
+            for ids, text in encoder.texts(batch.tolist()):  # the long strings go as soon as they are digested
+                row = [ids.count(" ") + bool(ids), sha(ids), sha(text)]
+                rows.append([*row, np.array(ids.split(), dtype=np.int32)] if with_ids else row)
+            yield pd.DataFrame(rows, columns=names)
 
     return docs.select("doc_id", digests("text").alias("encoded")).select("doc_id", "encoded.*")

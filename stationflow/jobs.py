@@ -311,6 +311,11 @@ def quarantine_lines(spark: SparkSession, base: str) -> DataFrame:
     return L.quarantine_lines(_parsed(spark, base))
 
 
+def merge_receivers(spark: SparkSession, base: str) -> DataFrame:
+    """One row per radio message, however many receivers heard it."""
+    return L.merge_receivers(L.accepted_messages(_parsed(spark, base)))
+
+
 def filter_model(spark: SparkSession, base: str) -> DataFrame:
     return L.model_messages(_parsed(spark, base))
 
@@ -475,6 +480,18 @@ def alert_feed(spark: SparkSession, base: str) -> DataFrame:
     return feed
 
 
+def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """The versioned archive rewritten with one row per key, read back.
+
+    The compacted archive goes to a folder of its own and the versions stay as
+    they are, so an interrupted run loses nothing.
+    """
+    session.configure(spark)
+    folder = session.new_run_folder(spark, "compacted-archive")
+    A.compact_versions(T.read_table(spark, base, "archive_versions")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # --- streaming: bounded replays of the decoder lines ------------------------------------
 
 # Files of decoder lines that one micro-batch reads; it bounds a station's rows in memory.

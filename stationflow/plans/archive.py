@@ -165,3 +165,13 @@ def repair_late_ticks(
         .select("device_id", F.col("tick").alias("timestamp")).distinct()
     )
     return archive_report(readings, interval_min).join(affected, ["device_id", "timestamp"], "left_semi")
+
+
+def compact_versions(versions: DataFrame) -> DataFrame:
+    """The newest row of each device and report time, whole and unchanged.
+
+    ``write_id`` rises with every row written, so the greatest one names the
+    row to keep; its NULLs stay. Only keys and write ids are aggregated.
+    """
+    newest = versions.groupBy("device_id", "timestamp").agg(F.max("write_id").alias("write_id"))
+    return versions.join(newest.select("write_id"), "write_id", "left_semi").select(*ARCHIVE_COLUMNS)

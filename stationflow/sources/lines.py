@@ -224,3 +224,29 @@ def accepted_messages(parsed: DataFrame) -> DataFrame:
         "battery_ok", "temperature_C", "humidity", "wind_max_m_s", "wind_avg_m_s",
         "wind_dir_deg", "rain_mm", "mod", "freq1", "freq2", "rssi", "snr", "noise",
     )
+
+
+MESSAGE_CONTENT = (
+    "model_id", "timestamp", "battery_ok", "temperature_C", "humidity", "wind_max_m_s", "wind_avg_m_s",
+    "wind_dir_deg", "rain_mm",
+)
+
+
+def merge_receivers(messages: DataFrame) -> DataFrame:
+    """One row per radio message heard by several receivers, with its best reception.
+
+    Lines with the same station, time and measures carry the same message.
+    The line with the greatest signal-to-noise ratio is kept, ties to the
+    smallest ``line_id``. ``heard`` counts the lines, ``receivers`` the
+    distinct receivers.
+    """
+    best = F.max(F.struct(F.col("snr"), (-F.col("line_id")).alias("_order"), "line_id", "receiver_id")).alias("_best")
+    merged = messages.groupBy(*MESSAGE_CONTENT).agg(
+        best,
+        F.count("*").alias("heard"),
+        F.countDistinct("receiver_id").alias("receivers"),
+        F.min("received_at").alias("first_received_at"),
+    )
+    return merged.select(
+        "_best.line_id", "model_id", "timestamp", "_best.receiver_id", "_best.snr", "heard", "receivers", "first_received_at"
+    )

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("readings", "devices", "decoder_lines", "destinations", "provider_stations", "delivery_responses", "log_events")
+TABLES = ("readings", "devices", "decoder_lines", "destinations", "provider_stations", "delivery_responses", "log_events", "archive_versions")
 
 
 def duck(sql: str, base: str) -> pd.DataFrame:

@@ -11,7 +11,7 @@ from stationflow import jobs
 from stationflow.functions.aggregates import exact_mean
 from stationflow.functions.weather import feels_like
 from stationflow.operators.devices import serial_numbers
-from stationflow.sources.lines import parse_lines, receiver_notices
+from stationflow.sources.lines import accepted_messages, merge_receivers, parse_lines, receiver_notices
 
 # Made up for the test: one well-formed station message.
 MESSAGE = (
@@ -61,3 +61,12 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_path):
     spark.read.parquet(f"{source}/devices.parquet").write.parquet(f"{tmp_path}/devices.parquet")
     streamed, batch = jobs.stream_ingest(spark, str(tmp_path)), jobs.ingest_decoder_lines(spark, source)
     assert streamed.count() == batch.count() > 0
+
+
+def test_receivers_of_one_message_are_merged(spark):
+    better, colder = MESSAGE.replace('"snr":20.0', '"snr":25.5'), MESSAGE.replace("12.5", "12.4")
+    lines = _lines(spark, MESSAGE, better, better, colder).withColumn("receiver_id", F.when(F.col("line_id") == 0, "a").otherwise("b"))
+    found = merge_receivers(accepted_messages(parse_lines(lines))).orderBy("line_id").collect()
+    assert [(r.line_id, r.model_id, r.receiver_id, r.snr, r.heard, r.receivers) for r in found] == [
+        (1, "7", "b", 25.5, 3, 2), (3, "7", "b", 20.0, 1, 1),
+    ]

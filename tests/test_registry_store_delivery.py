@@ -117,15 +117,15 @@ def test_delivery_sends_each_pending_request_once(spark, responses):
     assert [(r.tick.minute, r.status, r.body) for r in sent] == [(30, 200, "SUCCESS")]
 
 
-def test_parallel_numbering_matches_small_numbering(spark, monkeypatch):
+def test_numbering_does_not_depend_on_the_block_size(spark, monkeypatch):
     messages = spark.createDataFrame(
         [(i, "M", str(100 - i)) for i in range(1, 40)], "line_id long, model string, model_id string"
     )
     devices = spark.createDataFrame([(10, "M", "x", 0.0, 0.0, "x")], DEVICE_SCHEMA)
-    small = sorted((r.device_id, r.model_id) for r in D.new_registrations(messages, devices).collect())
-    monkeypatch.setattr(D, "SMALL_NUMBERING", 1)
-    large = sorted((r.device_id, r.model_id) for r in D.new_registrations(messages, devices).collect())
-    assert small == large and small[0] == (11, "99") and len(small) == 39
+    one_block = sorted((r.device_id, r.model_id) for r in D.new_registrations(messages, devices).collect())
+    monkeypatch.setattr(D, "NUMBERING_BLOCK", 7)
+    many_blocks = sorted((r.device_id, r.model_id) for r in D.new_registrations(messages, devices).collect())
+    assert one_block == many_blocks and one_block[0] == (11, "99") and len(one_block) == 39
 
 
 def test_encoded_requests_carry_payload_without_secrets(spark):

@@ -317,9 +317,8 @@ class _Sets:
         return np.array([self.root(k) for k in range(len(self.sets))])
 
 
-def confirmed_links(docs: DataFrame, families: DataFrame, join: PathJoin) -> DataFrame:
-    """Links (a, b) that hold on full shingle sets and connect all that are linked in a family."""
-    placed = _split_groups(families.select(F.col("component").alias("family"), F.col("node").alias("doc_id")), "family", join.split)
+def _compare_families(docs: DataFrame, placed: DataFrame, join: PathJoin) -> DataFrame:
+    """Links (a, b) that hold on full shingle sets and connect all that are linked in a part of a family."""
     texts = docs.select("doc_id", "text").join(placed, "doc_id").select("family", "part", "doc_id", "text")
     texts = texts.repartition("family", "part").sortWithinPartitions("family", "part", "doc_id")
 
@@ -334,6 +333,44 @@ def confirmed_links(docs: DataFrame, families: DataFrame, join: PathJoin) -> Dat
     return texts.mapInArrow(confirm, "a bigint, b bigint").filter("a != b")
 
 
+def _meet_the_rest(large: DataFrame, classes: DataFrame, most: int) -> DataFrame:
+    """Parts of families in which each document outside the main class meets the whole family.
+
+    ``large`` holds family, rows_in and doc_id; ``classes`` what is linked
+    already. The family and the documents outside its largest class are cut
+    into blocks, and each pair of blocks is a part of about ``most`` rows.
+    """
+    told = large.join(classes, large.doc_id == classes.node, "left")
+    told = told.select("family", "doc_id", "rows_in", F.coalesce("component", "doc_id").alias("class"))
+    counts = told.groupBy("family", "class").agg(F.count("*").alias("rows_of"))
+    main = counts.groupBy("family").agg(F.max(F.struct("rows_of", "class")).alias("main"))
+    told = told.join(main, "family").filter("rows_in > main.rows_of")
+    blocks = lambda rows: F.ceil(2 * rows / F.lit(most)).cast("int")
+    every, outside = blocks(F.col("rows_in")), blocks(F.col("rows_in") - F.col("main.rows_of"))
+    own = F.pmod(F.xxhash64("family", "doc_id"), every).cast("int")
+    own_outside = F.pmod(F.xxhash64("doc_id", "family"), outside).cast("int")
+    with_outside = F.transform(F.sequence(F.lit(0), outside - 1), lambda block: block * every + own)
+    with_all = F.transform(F.sequence(F.lit(0), every - 1), lambda block: own_outside * every + block)
+    parts = F.when(F.col("class") == F.col("main.class"), with_outside).otherwise(F.array_union(with_outside, with_all))
+    return told.select("family", F.explode(parts).alias("part"), "doc_id")
+
+
+def confirmed_links(docs: DataFrame, families: DataFrame, join: PathJoin) -> DataFrame:
+    """Links (a, b) that hold on full shingle sets and connect all that are linked in a family.
+
+    A family too large for one task is first compared in parts around its pivot,
+    which usually links it whole. What is still apart then meets all the rest.
+    """
+    members = families.select(F.col("component").alias("family"), F.col("node").alias("doc_id"))
+    found = _compare_families(docs, _split_groups(members, "family", join.split), join)
+    sizes = members.groupBy("family").agg(F.count("*").alias("rows_in")).filter(F.col("rows_in") > join.split)
+    if sizes.isEmpty():
+        return found
+    found = cut_lineage(found)
+    rest = _meet_the_rest(members.join(sizes, "family"), components(found), join.split)
+    return found.unionByName(_compare_families(docs, rest, join))
+
+
 def near_duplicates(docs: DataFrame, join: PathJoin = PathJoin()) -> DataFrame:
     """The group of each document: doc_id, n_shingles, component_id and kept.
 

@@ -51,6 +51,8 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {
         i: (len(sets[i]), wanted[i], wanted[i] == i) for i in sets
     }
+    parted = near_duplicates(docs, PathJoin(width=2, split=60)).collect()  # the large family takes several tasks
+    assert {r.doc_id: r.component_id for r in parted} == wanted
     repeated = docs.unionByName(docs.filter("doc_id < 100")).unionByName(spark.createDataFrame([(None, "one", "x", "y")], DOCS))
     kept = keep_one(repeated, PathJoin(width=2))
     assert kept.columns == docs.columns

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow import session
+from stationflow.operators import climate
 from stationflow.operators import devices as D
 from stationflow.operators import enrich as E
 from stationflow.operators import horizons as H
@@ -135,6 +136,11 @@ def rain_delta_compat(spark: SparkSession, base: str) -> DataFrame:
     return R.rain_delta_storage_order(_readings(spark, base))
 
 
+def climate_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Climate of each station by local calendar day, month and year."""
+    return climate.climate_summary(_readings(spark, base))
+
+
 # --- interval summaries ---------------------------------------------------------------
 
 def interval_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -440,6 +446,21 @@ def encode_requests(spark: SparkSession, base: str) -> DataFrame:
     return DL.encode_requests(_readings(spark, base), T.provider_stations(spark, base), T.destinations(spark, base))
 
 
+def provider_requests_compat(spark: SparkSession, base: str) -> DataFrame:
+    """Requests as the historic software sent them, one station id per network for all devices."""
+    readings = _readings(spark, base)
+    stations = DL.shared_stations(readings, T.provider_stations(spark, base))
+    return DL.encode_requests(readings, stations, T.destinations(spark, base), compat=True)
+
+
+def provider_notifications(spark: SparkSession, base: str) -> DataFrame:
+    """Every Nth report of each network, also appended to the event log as ``report`` events."""
+    notices = DL.provider_notifications(_readings(spark, base), T.destinations(spark, base))
+    log = store.event_log(spark, session.new_run_folder(spark, "events"))
+    log.append(DL.notice_events(notices), batch_id="provider-notices")
+    return notices
+
+
 def deliver_requests(spark: SparkSession, base: str) -> DataFrame:
     """Plans delivery of every encoded request not yet acknowledged, through the dry-run transport."""
     requests = DL.encode_requests(
@@ -518,6 +539,14 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     return _stream_readings(spark, base, "stream-ingest")[1]
 
 
+def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Lines that the streaming ingest rejects, read back from its quarantine table after a restart."""
+    root = session.new_run_folder(spark, "stream-quarantine")
+    for _ in range(2):
+        S.start_quarantine(_line_stream(spark, base), root).awaitTermination()
+    return spark.read.schema(L.QUARANTINE_SCHEMA).parquet(f"{root}/quarantine_stream")
+
+
 def stream_rain_delta(spark: SparkSession, base: str) -> DataFrame:
     """Keyed-state increments of every accepted message, via a file sink with a checkpoint."""
     root = session.new_run_folder(spark, "stream-rain")

@@ -95,7 +95,8 @@ def report_base(
     midnight; by default the midnight tick closes the previous day, with
     ``compat`` it opens the new one and the window includes midnight) and
     ``wind_2m`` / ``dir_2m`` / ``readings_2m`` over (t - 120 s, t]
-    ([t - 120 s, t] with ``compat``). All values are unrounded.
+    ([t - 120 s, t] with ``compat``). ``on_tick`` tells whether a reading falls
+    exactly on the tick. All values are unrounded.
     """
     horizons = dict(horizons or {})
     i = interval_min * 60
@@ -107,6 +108,7 @@ def report_base(
     extra = [
         F.sum(F.when(own, rain)).alias("_s"),
         F.sum(F.when(own & (secs == tick_s), rain)).alias("_b"),
+        F.bool_or(own & (secs == tick_s)).alias("on_tick"),
     ]
     if two_minute:
         near = (tick_s - secs <= F.lit(TWO_MINUTES)) if compat else (tick_s - secs < F.lit(TWO_MINUTES))

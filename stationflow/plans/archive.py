@@ -124,21 +124,26 @@ def archive_snapshot(readings: DataFrame, as_of: str, interval_min: int = DEFAUL
     return archive_columns(summarise(window.withColumn("tick", t)))
 
 
-def report_notifications(archive: DataFrame, every: int) -> DataFrame:
-    """Every ``every``-th archive row in (timestamp, device_id) order, as a notice.
+def every_nth(rows: DataFrame, every: int, time: str = "timestamp") -> DataFrame:
+    """Every ``every``-th row in (``time``, device_id) order, with its ``ordinal``.
 
     Ordinals come from per-tick counts: a running count of earlier ticks
     (one row per tick, bounded by the time span, not by the data volume) plus
-    the row's rank inside its tick, so no window spans all archive rows.
+    the row's rank inside its tick, so no window spans all rows.
     """
-    per_tick = archive.groupBy("timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_tick.select("timestamp", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    in_tick = Window.partitionBy("timestamp").orderBy("device_id")
-    ranked = archive.withColumn("_rank", F.row_number().over(in_tick)).join(offsets, "timestamp")
+    per_tick = rows.groupBy(time).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_tick.select(time, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_tick = Window.partitionBy(time).orderBy("device_id")
+    ranked = rows.withColumn("_rank", F.row_number().over(in_tick)).join(offsets, time)
     ordinal = (F.col("_offset") + F.col("_rank")).cast("long")
-    return ranked.where(ordinal % F.lit(every) == 0).select(
-        ordinal.alias("ordinal"), "device_id", "timestamp", "temperature_c", "humidity", "rainfall_mm"
+    return ranked.withColumn("ordinal", ordinal).where(F.col("ordinal") % F.lit(every) == 0).drop("_rank", "_offset")
+
+
+def report_notifications(archive: DataFrame, every: int) -> DataFrame:
+    """Every ``every``-th archive row in (timestamp, device_id) order, as a notice."""
+    return every_nth(archive, every).select(
+        "ordinal", "device_id", "timestamp", "temperature_c", "humidity", "rainfall_mm"
     )
 
 

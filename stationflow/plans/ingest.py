@@ -31,6 +31,8 @@ READING_COLUMNS = (
     "device_snr", "device_modulation", "device_frequency_1", "device_frequency_2",
 )
 
+STORED_COLUMNS = tuple(c for c in READING_COLUMNS if c != "rainfall_mm")
+
 
 def normalize(messages: DataFrame) -> DataFrame:
     """Accepted messages in the reading shape, with the fixed per-field rounding.
@@ -61,7 +63,7 @@ def normalize_readings(lines: DataFrame, devices: DataFrame) -> DataFrame:
     """Accepted lines as readings without increments; unregistered stations get NULL ids."""
     messages = normalize(accepted_messages(parse_lines(spread_scan(lines))))
     resolved = resolve_device(messages, devices)
-    return resolved.select(*[c for c in READING_COLUMNS if c != "rainfall_mm"])
+    return resolved.select(*STORED_COLUMNS)
 
 
 @dataclass
@@ -83,16 +85,16 @@ def ingest(lines: DataFrame, devices: DataFrame) -> IngestResult:
     messages = normalize(accepted_messages(parsed))
     added = session.cut_lineage(new_registrations(messages, devices))
     registry = devices.select(*REGISTRY_COLUMNS).unionByName(added.select(*REGISTRY_COLUMNS))
-    readings = _readings(messages, registry)
+    readings = with_increments(resolve_device(messages, registry))
     return IngestResult(
         readings.select(*READING_COLUMNS), quarantine_lines(parsed), registry, added,
         readings.select(*READING_COLUMNS, "received_at"),
     )
 
 
-def _readings(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    resolved = resolve_device(messages, registry)
-    return rain_increments(resolved, key="device_id", ts="timestamp", seq="line_id")
+def with_increments(readings: DataFrame) -> DataFrame:
+    """Add ``rainfall_mm``: per station in (timestamp, line_id) order, from the rain counters."""
+    return rain_increments(readings, key="device_id", ts="timestamp", seq="line_id")
 
 
 STAGED_COLUMNS = (
@@ -123,6 +125,10 @@ def ingest_into(lines: DataFrame, devices: DataFrame, root: str, batch_id: str)
     plus earlier additions); append readings to the date-partitioned reading
     store. Each append is idempotent by key and batch, so a rerun of the same
     batch or the same lines stores nothing twice.
+
+    The store keeps rain counters; increments are worked out from all stored
+    counters when the readings are read. So lines give the same increments in
+    one batch or in many, and a late reading also corrects the one after it.
     """
     spark = lines.sparkSession
     table = store.ingested_readings_table(spark, root)
@@ -137,10 +143,10 @@ def ingest_into(lines: DataFrame, devices: DataFrame, root: str, batch_id: str)
         registry = base if earlier is None else base.unionByName(earlier.select(*REGISTRY_COLUMNS))
         additions.append(new_registrations(messages, registry), batch_id=batch_id)
         registry = base.unionByName(additions.read().select(*REGISTRY_COLUMNS))
-        readings = _readings(messages, registry).select(*READING_COLUMNS)
+        readings = resolve_device(messages, registry).select(*STORED_COLUMNS)
         table.append(readings.withColumn("date", F.to_date("timestamp")), batch_id=batch_id)
         store.remove_own_folder(spark, staging)
     stored = table.read()
     if stored is None:
         return ingest(lines, devices).readings.limit(0)
-    return stored.select(*READING_COLUMNS)
+    return with_increments(stored.select(*STORED_COLUMNS)).select(*READING_COLUMNS)

@@ -189,4 +189,6 @@ def provider_report(
     )
     if compat and spec.drop_without_2min_in_compat:
         base = base.where(F.col("readings_2m") > 0)
+    if compat and name == "metoffice":  # its day opens at midnight; without a reading since, there is no report
+        base = base.where(F.col("on_tick") | (F.col("tick") != F.date_trunc("day", "tick")))
     return base.select(F.col("device_id"), *spec.fields(compat))

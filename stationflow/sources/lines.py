@@ -43,6 +43,8 @@ NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))
 # Quarantine reasons, in the order they are tested.
 NOT_JSON, MISSING_FIELD, BAD_TYPE = "not_json", "missing_field", "bad_type"
 
+QUARANTINE_SCHEMA = "line_id bigint, receiver_id string, value string, reason string"
+
 
 def _kind(key: str) -> Column:
     """JSON kind of a top-level key (``STRING``, ``BIGINT``, ``DECIMAL(4,3)`` ...), NULL if absent."""

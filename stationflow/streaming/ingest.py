@@ -110,25 +110,31 @@ def _store_readings(devices: DataFrame, root: str):
     return write
 
 
+def start_quarantine(lines: DataFrame, root: str, available_now: bool = True):
+    """Start the query that writes lines which cannot be ingested to ``<root>/quarantine_stream``.
+
+    The file sink's log commits each micro-batch once, also when a restart
+    repeats a batch that was written but not yet marked as done.
+    """
+    writer = quarantine_lines(parse_lines(lines)).writeStream.format("parquet")
+    writer = writer.option("checkpointLocation", f"{root}/_checkpoints/quarantine")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(f"{root}/quarantine_stream")
+
+
 def start_ingest(lines: DataFrame, devices: DataFrame, root: str, available_now: bool = True):
     """Start the quarantine and readings queries; return both handles.
 
     Checkpoints live under ``root`` next to the tables, so restarting with the
     same ``root`` resumes where the previous run stopped.
     """
-    parsed = parse_lines(lines)
-    quarantine = (
-        quarantine_lines(parsed).writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
-    )
     readings = (
-        stream_rain_increments(normalize(accepted_messages(parsed))).writeStream
+        stream_rain_increments(normalize(accepted_messages(parse_lines(lines)))).writeStream
         .foreachBatch(_store_readings(devices, root))
         .option("checkpointLocation", f"{root}/_checkpoints/readings")
     )
-    if available_now:
-        quarantine, readings = quarantine.trigger(availableNow=True), readings.trigger(availableNow=True)
-    return quarantine.start(f"{root}/quarantine_stream"), readings.start()
+    readings = readings.trigger(availableNow=True) if available_now else readings
+    return start_quarantine(lines, root, available_now), readings.start()
 
 
 def run_ingest(lines: DataFrame, devices: DataFrame, root: str) -> DataFrame:

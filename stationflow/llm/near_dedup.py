@@ -5,8 +5,9 @@ tokens. In each of several independent trees, a node picks a few places of that
 row by a hash of its path, and a document follows the branch of its own token at
 each. Similar sets agree at most places, so they stay together; others part.
 A branch depends on the path alone, so documents find their nodes without
-meeting. Only nodes with company matter: small ones are compared exhaustively,
-larger ones branch on, and what can't be parted is compared with its leaders.
+meeting. Only nodes with company matter: small ones are compared exhaustively.
+In larger ones a leader takes the documents that are like it, and the others
+branch on. Nodes that fit one task do so there, larger ones in steps of their own.
 
 That gives candidate families. Each family's full shingle sets are then compared
 exactly, and only links that pass count.
@@ -50,7 +51,8 @@ class PathJoin:
     depth: int = 3
     small: int = 24
     most_depth: int = 12
-    #: Rows of a node or family that one task compares; larger ones are split around a shared pivot.
+    #: Rows of a node or family that one task compares. Larger nodes branch on first; larger
+    #: families are split around a shared pivot.
     split: int = 8_000
 
     def picked(self, paths: np.ndarray, place: int) -> np.ndarray:
@@ -241,36 +243,92 @@ def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from zip(starts, np.append(starts[1:], len(keys)))
 
 
-def _follow_leader(rows: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, join: PathJoin) -> tuple[np.ndarray, np.ndarray]:
-    """The first document leads. Which rows it takes, and the rows to be linked with it.
+def _near_leader(tokens: np.ndarray, leader: np.ndarray, sizes: np.ndarray, join: PathJoin) -> tuple[np.ndarray, np.ndarray]:
+    """Which documents a leader takes, and which are to be linked with it.
 
     It takes those that are as similar to it as links are. A document linked with
     one of them may be twice as far from the leader, as distances add up, so all
     within that distance are candidates.
     """
-    agree = (tokens[rows] == tokens[rows[0]]).mean(axis=1)
-    taken = agree >= join.percent / 100
-    taken[0] = True
+    agree = (tokens == leader).mean(axis=1)
     near = 2 * join.percent / 100 - 1
-    linked = agree >= near - 4 * np.sqrt(near * (1 - near) / np.minimum(sizes[rows], PLACES))
-    linked[0] = False
+    linked = agree >= near - 4 * np.sqrt(near * (1 - near) / np.minimum(sizes, PLACES))
+    return agree >= join.percent / 100, linked
+
+
+def _follow_leader(rows: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, join: PathJoin) -> tuple[np.ndarray, np.ndarray]:
+    """The first document leads. Which rows it takes, itself included, and the rows to be linked with it."""
+    taken, linked = _near_leader(tokens[rows], tokens[rows[0]], sizes[rows], join)
+    taken[0], linked[0] = True, False
     return taken, rows[linked]
 
 
+def _node_sizes(nodes: DataFrame) -> DataFrame:
+    """Nodes with company: path, rows_in and the smallest id, which leads."""
+    sizes = nodes.groupBy("path").agg(F.count("*").alias("rows_in"), F.min("doc_id").alias("leader"))
+    return cut_lineage(sizes.filter("rows_in > 1"))
+
+
+def _branch_on(large: DataFrame, join: PathJoin) -> DataFrame:
+    """One step of nodes too large for a task, whose rows may lie in any task.
+
+    ``large`` holds path, doc_id, n_shingles, tokens, leader and leader_tokens.
+    Gives candidate links (leader, doc_id) without a path, and the next nodes
+    (path, doc_id) of the documents that their leader didn't take.
+    """
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            path, ids, sizes, leaders = (batch.column(k).to_numpy() for k in range(4))
+            tokens = _tokens_of(batch.column(4))
+            taken, near = _near_leader(tokens, _tokens_of(batch.column(5)), sizes, join)
+            near &= ids != leaders
+            left = np.flatnonzero(~taken & (ids != leaders))
+            paths, rows = join.branch(path.view(np.uint64)[left], left, tokens)
+            columns = [
+                pa.array(np.concatenate([np.zeros(near.sum(), np.int64), paths.view(np.int64)]), mask=np.arange(near.sum() + len(paths)) < near.sum()),
+                pa.array(np.concatenate([ids[near], ids[rows]])),
+                pa.array(np.concatenate([leaders[near], leaders[rows]])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["path", "doc_id", "leader"])
+
+    columns = large.select("path", "doc_id", "n_shingles", "leader", "tokens", "leader_tokens")
+    return columns.mapInArrow(step, "path bigint, doc_id bigint, leader bigint")
+
+
 def candidate_links(sets: DataFrame, join: PathJoin) -> DataFrame:
-    """Links (a, b) between sets that may be similar, from the nodes of all trees."""
-    company = _split_groups(_nodes(sets, join), "path", join.split)
-    told = company.join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
-    told = told.select("path", "part", "doc_id", "n_shingles", "tokens").repartition("path", "part").sortWithinPartitions("path", "part", "doc_id")
+    """Links (a, b) between sets that may be similar, from the nodes of all trees.
+
+    Nodes of up to ``join.split`` rows are finished in one task each. Larger
+    ones take one step at a time over all tasks, until their parts fit.
+    """
+    nodes = _nodes(sets, join)
+    sizes = _node_sizes(nodes)
+    links = _links_in_nodes(sets, nodes.join(sizes.filter(F.col("rows_in") <= join.split).select("path"), "path"), join)
+    while not (large := sizes.filter(F.col("rows_in") > join.split)).isEmpty():
+        leaders = large.join(sets.select(F.col("doc_id").alias("leader"), F.col("tokens").alias("leader_tokens")), "leader")
+        stepped = cut_lineage(_branch_on(nodes.join(leaders, "path").join(sets, "doc_id"), join))
+        links = links.unionByName(stepped.filter("path is null").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+        nodes = stepped.filter("path is not null").select("path", "doc_id")
+        sizes = _node_sizes(nodes)
+        fitting = nodes.join(sizes.filter(F.col("rows_in") <= join.split).select("path"), "path")
+        links = links.unionByName(_links_in_nodes(sets, fitting, join))
+    return links
+
+
+def _links_in_nodes(sets: DataFrame, nodes: DataFrame, join: PathJoin) -> DataFrame:
+    """Candidate links (a, b) within nodes (path, doc_id) that each fit one task."""
+    told = nodes.join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
+    told = told.select("path", F.lit(0).alias("part"), "doc_id", "n_shingles", "tokens").repartition("path").sortWithinPartitions("path", "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, size = [], 0
         for table in _groups(batches):
-            path, part, ids, sizes = (table.column(k).to_numpy() for k in range(4))
-            keys = mix(path.view(np.uint64) + part.astype(np.uint64))
-            order = np.argsort(keys, kind="stable")
+            path, _, ids, sizes = (table.column(k).to_numpy() for k in range(4))
             tokens = _tokens_of(table.column(4))
-            for found in _compare_nodes(keys[order], ids[order], tokens[order], sizes[order], join):
+            for found in _compare_nodes(path.view(np.uint64), ids, tokens, sizes, join):
                 links.append(found)
                 size += found.shape[1]
                 if size > LINKS_HELD:

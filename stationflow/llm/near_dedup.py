@@ -31,6 +31,8 @@ from stationflow.session import cut_lineage
 PLACES = 128
 #: Candidate links that a task holds before it contracts them.
 LINKS_HELD = 1_000_000
+#: Tasks over which the nodes with the same smallest id are spread.
+LANES = 4
 #: Leaders that a large node tries before it branches on.
 LEADERS = 8
 _ROW = "doc_id bigint, n_shingles bigint, high bigint, low bigint, tokens binary"
@@ -306,22 +308,26 @@ def candidate_links(sets: DataFrame, join: PathJoin) -> DataFrame:
     """
     nodes = _nodes(sets, join)
     sizes = _node_sizes(nodes)
-    links = _links_in_nodes(sets, nodes.join(sizes.filter(F.col("rows_in") <= join.split).select("path"), "path"), join)
+    links = _links_in_nodes(sets, nodes.join(sizes.filter(F.col("rows_in") <= join.split), "path"), join)
     while not (large := sizes.filter(F.col("rows_in") > join.split)).isEmpty():
         leaders = large.join(sets.select(F.col("doc_id").alias("leader"), F.col("tokens").alias("leader_tokens")), "leader")
         stepped = cut_lineage(_branch_on(nodes.join(leaders, "path").join(sets, "doc_id"), join))
         links = links.unionByName(stepped.filter("path is null").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
         nodes = stepped.filter("path is not null").select("path", "doc_id")
         sizes = _node_sizes(nodes)
-        fitting = nodes.join(sizes.filter(F.col("rows_in") <= join.split).select("path"), "path")
-        links = links.unionByName(_links_in_nodes(sets, fitting, join))
+        links = links.unionByName(_links_in_nodes(sets, nodes.join(sizes.filter(F.col("rows_in") <= join.split), "path"), join))
     return links
 
 
 def _links_in_nodes(sets: DataFrame, nodes: DataFrame, join: PathJoin) -> DataFrame:
-    """Candidate links (a, b) within nodes (path, doc_id) that each fit one task."""
-    told = nodes.join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id")
-    told = told.select("path", F.lit(0).alias("part"), "doc_id", "n_shingles", "tokens").repartition("path").sortWithinPartitions("path", "doc_id")
+    """Candidate links (a, b) within nodes (path, leader, doc_id) that each fit one task.
+
+    A family of near copies meets again in most trees, mostly under the same leader.
+    Such nodes go to few tasks, where their links are contracted to one a document.
+    A document leads a bounded number of nodes of bounded size, so tasks stay small.
+    """
+    told = nodes.join(sets.select("doc_id", "n_shingles", "tokens"), "doc_id").select("path", "leader", "doc_id", "n_shingles", "tokens")
+    told = told.repartition("leader", F.pmod("path", F.lit(LANES))).sortWithinPartitions("path", "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, size = [], 0
@@ -336,7 +342,7 @@ def _links_in_nodes(sets: DataFrame, nodes: DataFrame, join: PathJoin) -> DataFr
                     size = links[0].shape[1]
         if links:
             a, b = _contract(np.concatenate(links, axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
     return told.mapInArrow(compare, "a bigint, b bigint")
 

@@ -5,10 +5,11 @@ station costs one partial buffer per task, not one task for all its rows.
 
 Means are taken from an exact sum: floating-point sums depend on the order
 rows arrive in, which can flip a 2-decimal rounding tie or a Beaufort limit
-between runs. Measures carry at most six decimals, so each value is scaled to
-a whole number of micro-units and summed as a BIGINT; the result equals a
-DECIMAL(18,6) sum but stays in long arithmetic inside generated code. Sums
-up to 9.2e12 units fit; a larger one raises rather than wrapping (ANSI mode).
+between runs. Measures rarely carry more than six decimals, so each value is scaled to
+a whole number of micro-units and summed as a BIGINT, in long arithmetic inside
+generated code. What further decimals leave over is summed as a double; it is
+exactly 0 for values without them. Sums up to 9.2e12 units fit; a larger one
+raises rather than wrapping (ANSI mode).
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ def scaled(x: Column) -> Column:
 
 
 def exact_sum(x: Column) -> Column:
-    """Order-independent sum of a double column, as a double (NULL when no values)."""
-    return F.sum(scaled(x)).cast("double") / F.lit(float(SCALE))
+    """Sum of a double column, as a double (NULL when no values); see above for its exactness."""
+    units = scaled(x)
+    left_over = finite(x) - units.cast("double") / F.lit(float(SCALE))
+    return F.sum(units).cast("double") / F.lit(float(SCALE)) + F.sum(left_over)
 
 
 def exact_mean(x: Column) -> Column:

@@ -270,7 +270,11 @@ def round_measures(spark: SparkSession, base: str) -> DataFrame:
 # --- archive --------------------------------------------------------------------------
 
 def archive_report(spark: SparkSession, base: str) -> DataFrame:
-    return A.archive_report(_readings(spark, base))
+    """The archive of all readings, written to the archive table and read back."""
+    rows = A.archive_report(_readings(spark, base))
+    table = store.archive_table(spark, session.new_run_folder(spark, "archive-report"))
+    table.upsert(rows)
+    return _stored(table, rows, A.ARCHIVE_COLUMNS)
 
 
 def archive_report_compat(spark: SparkSession, base: str) -> DataFrame:
@@ -310,7 +314,13 @@ def receiver_notices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_json_lines(spark: SparkSession, base: str) -> DataFrame:
-    return L.json_messages(_parsed(spark, base))
+    """Typed fields of message lines; lines that can't be read go to a quarantine table with the reason."""
+    session.configure(spark)
+    root = session.new_run_folder(spark, "json-lines")
+    parsed = IG.stage_lines(T.decoder_lines(spark, base), f"{root}/parsed")
+    unread = parsed.where(F.col("has_time") & ~F.col("well_formed")).select("line_id", "value", "reason")
+    store.quarantine_table(spark, root).append(unread, batch_id="lines")
+    return L.json_messages(parsed)
 
 
 def quarantine_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -493,14 +503,19 @@ def delivery_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def alert_feed(spark: SparkSession, base: str) -> DataFrame:
-    """The push feed; each line is delivered once (dry-run transport) and logged as sent."""
+    """The push feed; each line is delivered once (dry-run transport), also over several runs."""
     session.configure(spark)
     feed = DL.alert_feed(T.log_events(spark, base))
-    sent_log = store.AppendTable(spark, f"{session.new_run_folder(spark, 'push')}/sent", ["event_id"])
-    sent_log.append(DL.push_alerts(feed, DL.dry_run_push, sent_log.read()), batch_id="feed")
+    sent_log = push_log(spark, base)
+    sent_log.append(DL.push_alerts(feed, DL.dry_run_push, sent_log.read()))
     return feed
 
 
+def push_log(spark: SparkSession, base: str) -> store.AppendTable:
+    """What the push feed over ``base`` has sent so far."""
+    return store.AppendTable(spark, f"{session.lasting_folder(spark, 'push', base)}/sent", ["event_id"])
+
+
 def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
     """The versioned archive rewritten with one row per key, read back.
 
@@ -561,35 +576,31 @@ def stream_rain_delta(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/increments")
 
 
-def _complete_with_batch(emitted: DataFrame | None, batch: DataFrame, key: list[str]) -> DataFrame:
-    """Stream output plus the rows of keys it had not closed when the bounded input ended."""
-    if emitted is None:
-        return batch
-    return emitted.unionByName(batch.join(emitted.select(*key), key, "left_anti"))
-
-
 def stream_interval_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Closed intervals from the stream, restarted once; the end of the input closes the last ones."""
     root, stored = _stream_readings(spark, base, "stream-summary")
+    runs = []
     for _ in range(2):
-        q = SR.start_interval_summary(
+        runs.append(SR.start_interval_summary(
             SR.reading_stream(spark, f"{root}/ingested_readings"), f"{root}/summary", f"{root}/_checkpoints/summary"
-        )
-        q.awaitTermination()
+        ))
+        runs[-1].awaitTermination()
+    last = I.interval_summary(SR.open_readings(stored, SR.final_watermark(*runs))).select(*I.SUMMARY_COLUMNS)
     emitted = store.read_or_none(spark, f"{root}/summary")
-    batch = I.interval_summary(stored.withColumnRenamed("line_id", "reading_id"))
-    return _complete_with_batch(emitted, batch, ["device_id", "tick"]).select(*I.SUMMARY_COLUMNS)
+    return last if emitted is None else emitted.select(*I.SUMMARY_COLUMNS).unionByName(last)
 
 
 def stream_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Closed intervals as archive rows, restarted once; the end of the input closes the last ones."""
     root, stored = _stream_readings(spark, base, "stream-archive")
+    runs = []
     for _ in range(2):
-        SR.start_archive(SR.reading_stream(spark, f"{root}/ingested_readings"), root).awaitTermination()
-    archive = store.archive_table(spark, f"{root}/archive")
-    emitted = archive.read()
-    batch = A.archive_report(stored.withColumnRenamed("line_id", "reading_id"))
-    closing = batch if emitted is None else batch.join(emitted.select("device_id", "timestamp"), ["device_id", "timestamp"], "left_anti")
-    archive.upsert(closing)
-    return _stored(archive, batch, A.ARCHIVE_COLUMNS)
+        runs.append(SR.start_archive(SR.reading_stream(spark, f"{root}/ingested_readings"), root))
+        runs[-1].awaitTermination()
+    last = A.archive_report(SR.open_readings(stored, SR.final_watermark(*runs)))
+    archive = store.archive_table(spark, root)
+    archive.upsert(last)
+    return _stored(archive, last, A.ARCHIVE_COLUMNS)
 
 
 def stream_silent_devices(spark: SparkSession, base: str) -> DataFrame:
@@ -604,44 +615,7 @@ def stream_silent_devices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_provider_reports(spark: SparkSession, base: str) -> DataFrame:
-    """For each micro-batch of stored readings, payloads of every touched tick of every enabled network.
-
-    Payloads are built from all stored readings (horizons up to a year),
-    encoded and handed to delivery through the dry-run transport; the
-    responses are appended to a table, which is returned.
-    """
+    """Every closed tick of each enabled network, sent once through the dry-run transport; the responses."""
     root, _ = _stream_readings(spark, base, "stream-providers")
-    responses = store.AppendTable(spark, f"{root}/responses", ["destination", "device_id", "tick", "station_id"])
-    stations, destinations = T.provider_stations(spark, base), T.destinations(spark, base)
-    stored = f"{root}/ingested_readings"
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        # Only the touched stations, over the longest horizon before the batch's newest reading.
-        bounds = batch.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-        if bounds["lo"] is None:
-            return
-        since = F.lit(bounds["lo"]) - F.expr(f"INTERVAL {H.YEAR + 86400} SECONDS")
-        history = (
-            spark.read.parquet(stored).where((F.col("timestamp") > since) & (F.col("timestamp") <= F.lit(bounds["hi"])))
-            .join(batch.select("device_id").distinct(), "device_id", "left_semi")
-            .withColumnRenamed("line_id", "reading_id")
-        )
-        requests = DL.encode_requests(history, stations, destinations)
-        # Each network's own interval (configuration: one row per network).
-        intervals = spark.createDataFrame(
-            [(name, interval * 60) for name, interval, _ in DL.enabled_destinations(destinations)],
-            "destination string, _i long",
-        )
-        touched = batch.select("device_id", F.unix_seconds("timestamp").alias("_t"))
-        keyed = requests.join(F.broadcast(intervals), "destination").withColumn("_tick", F.unix_seconds("tick"))
-        keys = keyed.join(
-            touched, (keyed.device_id == touched.device_id) & (touched._t > keyed._tick - keyed._i)
-            & (touched._t <= keyed._tick), "left_semi",
-        ).drop("_i", "_tick")
-        responses.append(DL.deliver_requests(keys), batch_id=f"epoch-{epoch}")
-
-    q = (SR.reading_stream(spark, stored).writeStream.foreachBatch(publish)
-         .option("checkpointLocation", f"{root}/_checkpoints/providers").trigger(availableNow=True).start())
-    q.awaitTermination()
-    out = responses.read()
-    return out if out is not None else spark.createDataFrame([], DL.RESPONSE_SCHEMA)
+    sent = SR.send_closed_ticks(f"{root}/ingested_readings", root, T.provider_stations(spark, base), T.destinations(spark, base))
+    return sent if sent is not None else spark.createDataFrame([], DL.RESPONSE_SCHEMA)

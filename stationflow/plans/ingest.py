@@ -98,7 +98,7 @@ def with_increments(readings: DataFrame) -> DataFrame:
 
 
 STAGED_COLUMNS = (
-    "line_id", "receiver_id", "received_at", "has_time", "reason", "accepted", "model", "model_id",
+    "line_id", "receiver_id", "received_at", "has_time", "reason", "well_formed", "accepted", "model", "model_id",
     "time_text", "battery_ok", "temperature_C", "humidity", "wind_max_m_s", "wind_avg_m_s",
     "wind_dir_deg", "rain_mm", "mod", "freq1", "freq2", "rssi", "snr", "noise",
 )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,11 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return _join(store_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that every run of a job over the same source folder shares."""
+    return _join(store_root(spark), f"{name}-{zlib.crc32(source.encode()):08x}")
+
+
 def _join(base: str, leaf: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + leaf

@@ -93,7 +93,7 @@ def stream_rain_increments(messages: DataFrame) -> DataFrame:
 
 def _store_readings(devices: DataFrame, root: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
+        spark, batch = batch.sparkSession, batch.persist()  # read several times below
         batch_id = f"epoch-{epoch}"
         additions = store.registry_additions(spark, root)
         earlier = additions.read()
@@ -106,6 +106,7 @@ def _store_readings(devices: DataFrame, root: str):
         store.ingested_readings_table(spark, root).append(
             readings.withColumn("date", F.to_date("timestamp")), batch_id=batch_id
         )
+        batch.unpersist()
 
     return write
 

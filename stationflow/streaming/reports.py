@@ -10,18 +10,23 @@ Ticks are (t - I, t]: Spark windows are [start, end), so windows start one
 second after each multiple of I and the tick is the window end minus one
 second, which is exact for whole-second times.
 
-When a bounded input has been fully consumed, ``close_open_intervals``
-emits the intervals still open, as the end of a stream would.
+When a bounded input has been fully consumed, ``open_readings`` gives the
+readings of the intervals still open, which the end of the input closes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.aggregates import circular_mean_from_sums
-from stationflow.operators.intervals import DEFAULT_INTERVAL_MIN, SUMMARY_COLUMNS, interval_summary, summary_aggregates
+from stationflow.operators.horizons import YEAR
+from stationflow.operators.intervals import DEFAULT_INTERVAL_MIN, SUMMARY_COLUMNS, assign_ticks, summary_aggregates
 from stationflow.plans.archive import archive_columns
+from stationflow.plans.delivery import Transport, deliver_requests, dry_run_transport, enabled_destinations, encode_requests
 from stationflow.sinks import store
 
 READINGS_SCHEMA = (
@@ -43,14 +48,21 @@ def reading_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     return reader.parquet(folder)
 
 
+def _interval(interval_min: int) -> Column:
+    return F.window("timestamp", f"{interval_min} minutes", startTime="1 second").alias("w")
+
+
+def _tick() -> Column:
+    return F.col("w.end") - F.expr("INTERVAL 1 SECOND")
+
+
 def windowed_summary(readings: DataFrame, interval_min: int = DEFAULT_INTERVAL_MIN,
                      lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Per station and tumbling interval, the interval summary aggregates (unrounded)."""
-    window = F.window("timestamp", f"{interval_min} minutes", startTime="1 second")
-    grouped = readings.withWatermark("timestamp", lateness).groupBy("device_id", window.alias("w"))
+    grouped = readings.withWatermark("timestamp", lateness).groupBy("device_id", _interval(interval_min))
     out = grouped.agg(*summary_aggregates())
     return out.withColumns({
-        "tick": F.col("w.end") - F.expr("INTERVAL 1 SECOND"),
+        "tick": _tick(),
         "wind_direction_degrees": circular_mean_from_sums(F.col("_dir_sy"), F.col("_dir_sx"), F.col("_dir_n")),
     }).drop("w")
 
@@ -70,7 +82,7 @@ def start_archive(readings: DataFrame, root: str, interval_min: int = DEFAULT_IN
                   lateness: str = DEFAULT_LATENESS, available_now: bool = True):
     """Closed intervals as archive rows, upserted into the archive on (device_id, timestamp)."""
     rows = archive_columns(windowed_summary(readings, interval_min, lateness))
-    archive = store.archive_table(readings.sparkSession, f"{root}/archive")
+    archive = store.archive_table(readings.sparkSession, root)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         archive.upsert(batch)
@@ -83,19 +95,71 @@ def start_archive(readings: DataFrame, root: str, interval_min: int = DEFAULT_IN
     return writer.start()
 
 
-def final_watermark(query) -> str | None:
-    """The event-time watermark a finished query ended with (UTC text), if any."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark or mark.startswith("1970-01-01T00:00:00"):
-        return None
-    return mark.replace("T", " ").rstrip("Z")[:19]
+def final_watermark(*runs: StreamingQuery) -> int | None:
+    """The event-time watermark that finished runs of one query ended with, in epoch seconds.
+
+    None if no interval was closed. A restart that finds no new input may report none of its own.
+    """
+    marks = [((run.lastProgress or {}).get("eventTime") or {}).get("watermark") for run in runs]
+    seconds = [int(dt.datetime.fromisoformat(mark).timestamp()) for mark in marks if mark]
+    return max(seconds, default=0) or None
+
 
+def open_readings(stored: DataFrame, watermark: int | None, interval_min: int = DEFAULT_INTERVAL_MIN) -> DataFrame:
+    """Readings of the intervals that a finished stream left open, shaped for the batch summaries.
 
-def close_open_intervals(stored_readings: DataFrame, watermark: str | None,
-                         interval_min: int = DEFAULT_INTERVAL_MIN) -> DataFrame:
-    """Summaries of the intervals a finished bounded stream left open (ticks at or after its watermark)."""
-    summary = interval_summary(stored_readings, interval_min)
+    Intervals that the watermark has closed are never touched here.
+    """
+    rows = stored.withColumnRenamed("line_id", "reading_id")
     if watermark is None:
-        return summary
-    return summary.where(F.col("tick") >= F.to_timestamp(F.lit(watermark)))
+        return rows
+    first_open = -(-watermark // (interval_min * 60)) * interval_min * 60
+    return rows.where(F.col("timestamp") > F.timestamp_seconds(F.lit(first_open - interval_min * 60)))
+
+
+def closed_ticks(readings: DataFrame, interval_min: int, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """(device_id, tick) of each interval with readings, once it is closed."""
+    grouped = readings.withWatermark("timestamp", lateness).groupBy("device_id", _interval(interval_min)).count()
+    return grouped.select("device_id", _tick().alias("tick"))
+
+
+def send_closed_ticks(stored: str, root: str, stations: DataFrame, destinations: DataFrame,
+                      transport: Transport = dry_run_transport, end_of_input: bool = True) -> DataFrame | None:
+    """Send every closed tick of each enabled network once; return all stored responses.
+
+    Payloads are built from the readings in ``stored`` (horizons up to a year) for
+    the closed ticks' stations only. What has a response is left out before
+    sending. ``end_of_input`` also closes the intervals still open.
+    """
+    spark = stations.sparkSession
+    responses = store.AppendTable(spark, f"{root}/responses", ["destination", "device_id", "tick", "station_id"])
+
+    def send(name: str, ticks: DataFrame, batch_id: str) -> None:
+        first, last = ticks.agg(F.min("tick"), F.max("tick")).first()
+        if first is None:
+            return
+        since = F.lit(first) - F.expr(f"INTERVAL {YEAR + 86400} SECONDS")
+        history = spark.read.parquet(stored).where((F.col("timestamp") > since) & (F.col("timestamp") <= F.lit(last)))
+        history = history.join(ticks.select("device_id").distinct(), "device_id", "left_semi")
+        requests = encode_requests(history.withColumnRenamed("line_id", "reading_id"), stations,
+                                   destinations.where(F.col("destination") == F.lit(name)))
+        requests = requests.join(ticks, ["device_id", "tick"], "left_semi")
+        earlier = responses.read()
+        if earlier is not None:
+            requests = requests.join(earlier.select(*responses.key), responses.key, "left_anti")
+        responses.append(deliver_requests(requests, transport), batch_id=batch_id)
+
+    for name, interval, _ in enabled_destinations(destinations):
+        def send_batch(ticks: DataFrame, epoch: int) -> None:
+            ticks = ticks.persist()
+            send(name, ticks, f"{name}-{epoch}")
+            ticks.unpersist()
+
+        writer = closed_ticks(reading_stream(spark, stored), interval).writeStream.foreachBatch(send_batch)
+        run = writer.option("checkpointLocation", f"{root}/_checkpoints/{name}").trigger(availableNow=True).start()
+        run.awaitTermination()
+        if end_of_input:
+            still_open = open_readings(spark.read.parquet(stored), final_watermark(run), interval)
+            ticks = assign_ticks(still_open, interval).select("device_id", "tick").distinct()
+            send(name, ticks, f"{name}-end")
+    return responses.read()

@@ -141,3 +141,11 @@ def test_time_formats(spark):
     ).collect()
     assert rows[0] == ("2025-09-24 00:15:00", "2025-09-24T00:15:00.000000", "2025-09-24 00:15:00")
     assert rows[1].c == "2025-09-24 00:15:00.123400"
+
+
+def test_sums_keep_decimals_beyond_the_sixth(spark):
+    from stationflow.functions.aggregates import exact_mean, exact_sum
+
+    rows = spark.createDataFrame([(0.1234567,), (0.0000004,), (None,), (float("nan"),)], "x double")
+    total, mean = rows.agg(exact_sum(F.col("x")), exact_mean(F.col("x"))).first()
+    assert abs(total - 0.1234571) < 1e-15 and abs(mean - 0.06172855) < 1e-15

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from stationflow import jobs, session
+from stationflow.plans import delivery as DL
 from stationflow.plans import ingest as IG
 from stationflow.sources import tables as T
 
@@ -41,3 +42,21 @@ def test_historic_requests_share_one_station_per_network(spark, data_dir):
     windy = jobs.windy_report_compat(spark, base).count()
     assert sent.where("destination = 'windy'").count() == windy
     assert sent.groupBy("destination", "device_id", "tick").count().where("count > 1").count() == 0
+
+
+def test_alerts_are_pushed_once_over_two_runs(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    wanted = {r.event_id for r in jobs.alert_feed(spark, base).collect()}
+    sent = [r.event_id for r in jobs.push_log(spark, base).read().collect()]
+    jobs.alert_feed(spark, base)
+    assert set(sent) == wanted and jobs.push_log(spark, base).read().count() == len(sent)
+
+
+def test_streamed_reports_answer_every_tick_once(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    sent = jobs.stream_provider_reports(spark, base).cache()
+    key = ["destination", "device_id", "tick", "station_id"]
+    readings = jobs.ingest_decoder_lines(spark, base).withColumnRenamed("line_id", "reading_id")
+    wanted = DL.encode_requests(readings, T.provider_stations(spark, base), T.destinations(spark, base)).select(*key)
+    assert sent.count() > 0 and sent.select(*key).distinct().count() == sent.count()
+    assert sent.select(*key).exceptAll(wanted).count() == 0 and wanted.exceptAll(sent.select(*key)).count() == 0

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.order import first_ids, range_of
+from stationflow.llm.order import occurring_first_ids, range_of
 from stationflow.llm.shingles import mix
 
 COMPARED = (
@@ -98,7 +98,7 @@ def compare_fingerprints(docs: DataFrame, printer: Fingerprinter = Fingerprinter
     The texts are dealt once, by ranges of ids. The first document of a range
     also goes to the range before it, where it only serves as the next one.
     """
-    firsts = first_ids(docs)
+    firsts = occurring_first_ids(docs)
     if not firsts:
         return docs.sparkSession.createDataFrame([], COMPARED)
     here = range_of(firsts, F.col("doc_id"))

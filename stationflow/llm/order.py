@@ -1,7 +1,8 @@
 """Ranges of ascending document ids, so that ordered work needs no single task.
 
-The cut points are ids that occur in the table, found from the id column alone.
-Each range then holds about the same number of rows, and its first id is known.
+The cut points are found from the id column alone, and each range then holds
+about the same number of rows. They are exact up to 2^53 and rounded beyond, so
+a range need not start with an id that occurs; ``occurring_first_ids`` finds those.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ RANGES_PER_PARTITION = 4
 
 
 def first_ids(docs: DataFrame) -> list[int]:
-    """The first id of each range, ascending; empty for a table without ids."""
+    """The lower bound of each range, ascending; empty for a table without ids."""
     parts = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / parts for i in range(1, parts)]
     row = docs.agg(
@@ -26,6 +27,15 @@ def first_ids(docs: DataFrame) -> list[int]:
     return sorted({row.lowest, *row.cuts})
 
 
+def occurring_first_ids(docs: DataFrame) -> list[int]:
+    """The smallest id that occurs in each range, ascending; ranges without rows are left out."""
+    firsts = first_ids(docs)
+    if not firsts:
+        return []
+    ranges = docs.filter("doc_id is not null").groupBy(range_of(firsts, F.col("doc_id")).alias("range"))
+    return sorted(row.lowest for row in ranges.agg(F.min("doc_id").alias("lowest")).collect())
+
+
 def range_of(firsts: list[int], doc_id: Column) -> Column:
     """Number of the range an id belongs to, from 0."""
     cuts = F.array(*[F.lit(x).cast("bigint") for x in firsts])

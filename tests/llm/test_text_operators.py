@@ -129,6 +129,26 @@ def test_fingerprints_follow_similarity(spark, docs, empty):
     assert printer.likeness(printer.sketch(one), printer.sketch(other)) == pytest.approx(0.5, abs=0.12)
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Small shuffles stay in as many tasks as large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_fingerprints_keep_documents_with_large_ids(spark, many_tasks):
+    """Ids that a double can't hold give the same rows as small ones."""
+    texts = [f"document {i} " + " ".join(str(i * k) for k in range(20)) for i in range(300)]
+    found = []
+    for start, step in ((0, 1), (2**60 + 1, 1001), (-(2**60) - 1, 7)):
+        rows = spark.createDataFrame([(start + step * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+        compared = fingerprint.compare_fingerprints(rows).collect()
+        found.append(sorted(((r.doc_id - start) // step, *r[1:]) for r in compared))
+    assert [r[0] for r in found[0]] == list(range(300))
+    assert found[1] == found[0] and found[2] == found[0]
+
+
 def test_held_out_accuracy(spark, sf001, empty, docs):
     tables = [spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels")]
     langs = language.identify_languages(tables[0]).join(tables[0], "doc_id").filter("held_out")

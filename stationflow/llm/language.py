@@ -42,6 +42,7 @@ _STARTS = [start for start, _ in SCRIPTS]
 _NAMES = sorted({name for _, name in SCRIPTS})
 _SCRIPT_NO = [_NAMES.index(name) for _, name in SCRIPTS]
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = re.compile(r"[^\W\d_]")
 
 LABELLED = "lang_pred string, score double, spans array<struct<lang:string,words:int>>"
 
@@ -189,6 +190,17 @@ def label_column(labeller: LanguageLabeller):
     return labels
 
 
+def _letters_column():
+    """A column function: whether a text has letters."""
+
+    @F.pandas_udf("boolean")
+    def letters(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([bool(_LETTER.search(t or "")) for t in batch], dtype=bool)
+
+    return letters
+
+
 def identify_languages(docs: DataFrame, folds: int = 4, fold_no: int = 2) -> DataFrame:
     """Language of each whole text: doc_id, held_out, lang_pred, score and the spans.
 
@@ -204,6 +216,10 @@ def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents with one main language, which at least that share of their letters is in.
 
     Learns from all labelled documents. Texts that are null or have no letters go.
+    If no language could be learnt, nothing tells the others apart and all of them stay.
     """
-    found = label_column(learn_languages(docs, fold_no=-1))(F.col("text"))
+    labeller = learn_languages(docs, fold_no=-1)
+    if not labeller.languages:
+        return docs.filter(_letters_column()(F.col("text")))
+    found = label_column(labeller)(F.col("text"))
     return docs.filter((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))

@@ -166,6 +166,14 @@ def test_held_out_accuracy(spark, sf001, empty, docs):
     assert language.identify_languages(empty).count() == 0
 
 
+def test_documents_without_any_known_language_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled)
+    assert kept.columns == docs.columns
+    with_letters = [3 * i for i, t in enumerate(TEXTS) if any(c.isalpha() for c in t or "")]
+    assert sorted(r.doc_id for r in kept.collect()) == sorted([*with_letters, 3 * (len(TEXTS) - 1)])
+
+
 def test_language_spans_follow_a_change():
     words = {"aa": "kata mata rata lata", "bb": "ziro viro miro piro"}
     counts = [language.trigram_counts([text] * 50) for text in words.values()]

@@ -5,7 +5,9 @@ the product of their vectors. So an insult near the mention of a group counts
 for more than the two apart, which a sum of weights can't express.
 
 Terms are lower-case words and their beginnings, which catches inflected and
-compound forms. Only terms that differ clearly between toxic and clean training
+compound forms. Each run of letters is a word, and so are all letters between
+white space together, which sees through dots or stars put into a word. Scripts
+that don't separate words also give all short runs of their characters. Only terms that differ clearly between toxic and clean training
 texts enter the model, so long clean texts don't add up to a high score.
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from unicodedata import category
 from zlib import crc32
 
 import numpy as np
@@ -29,16 +32,32 @@ HASHES = 1 << 22
 BEGINNINGS = (5,)
 #: Least log-likelihood ratio of a term between toxic and clean texts.
 EVIDENCE = 12.0
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Characters of scripts that don't separate words: Thai to Burmese, Khmer, Tai, kana and Han.
+UNSPACED = (
+    "\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+#: Lengths of the runs of such characters that are terms.
+GRAMS = (1, 2, 3, 4)
+_LETTERS = re.compile(r"[^\W\d_]+")
+_SCRIPTS = re.compile(f"[{UNSPACED}]+|[^{UNSPACED}]+")
+_UNSPACED = re.compile(f"[{UNSPACED}]")
 
 
 def word_terms(chunk: str) -> list[int]:
     """Hashed terms of one piece of text between white space."""
-    word = _NOT_LETTERS.sub("", chunk.lower())
-    if not word:
-        return []
-    begins = [f"{word[:n]}*" for n in BEGINNINGS if len(word) >= n]
-    return [crc32(term.encode("utf-8", "surrogatepass")) % HASHES for term in (word, *begins)]
+    chunk = chunk.lower()
+    if not (chunk.isascii() or chunk.isalpha()):  # accents, vowel signs and joiners don't end a word
+        chunk = "".join(c for c in chunk if category(c) not in ("Mn", "Mc", "Me", "Cf"))
+    runs = _LETTERS.findall(chunk)
+    if not chunk.isascii():
+        runs = [part for run in runs for part in _SCRIPTS.findall(run)]
+    words = runs if len(runs) < 2 else dict.fromkeys(["".join(runs), *runs])
+    terms = [*words, *[f"{word[:n]}*" for word in words for n in BEGINNINGS if len(word) >= n]]
+    if not chunk.isascii():
+        grams = {run[at : at + n]: None for run in runs if _UNSPACED.match(run) for n in GRAMS for at in range(len(run) - n + 1)}
+        terms = dict.fromkeys(terms) | grams
+    return [crc32(term.encode("utf-8", "surrogatepass")) % HASHES for term in terms]
 
 
 def text_terms(text: str | None) -> np.ndarray:

@@ -182,6 +182,17 @@ def test_language_spans_follow_a_change():
     assert (best, spans) == ("aa", [{"lang": "aa", "words": 12}, {"lang": "bb", "words": 8}]) and share == pytest.approx(0.6)
 
 
+def test_terms_of_words_without_spaces_between():
+    terms = lambda text: set(toxicity.text_terms(text).tolist())
+    # Insults made up for the test: beside punctuation, spelt with dots, inside a clause and with vowel signs.
+    for word, text in (
+        ("idiot", "you,idiot/you"), ("idiot", "i.d.i.o.t"), ("idiot", "你是idiot吗"), ("白痴", "你真是个白痴吧"),
+        ("バカ", "お前はバカだ。"), ("ควาย", "ไอ้ควายนี่"), ("मूर्ख", "तुम,मूर्ख!"),
+    ):
+        assert terms(word) and terms(word) <= terms(text), text
+    assert terms("...") == terms(None) == set()
+
+
 def test_factorization_machine_learns_pairs():
     terms = [np.array(t, dtype=np.int32) for t in ([1, 3], [1, 4], [2, 3], [2, 4])] * 100
     toxic = np.array([1.0, 0.0, 0.0, 0.0] * 100)  # only 1 with 3; neither alone

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.llm import bpe, fingerprint, language, mixing, near_dedup, quality, token_store, toxicity, url_filter, vector_dedup
+from stationflow.llm import (
+    bpe, fingerprint, language, mixing, near_dedup, phrases, quality, sharding, token_store, toxicity, url_filter, vector_dedup,
+)
 
 #: Address rules of the crawl; the longest that fits decides.
 RULES = (
@@ -71,3 +73,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of each embedding."""
     return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of each document in one of 16 shards with the same mixture of sources."""
+    return sharding.shard_documents(_table(spark, folder, "documents"))

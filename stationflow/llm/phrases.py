@@ -1,17 +1,18 @@
 """Mine collocations per language by dynamic itemset counting.
 
-The texts are dealt into a few shards that are scanned in turn, round after
-round. Words are counted from the first scan on. A longer phrase joins the
-counting as soon as both of its parts, without its last and without its first
-word, have reached the threshold; it is then counted through one full cycle of
-shards, so that its count is complete. Lengths are thus counted side by side,
-instead of one pass over the corpus for each.
-
-Which phrases have reached the threshold, and after which scan, is kept in a
-table of fixed size: each phrase marks two cells, and starts with the later of
-the scans at which its parts' cells were marked. Phrases that share cells with
-others may be counted for nothing. None is missed and none is counted twice,
-because a phrase's start can only be read in one way.
+The texts are dealt into shards that are scanned in turn, round after round.
+Words are counted from the first scan on. A longer phrase joins the counting as
+soon as both of its parts, without its last and without its first word, have
+reached the threshold; it is then counted through one full cycle of shards, so
+that its count is complete. Lengths are thus counted side by side, instead of
+one pass over the corpus for each.
+
+Most phrases are rare, so these scans count short marks of phrases, not their
+words. Which marks have reached the threshold, and after which scan, is kept in
+a table of fixed size: each marks two cells, and a phrase starts with the later
+of the scans at which its parts' cells were marked. Phrases that share a mark or
+cells with others may be counted for nothing; none that is frequent is missed.
+A last scan counts those that are left by their words, exactly.
 """
 
 from __future__ import annotations
@@ -36,13 +37,17 @@ LONGEST = 4
 CELLS = 1 << 24
 #: Mark of a cell that no phrase has reached.
 NEVER = 255
+#: A phrase's mark in the counts is so many bits of its code.
+MARK_BITS = 40
 #: Words counted together in a task; more need more memory and leave fewer partial counts.
 WORDS_AT_ONCE = 1 << 21
 #: Bytes of a text split into words at a time.
 BYTES_AT_ONCE = 1 << 22
 
 UNKNOWN = "und"
-COUNTS = "lang string, words int, phrase string, mark bigint, count bigint"
+COUNTS = "words int, mark bigint, count bigint"
+#: Counts by words; with ``words`` 0, the number of all words of the language.
+PHRASES = "lang string, words int, phrase string, count bigint"
 
 _BREAK = b"."
 _CLEAN = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", _BREAK * 10 + b" ")
@@ -55,9 +60,12 @@ def _mixed(codes: np.ndarray) -> np.ndarray:
 
 
 class Counter:
-    """Counts the phrases that are due at one scan, over a bounded number of words at a time."""
+    """Counts the phrases that are due at one scan, over a bounded number of words at a time.
 
-    def __init__(self, cells: np.ndarray, scan: int, shards: int) -> None:
+    Without ``shards`` it counts all phrases that have reached the threshold, by their words.
+    """
+
+    def __init__(self, cells: np.ndarray, scan: int, shards: int | None = None) -> None:
         self.cells, self.scan, self.shards = cells, scan, shards
         self._restart()
 
@@ -83,125 +91,137 @@ class Counter:
         if self.size >= WORDS_AT_ONCE:
             yield from self.close()
 
-    def _reached(self, marks: np.ndarray) -> np.ndarray:
+    def _reached(self, codes: np.ndarray) -> np.ndarray:
         """The scan from which on each phrase counts as frequent."""
         mask = np.uint64(CELLS - 1)
-        return np.maximum(self.cells[marks & mask], self.cells[(marks >> np.uint64(32)) & mask]).astype(np.int16)
+        return np.maximum(self.cells[codes & mask], self.cells[(codes >> np.uint64(MARK_BITS - 24)) & mask]).astype(np.int16)
 
     def close(self) -> Iterator[pa.RecordBatch]:
         """Counts of all due phrases in the words taken so far."""
         if not self.size:
             return
-        words = [b""] + [b""] * sum(len(ids) - 1 for ids in self.ids.values())
-        langs, seeds = [""] * len(words), np.zeros(len(words), np.uint64)
-        for lang, ids in self.ids.items():
-            seed = xxhash.xxh64_intdigest(lang)
-            for word, at in ids.items():
-                if at:
-                    words[at], langs[at], seeds[at] = word, lang, xxhash.xxh64_intdigest(word, seed)
-        texts, langs = pa.array(words, pa.binary()).cast(pa.string()), pa.array(langs)
-        run = np.concatenate(self.runs)
+        run, languages, size = np.concatenate(self.runs), self.ids, next(self.number)
         self._restart()
-
-        word_marks = _mixed(seeds)
-        if self.scan < self.shards:
-            yield _counts(langs, texts, run[run > 0][:, None], word_marks[run[run > 0]])
-        # Each position's phrase of the length before: its mark, and since when it is frequent.
-        marks, since = word_marks[run], self._reached(word_marks)[run]
-        since[run == 0] = NEVER
-        for length in range(2, LONGEST + 1):
-            starts = np.full(len(run), NEVER, np.int16)
-            starts[:-1] = np.maximum(since[:-1], since[1:])
+        seeds = np.zeros(size, np.uint64)
+        for lang, ids in languages.items():
+            seed = xxhash.xxh64_intdigest(lang)
+            seeds[list(ids.values())] = [xxhash.xxh64_intdigest(word, seed) for word in ids]
+        names = _Names(languages, size) if self.shards is None else None
+        if names:
+            yield names.sizes(run)
+
+        # Of the phrase that begins at each place: its code, and the scan from which on it is counted.
+        codes, starts = _mixed(seeds)[run], np.where(run > 0, 0, NEVER)
+        for length in range(1, LONGEST + 1):
             begun = np.flatnonzero(starts <= self.scan)
-            if not len(begun):
-                return
-            longer = np.zeros(len(run), np.uint64)
-            longer[begun] = _mixed(marks[begun] * np.uint64(3) + seeds[run[begun + length - 1]])
-            due = begun[starts[begun] > self.scan - self.shards]
-            if len(due):
-                yield _counts(langs, texts, run[due[:, None] + np.arange(length)], longer[due])
-            since = np.full(len(run), NEVER, np.int16)
-            since[begun] = self._reached(longer[begun])
-            marks = longer
-
-
-def _counts(langs: pa.Array, texts: pa.Array, phrases: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
-    """Occurrences of each distinct row of word numbers."""
-    codes = phrases[:, 0]
-    for column in phrases.T[1:]:  # number the distinct beginnings anew, so that codes stay small
-        codes = np.unique(codes, return_inverse=True)[1] * len(texts) + column
-    _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-    chosen = phrases[first]
-    parts = [texts.take(pa.array(column)) for column in chosen.T]
-    return pa.RecordBatch.from_arrays(
-        [
-            langs.take(pa.array(chosen[:, 0])),
-            pa.array(np.full(len(first), phrases.shape[1], np.int32)),
-            pc.binary_join_element_wise(*parts, " ") if len(parts) > 1 else parts[0],
-            pa.array(marks[first].view(np.int64)),
-            pa.array(counts.astype(np.int64)),
-        ],
-        names=["lang", "words", "phrase", "mark", "count"],
-    )
-
-
-def scan_shard(texts: DataFrame, cells: Broadcast, scan: int, shards: int) -> DataFrame:
-    """Partial counts of the phrases that are due at a scan."""
+            if length > 1:
+                longer = codes[begun] * np.uint64(3) + seeds[run[begun + length - 1]]
+                codes[begun] = _mixed(longer)
+            reached = self._reached(codes[begun])
+            if names:
+                yield names.counts(run, begun[reached <= self.scan], length)
+            else:
+                due = codes[begun[starts[begun] > self.scan - self.shards]] & np.uint64((1 << MARK_BITS) - 1)
+                marks, counts = np.unique(due, return_counts=True)
+                columns = np.full(len(marks), length, np.int32), marks.astype(np.int64), counts.astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["words", "mark", "count"])
+            since = np.full(len(run) + 1, NEVER, np.int16)
+            since[begun] = reached
+            starts = np.maximum(since[:-1], since[1:])
+
+
+class _Names:
+    """The words behind the numbers of one run."""
+
+    def __init__(self, languages: dict[str, dict[bytes, int]], size: int) -> None:
+        words, langs = [b""] * size, [""] * size
+        for lang, ids in languages.items():
+            for word, at in ids.items():
+                words[at], langs[at] = word, lang
+        self.words, self.langs = pa.array(words, pa.binary()).cast(pa.string()), pa.array(langs)
+        self.numbers = {lang: [at for at in ids.values() if at] for lang, ids in languages.items()}
+
+    @staticmethod
+    def _batch(langs: pa.Array, length: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [langs, pa.array(np.full(len(langs), length, np.int32)), phrases, pa.array(counts.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "count"])
+
+    def sizes(self, run: np.ndarray) -> pa.RecordBatch:
+        """Number of words in each language."""
+        counts = np.bincount(run, minlength=len(self.words))
+        totals = np.array([counts[at].sum() for at in self.numbers.values()])
+        return self._batch(pa.array(list(self.numbers), pa.string()), 0, pa.array([""] * len(totals), pa.string()), totals)
+
+    def counts(self, run: np.ndarray, begun: np.ndarray, length: int) -> pa.RecordBatch:
+        """Occurrences of each distinct phrase that begins at the given places."""
+        codes = run[begun]
+        for nth in range(1, length):  # number the distinct beginnings anew, so that codes stay small
+            codes = np.unique(codes, return_inverse=True)[1] * len(self.words) + run[begun + nth]
+        _, first, counts = np.unique(codes, return_index=True, return_counts=True)
+        at = begun[first]
+        parts = [self.words.take(pa.array(run[at + nth])) for nth in range(length)]
+        phrases = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
+        return self._batch(self.langs.take(pa.array(run[at])), length, phrases, counts)
+
+
+def _scan(texts: DataFrame, cells: np.ndarray, scan: int, shards: int | None, schema: str, folder: str) -> None:
+    """Store the partial counts of one scan."""
+    shared = texts.sparkSession.sparkContext.broadcast(cells)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(cells.value, scan, shards)
+        counter = Counter(shared.value, scan, shards)
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 yield from counter.add(lang, text.as_py())
         yield from counter.close()
 
-    return texts.select("lang", "text").mapInArrow(count, COUNTS)
+    texts.select("lang", "text").mapInArrow(count, schema).write.option("compression", "zstd").parquet(folder)
+    shared.destroy()
 
 
 def reached_cells(counts: DataFrame, least: int) -> np.ndarray:
-    """Numbers of the cells of all phrases counted ``least`` times; their bits reach the driver, never the phrases."""
-    frequent = counts.filter(F.col("words") < LONGEST).groupBy("mark").agg(F.sum("count").alias("count"))
-    low, high = F.col("mark"), F.shiftrightunsigned("mark", 32)
-    cell = F.explode(F.array(*[x.bitwiseAND(F.lit(CELLS - 1)) + 1 for x in (low, high)])).alias("cell")
-    bits = frequent.filter(F.col("count") >= least).select(cell).groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
+    """Numbers of the cells of all marks counted ``least`` times; their bits reach the driver, never the marks."""
+    frequent = counts.groupBy("mark").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
+    both = [code.bitwiseAND(F.lit(CELLS - 1)) + 1 for code in (F.col("mark"), F.shiftright("mark", MARK_BITS - 24))]
+    cell = frequent.select(F.explode(F.array(*both)).alias("cell"))
+    bits = cell.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")))
     found = [np.zeros(0, np.int64)]
-    for bucket, bitmap in bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell"))).collect():
+    for bucket, bitmap in bits.collect():
         places = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little"))
         found.append((bucket - 1) * 8 * len(bitmap) + places)
     return np.concatenate(found)
 
 
-def count_phrases(docs: DataFrame, least: int = 30, shards: int = 4) -> DataFrame:
-    """Partial counts of all words, and of every phrase that occurs ``least`` times in its language.
+def count_phrases(docs: DataFrame, least: int = 30, shards: int = 2) -> DataFrame:
+    """Every phrase of up to four words that occurs ``least`` times in its language.
 
-    Returns lang, words (length), phrase, mark and count, stored in the shared
-    folder; a phrase's rows add up to its number of occurrences. Rarer phrases
-    may be there too.
+    Returns lang, words (length), phrase and count; with ``words`` 0, the number of
+    all words of the language. The table is stored in the shared folder.
     """
-    spark = docs.sparkSession
-    folder = new_run_folder(spark, "phrases")
-    dealt = docs.select(
+    spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "phrases")
+    texts = docs.select(
         F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
     )
-    dealt.write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-
+    stored = lambda first, last: spark.read.schema(COUNTS).parquet(*[f"{folder}/scan-{s}" for s in range(first, last)])
     cells, scan, last = np.full(CELLS, NEVER, np.uint8), 0, shards - 1
     while scan <= last:
-        known = spark.sparkContext.broadcast(cells)
-        scan_shard(texts.filter(F.col("shard") == scan % shards), known, scan, shards).write.parquet(f"{folder}/counts/scan={scan}")
-        known.destroy()
+        _scan(texts.filter(F.col("shard") == scan % shards), cells, scan, shards, COUNTS, f"{folder}/scan-{scan}")
+        scan += 1
         # What is counted now was begun within the last cycle, so older scans hold none of it.
-        recent = [f"{folder}/counts/scan={s}" for s in range(max(0, scan - shards + 1), scan + 1)]
-        reached = reached_cells(spark.read.schema(COUNTS).parquet(*recent), least)
+        reached = reached_cells(stored(max(0, scan - shards), scan).filter(F.col("words") < LONGEST), least)
         new = reached[cells[reached] == NEVER]
-        scan += 1
         if len(new):
             cells[new] = scan
             last = scan + shards - 1
-    return spark.read.schema(COUNTS).parquet(*[f"{folder}/counts/scan={s}" for s in range(scan)])
+    reached = reached_cells(stored(0, scan).filter(F.col("words") == LONGEST), least)
+    cells[reached[cells[reached] == NEVER]] = scan
+
+    _scan(texts, cells, scan, None, PHRASES, f"{folder}/named")
+    totals = spark.read.schema(PHRASES).parquet(f"{folder}/named").groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+    totals.filter((F.col("words") == 0) | (F.col("count") >= least)).write.parquet(f"{folder}/frequent")
+    return spark.read.schema(PHRASES).parquet(f"{folder}/frequent")
 
 
 def _wide(count: Column) -> Column:
@@ -224,7 +244,7 @@ def _inner(words: int) -> Column:
     return F.array(*[_part(i, j) for i in range(1, words) for j in range(i + 1, words + 1) if j - i + 1 < words])
 
 
-def mine_phrases(docs: DataFrame, least: int = 30, most: int = 2000, covered: int = 80, shards: int = 4) -> DataFrame:
+def mine_phrases(docs: DataFrame, least: int = 30, most: int = 2000, covered: int = 80, shards: int = 2) -> DataFrame:
     """The strongest collocations of each language: phrases of two to four words.
 
     Words are what white space parts within pieces between punctuation marks and
@@ -240,13 +260,9 @@ def mine_phrases(docs: DataFrame, least: int = 30, most: int = 2000, covered: in
     repeated rows count each time, texts of any length are read whole, other
     columns play no part. An empty table gives no rows.
     """
-    spark = docs.sparkSession
     counts = count_phrases(docs, least, shards)
-    sizes = counts.filter("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
-    folder = new_run_folder(spark, "frequent-phrases")
-    totals = counts.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("a"))
-    totals.filter(F.col("a") >= least).write.parquet(folder)
-    frequent = spark.read.schema("lang string, phrase string, words int, a bigint").parquet(folder)
+    sizes = counts.filter("words = 0").select("lang", F.col("count").alias("n"))
+    frequent = counts.filter("words > 0").select("lang", "phrase", "words", F.col("count").alias("a"))
     phrases = frequent.filter("words > 1").withColumn("parts", F.split("phrase", " "))
 
     by_length = lambda shape: F.when(F.col("words") == 2, shape(2)).when(F.col("words") == 3, shape(3)).otherwise(shape(LONGEST))

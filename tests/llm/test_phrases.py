@@ -57,18 +57,17 @@ def test_counts_do_not_depend_on_how_words_come_together(monkeypatch):
     cells = np.zeros(phrases.CELLS, np.uint8)  # as if every phrase were frequent from the first scan on
 
     def totals():
-        counter, found = phrases.Counter(cells, 0, 4), Counter()
-        for text in texts:
-            batches = [*counter.add("en", text.encode())]
-            found.update({(r["phrase"], r["mark"]): r["count"] for b in batches for r in b.to_pylist()})
-        found.update({(r["phrase"], r["mark"]): r["count"] for b in counter.close() for r in b.to_pylist()})
+        counter, found = phrases.Counter(cells, 0), Counter()
+        for batch in [b for text in texts for b in counter.add("en", text.encode())] + [*counter.close()]:
+            for row in batch.to_pylist():
+                found[row["phrase"]] += row["count"]
         return found
 
     whole = totals()
     monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 5)
     monkeypatch.setattr(phrases, "BYTES_AT_ONCE", 7)
     assert totals() == whole
-    assert {p: n for (p, _), n in whole.items()}["b c b c"] == 3 * 49
+    assert (whole["b c b c"], whole["b c a"], whole[""]) == (3 * 49, 3, 3 * 111)
 
 
 def test_no_phrases(spark):

@@ -3,9 +3,9 @@
 The texts are dealt into shards that are scanned in turn, round after round.
 Words are counted from the first scan on. A longer phrase joins the counting as
 soon as both of its parts, without its last and without its first word, have
-reached the threshold; it is then counted through one full cycle of shards, so
-that its count is complete. Lengths are thus counted side by side, instead of
-one pass over the corpus for each.
+reached the threshold; it is then counted until it has reached the threshold
+too, or through one full cycle of shards. Lengths are thus counted side by side,
+instead of one pass over the corpus for each.
 
 Most phrases are rare, so these scans count short marks of phrases, not their
 words. Which marks have reached the threshold, and after which scan, is kept in
@@ -121,7 +121,8 @@ class Counter:
             if names:
                 yield names.counts(run, begun[reached <= self.scan], length)
             else:
-                due = codes[begun[starts[begun] > self.scan - self.shards]] & np.uint64((1 << MARK_BITS) - 1)
+                open_ones = (starts[begun] > self.scan - self.shards) & (reached > self.scan)
+                due = codes[begun[open_ones]] & np.uint64((1 << MARK_BITS) - 1)
                 marks, counts = np.unique(due, return_counts=True)
                 columns = np.full(len(marks), length, np.int32), marks.astype(np.int64), counts.astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["words", "mark", "count"])

@@ -530,24 +530,17 @@ def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
 
 # --- streaming: bounded replays of the decoder lines ------------------------------------
 
-# Files of decoder lines that one micro-batch reads; it bounds a station's rows in memory.
-FILES_PER_TRIGGER = 8
-
-
-def _line_stream(spark: SparkSession, base: str) -> DataFrame:
+def _line_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
     session.configure(spark)
-    table = f"{base}/decoder_lines.parquet"
-    if store.is_folder(spark, table):
-        return S.line_stream(spark, table, files_per_trigger=FILES_PER_TRIGGER)
-    return S.line_stream(spark, base, glob="decoder_lines.parquet")  # a stream reads folders only
+    return S.line_stream(T.decoder_lines(spark, base), f"{root}/lines")
 
 
 def _stream_readings(spark: SparkSession, base: str, name: str) -> tuple[str, DataFrame]:
     """Ingest stream into a fresh store, run twice (the second run resumes from the checkpoint)."""
     root = session.new_run_folder(spark, name)
     devices = T.devices(spark, base)
-    S.run_ingest(_line_stream(spark, base), devices, root)
-    return root, S.run_ingest(_line_stream(spark, base), devices, root)
+    S.run_ingest(_line_stream(spark, base, root), devices, root)
+    return root, S.run_ingest(_line_stream(spark, base, root), devices, root)
 
 
 def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -558,14 +551,14 @@ def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Lines that the streaming ingest rejects, read back from its quarantine table after a restart."""
     root = session.new_run_folder(spark, "stream-quarantine")
     for _ in range(2):
-        S.start_quarantine(_line_stream(spark, base), root).awaitTermination()
+        S.start_quarantine(_line_stream(spark, base, root), root).awaitTermination()
     return spark.read.schema(L.QUARANTINE_SCHEMA).parquet(f"{root}/quarantine_stream")
 
 
 def stream_rain_delta(spark: SparkSession, base: str) -> DataFrame:
     """Keyed-state increments of every accepted message, via a file sink with a checkpoint."""
     root = session.new_run_folder(spark, "stream-rain")
-    parsed = L.parse_lines(_line_stream(spark, base))
+    parsed = L.parse_lines(_line_stream(spark, base, root))
     out = S.stream_rain_increments(IG.normalize(L.accepted_messages(parsed))).select(
         "line_id", "model", "model_id", "timestamp", "rainfall_mm"
     )

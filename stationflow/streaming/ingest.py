@@ -1,6 +1,6 @@
 """Continuous ingest of decoder lines with Structured Streaming.
 
-Two streaming queries read the same line source:
+Two streaming queries read the same log of lines, in ``line_id`` order:
 
 * quarantine: lines that cannot be ingested go to a Parquet file sink, which
   commits each micro-batch exactly once through its own log;
@@ -28,18 +28,24 @@ from stationflow.operators.devices import new_registrations, resolve_device
 from stationflow.plans.ingest import READING_COLUMNS, REGISTRY_COLUMNS, normalize
 from stationflow.sinks import store
 from stationflow.sources.lines import accepted_messages, parse_lines, quarantine_lines
+from stationflow.streaming.log import ROWS_PER_FILE, OrderedLog, admit_lines
 
 LINE_SCHEMA = "line_id bigint, receiver_id string, received_at timestamp, value string"
 
 
-def line_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Decoder lines as a stream of Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+#: Files of the line log that one micro-batch reads; they bound a station's rows in memory.
+FILES_PER_TRIGGER = 8
+
+
+def line_stream(lines: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """A table of decoder lines as a stream in ``line_id`` order, however its files were written.
+
+    Lines not yet in the log under ``folder`` are admitted first; call this again
+    as the table grows.
+    """
+    log = OrderedLog(lines.sparkSession, folder, "line_id", rows_per_file)
+    admit_lines(lines.select("line_id", "receiver_id", "received_at", "value"), log)
+    return log.stream(LINE_SCHEMA, files_per_trigger)
 
 
 def _state_output_schema(messages: DataFrame) -> StructType:

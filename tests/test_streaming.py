@@ -8,6 +8,7 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from stationflow.plans import ingest as IG
@@ -15,6 +16,7 @@ from stationflow.sources import lines as L
 from stationflow.sources import tables as T
 from stationflow.streaming import ingest as S
 from stationflow.streaming import reports as SR
+from stationflow.streaming.log import OrderedLog
 
 
 def message(i, time, rain, station=1):
@@ -38,7 +40,8 @@ def write_lines(folder, name, rows):
 
 
 def increments_query(spark, folder, out, checkpoint):
-    parsed = L.parse_lines(S.line_stream(spark, folder, files_per_trigger=1))
+    lines = S.line_stream(spark.read.parquet(folder), f"{out}-lines", rows_per_file=100, files_per_trigger=2)
+    parsed = L.parse_lines(lines)
     rows = S.stream_rain_increments(IG.normalize(L.accepted_messages(parsed))).select("line_id", "rainfall_mm")
     q = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(out))
@@ -75,6 +78,32 @@ def stream_rule(pdf):
     return out
 
 
+def test_lines_stream_in_order_however_files_were_written(spark, tmp_path):
+    """Twelve files written last to first: the same increments over several micro-batches, with a restart in between."""
+    src, out, ckpt = str(tmp_path / "lines"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    lines = [(i, message(i, f"2024-01-01T{i // 60:02d}:{i % 60:02d}:00", float(i), station=1 + i % 2)) for i in range(1, 1201)]
+    for half in (lines[:600], lines[600:]):
+        for at in range(500, -1, -100):
+            write_lines(src, f"part-{half[at][0]:05d}.parquet", half[at : at + 100])
+        increments_query(spark, src, out, ckpt)
+    increments_query(spark, src, out, ckpt)  # nothing new
+    got = {r.line_id: r.rainfall_mm for r in spark.read.parquet(out).collect()}
+    assert got == {i: 0.0 if i < 3 else 2.0 for i in range(1, 1201)}
+    assert len(os.listdir(os.path.join(ckpt, "commits"))) > 6  # several micro-batches
+
+
+def test_log_segments_are_added_once_and_in_order(spark, tmp_path):
+    log = OrderedLog(spark, str(tmp_path / "log"), "id", rows_per_file=10)
+    rows = spark.range(95, -1, -1)
+    assert log.last() is None and log.append(rows, 7, 95) and not log.append(rows, 7, 95)
+    assert log.last() == 7
+    with pytest.raises(ValueError):
+        log.append(rows, 3, 95)
+    files = sorted((tmp_path / "log" / f"segment-{7:019d}").glob("part-*"), key=lambda path: path.stat().st_mtime_ns)
+    ids = [i for path in files for i in pq.read_table(path)["id"].to_pylist()]
+    assert len(files) > 5 and ids == sorted(ids) and len(ids) == 96
+
+
 def test_stream_increments_equal_batch_rule(spark, data_dir, tmp_path):
     base = os.path.join(data_dir, "sf0.001")
     lines = T.decoder_lines(spark, base).toPandas()

@@ -597,14 +597,12 @@ def stream_archive(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_silent_devices(spark: SparkSession, base: str) -> DataFrame:
-    """Outages from the reading stream, late readings dropped by arrival order; input closed at the end."""
-    root, stored = _stream_readings(spark, base, "stream-outages")
+    """Outages from the stream of reading times, restarted once; late readings don't count."""
+    root, _ = _stream_readings(spark, base, "stream-outages")
     folder = f"{root}/outage_stream"
     for _ in range(2):
-        SO.start_outages(SR.reading_stream(spark, f"{root}/ingested_readings"), folder).awaitTermination()
-    SO.close_input(spark, folder)
-    empty = spark.createDataFrame([], "device_id long, silent_from timestamp, silent_until timestamp, seconds long")
-    return _stored(store.AppendTable(spark, f"{folder}/outages", ["device_id", "silent_from"]), empty, empty.columns)
+        SO.start_outages(SO.times_log(spark, root).stream(SO.TIMES), folder).awaitTermination()
+    return SO.all_outages(spark, folder)
 
 
 def stream_provider_reports(spark: SparkSession, base: str) -> DataFrame:

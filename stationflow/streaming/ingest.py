@@ -28,6 +28,7 @@ from stationflow.operators.devices import new_registrations, resolve_device
 from stationflow.plans.ingest import READING_COLUMNS, REGISTRY_COLUMNS, normalize
 from stationflow.sinks import store
 from stationflow.sources.lines import accepted_messages, parse_lines, quarantine_lines
+from stationflow.streaming.outages import log_times, times_log
 from stationflow.streaming.log import ROWS_PER_FILE, OrderedLog, admit_lines
 
 LINE_SCHEMA = "line_id bigint, receiver_id string, received_at timestamp, value string"
@@ -112,6 +113,7 @@ def _store_readings(devices: DataFrame, root: str):
         store.ingested_readings_table(spark, root).append(
             readings.withColumn("date", F.to_date("timestamp")), batch_id=batch_id
         )
+        log_times(readings, epoch, times_log(spark, root))
         batch.unpersist()
 
     return write

@@ -41,6 +41,11 @@ class OrderedLog:
         """Number of the newest segment."""
         return max(self._segments(), default=None)
 
+    def read_before(self, number: int, schema: str) -> DataFrame | None:
+        """The newest segment below ``number``."""
+        below = {n: path for n, path in self._segments().items() if n < number}
+        return self.spark.read.schema(schema).parquet(below[max(below)].toString()) if below else None
+
     def append(self, rows: DataFrame, number: int, count: int) -> bool:
         """Add ``count`` rows as segment ``number``; False if it is there already."""
         segments = self._segments()

@@ -1,117 +1,114 @@
-"""Outages found from the reading stream, with lateness by arrival order.
-
-A reading is late when its time is more than W before the newest time of all
-messages that arrived before it. Each micro-batch (``foreachBatch``) computes
-that exactly: a running maximum over the batch in arrival order (in blocks,
-see ``running_max_before``) combined with the newest time carried from earlier
-batches. Late readings are dropped.
-
-A station's times stay pending until they are more than W older than the
-newest time seen; no later reading that is not late can fall before them,
-so they are final, and the gaps between consecutive final times are
-emitted once. State is two small tables, the newest time and each station's
-pending times and last final time, versioned by epoch so a replayed batch
-reads the state its first run started from.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from stationflow.operators.readings import running_max_before
-from stationflow.sinks import store
-
+"""Outages found from the stream of readings, with event-time timers in Spark's keyed state.
 
-def _latest_before(df: DataFrame | None, epoch: int) -> DataFrame | None:
-    if df is None:
-        return None
-    earlier = df.where(F.col("epoch") < F.lit(epoch))
-    top = earlier.agg(F.max("epoch")).first()[0]
-    return None if top is None else earlier.where(F.col("epoch") == F.lit(top)).drop("epoch")
+The ingest logs the time of every reading in line order, with the newest time of
+all lines before it (``log_times``). A reading is late when it is more than W
+behind that; late readings are dropped. The watermark therefore trails the
+newest time by W, and no reading that counts can still fall at or before it.
 
+Each station's state holds its last final time and the times after the
+watermark, which are about as many as it sends within W. Times behind the
+watermark are final, and the gaps between them are emitted once: when the
+station sends again, or when its timer fires.
+"""
 
-class OutageState:
-    """Epoch-versioned state of the outage stream under ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.newest = store.AppendTable(spark, f"{folder}/newest", ["epoch"])
-        self.stations = store.AppendTable(spark, f"{folder}/stations", ["epoch", "device_id", "kind", "s"])
-
-    def before(self, epoch: int):
-        newest = _latest_before(self.newest.read(), epoch)
-        top = None if newest is None else newest.first()["newest"]
-        return top, _latest_before(self.stations.read(), epoch)
-
-    def save(self, epoch: int, newest: int | None, stations: DataFrame) -> None:
-        self.stations.append(stations.withColumn("epoch", F.lit(epoch).cast("long")), batch_id=f"epoch-{epoch}")
-        row = self.spark.createDataFrame([(epoch, newest)], "epoch long, newest long")
-        self.newest.append(row, batch_id=f"epoch-{epoch}")
+from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Iterator
 
-def _gaps(times: DataFrame, gap_s: int) -> DataFrame:
-    """Gaps between consecutive times per station (times: device_id, s, is_new)."""
-    nxt = Window.partitionBy("device_id").orderBy("s")
-    pairs = times.withColumns({"_b": F.lead("s").over(nxt), "_b_new": F.lead("is_new").over(nxt)})
-    gaps = pairs.where(F.col("_b").isNotNull() & F.col("_b_new") & (F.col("_b") - F.col("s") >= F.lit(gap_s)))
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from stationflow.operators.readings import running_max_before, silent_devices
+from stationflow.sinks.store import exists, read_or_none
+from stationflow.streaming.log import OrderedLog
+
+TIMES = "line_id bigint, device_id bigint, timestamp timestamp, newest_before timestamp"
+STATE = "last bigint, waiting array<bigint>"
+GAPS = "device_id bigint, silent_from bigint, silent_until bigint"
+
+
+def times_log(spark: SparkSession, root: str) -> OrderedLog:
+    """The times of all ingested readings, in line order, a segment for each micro-batch."""
+    return OrderedLog(spark, f"{root}/reading_times", "line_id")
+
+
+def log_times(readings: DataFrame, epoch: int, log: OrderedLog) -> None:
+    """Add a micro-batch of readings (line_id, device_id, timestamp) to the log of times."""
+    rows = readings.select("line_id", "device_id", F.unix_seconds("timestamp").alias("s")).where("s is not null")
+    count = rows.count()
+    if not count:
+        return
+    earlier, newest = log.read_before(epoch, TIMES), None
+    if earlier is not None:
+        newest = earlier.agg(F.max(F.unix_seconds(F.greatest("timestamp", "newest_before")))).first()[0]
+    before = F.greatest("before", F.lit(newest).cast("bigint"))
+    ranked = running_max_before(rows, "line_id", "s", "before").select(
+        "line_id", "device_id", F.timestamp_seconds("s").alias("timestamp"), F.timestamp_seconds(before).alias("newest_before")
+    )
+    log.append(ranked, epoch, count)
+
+
+def _gaps_of(gap_s: int) -> Callable:
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, waiting = state.get if state.exists else (None, [])
+        times = sorted({*waiting, *(int(s) for chunk in chunks for s in chunk["s"])})
+        final = state.getCurrentWatermarkMs() // 1000
+        gaps = []
+        for s in times:
+            if s > final:
+                break
+            if last is not None and s - last >= gap_s:
+                gaps.append((key[0], last, s))
+            last = s
+        waiting = [s for s in times if s > final]
+        state.update((last, waiting))
+        if waiting:
+            state.setTimeoutTimestamp(waiting[-1] * 1000)
+        if gaps:
+            yield pd.DataFrame(gaps, columns=["device_id", "silent_from", "silent_until"])
+
+    return step
+
+
+def _shaped(gaps: DataFrame) -> DataFrame:
     return gaps.select(
-        "device_id",
-        F.timestamp_seconds("s").alias("silent_from"),
-        F.timestamp_seconds("_b").alias("silent_until"),
-        (F.col("_b") - F.col("s")).cast("long").alias("seconds"),
+        "device_id", F.timestamp_seconds("silent_from").alias("silent_from"), F.timestamp_seconds("silent_until").alias("silent_until"),
+        (F.col("silent_until") - F.col("silent_from")).alias("seconds"),
     )
 
 
-def process_batch(batch: DataFrame, epoch: int, state: OutageState, out: store.AppendTable,
-                  gap_s: int, lateness_s: int, final: bool = False) -> None:
-    """Advance the outage state by one micro-batch of readings (line_id, device_id, timestamp)."""
-    carried, stations = state.before(epoch)
-    rows = batch.select("line_id", "device_id", F.unix_seconds("timestamp").alias("s"))
-    ranked = running_max_before(rows, "line_id", "s", "_newest")
-    newest_before = F.greatest(F.col("_newest"), F.lit(carried).cast("long"))
-    fresh = ranked.where(newest_before.isNull() | (F.col("s") >= newest_before - F.lit(lateness_s)))
-    batch_top = rows.agg(F.max("s")).first()[0]
-    newest = max([v for v in (carried, batch_top) if v is not None], default=None)
-    cutoff = None if newest is None else newest - lateness_s
-
-    pending = fresh.select("device_id", "s").distinct()
-    last_final = None
-    if stations is not None:
-        pending = pending.unionByName(stations.where(F.col("kind") == "pending").select("device_id", "s")).distinct()
-        last_final = stations.where(F.col("kind") == "last").select("device_id", "s")
-    ready = pending if (final or cutoff is None) else pending.where(F.col("s") < F.lit(cutoff))
-    keep = pending.limit(0) if (final or cutoff is None) else pending.where(F.col("s") >= F.lit(cutoff))
-    times = ready.withColumn("is_new", F.lit(True))
-    if last_final is not None:
-        times = times.unionByName(last_final.withColumn("is_new", F.lit(False)))
-    out.append(_gaps(times, gap_s), batch_id=f"epoch-{epoch}")
-    new_last = times.groupBy("device_id").agg(F.max("s").alias("s"))
-    next_state = new_last.withColumn("kind", F.lit("last")).unionByName(keep.withColumn("kind", F.lit("pending")))
-    state.save(epoch, newest, next_state.select("device_id", "kind", "s"))
-
-
-def start_outages(readings: DataFrame, folder: str, gap_s: int = 15 * 60, lateness_s: int = 3600,
-                  available_now: bool = True):
-    """Start the outage stream over a reading stream; outages go to ``folder``/outages."""
-    spark = readings.sparkSession
-    state = OutageState(spark, f"{folder}/_state")
-    out = store.AppendTable(spark, f"{folder}/outages", ["device_id", "silent_from"])
-
-    def run(batch: DataFrame, epoch: int) -> None:
-        process_batch(batch, epoch, state, out, gap_s, lateness_s)
-
-    writer = readings.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/_checkpoint")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def close_input(spark: SparkSession, folder: str, gap_s: int = 15 * 60, lateness_s: int = 3600) -> None:
-    """When a bounded input is fully consumed, finalize every pending time (gaps between them close)."""
-    state = OutageState(spark, f"{folder}/_state")
-    out = store.AppendTable(spark, f"{folder}/outages", ["device_id", "silent_from"])
-    done = state.newest.read()
-    epoch = 1 + (done.agg(F.max("epoch")).first()[0] if done is not None else -1)
-    empty = spark.createDataFrame([], "line_id long, device_id long, timestamp timestamp")
-    process_batch(empty, epoch, state, out, gap_s, lateness_s, final=True)
+def outages(times: DataFrame, gap_s: int = 15 * 60, lateness_s: int = 3600) -> DataFrame:
+    """Outages of at least ``gap_s`` from a stream of logged times."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    behind = F.unix_seconds("newest_before") - F.unix_seconds("timestamp")
+    counting = times.where(behind.isNull() | (behind <= lateness_s))
+    # One second more than W: Spark also drops what lies on the watermark.
+    marked = counting.withWatermark("timestamp", f"{lateness_s + 1} seconds").select("device_id", "timestamp", F.unix_seconds("timestamp").alias("s"))
+    return _shaped(marked.groupBy("device_id").applyInPandasWithState(_gaps_of(gap_s), GAPS, STATE, "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def start_outages(times: DataFrame, folder: str, gap_s: int = 15 * 60, lateness_s: int = 3600, available_now: bool = True):
+    """Write outages to ``folder``/outages as they become final; a restart goes on from the checkpoint."""
+    writer = outages(times, gap_s, lateness_s).writeStream.format("parquet").outputMode("append")
+    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(f"{folder}/outages")
+
+
+def all_outages(spark: SparkSession, folder: str, gap_s: int = 15 * 60) -> DataFrame:
+    """The outages of a stopped stream as if its input ended there.
+
+    To those written come the gaps between times that wait in the state, which
+    is only read; the stream can still go on.
+    """
+    if not exists(spark, f"{folder}/_checkpoint/state"):  # no reading has come yet
+        return _shaped(spark.createDataFrame([], GAPS))
+    state = spark.read.format("statestore").load(f"{folder}/_checkpoint").select("key.device_id", "value.groupState.*")
+    times = state.select("device_id", F.explode(F.concat(F.array_compact(F.array("last")), "waiting")).alias("s"))
+    last = silent_devices(times.select("device_id", F.timestamp_seconds("s").alias("timestamp")), gap_s)
+    written = read_or_none(spark, f"{folder}/outages")
+    return last if written is None else written.select(*last.columns).unionByName(last)

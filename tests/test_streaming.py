@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 
 import pandas as pd
 import pyarrow as pa
@@ -134,20 +135,34 @@ def test_window_ticks_close_their_interval(spark, tmp_path):
 
 
 def test_outage_stream_over_several_batches_drops_late_readings(spark, tmp_path):
-    """Times in minutes; one reading arrives two hours late and must not split the outage."""
+    """Random times in line order, against the batch rule over those that are not late; the state stays small."""
+    from stationflow.operators.readings import silent_devices
     from stationflow.streaming import outages as SO
 
-    from .helpers import readings
+    draw = random.Random(4)
+    minutes = [max(0, i // 3 + draw.choice([0, 0, 1, -2, -25, -40, -90])) for i in range(1200)]
+    rows = [(i, draw.choice([1, 2, 2, 3, 3, 3]) if i < 900 else 3, 1_700_000_000 + m * 60) for i, m in enumerate(minutes)]
+    log, out, kept, newest = SO.times_log(spark, str(tmp_path)), str(tmp_path / "outages"), [], 0
+    for line, device, s in rows:
+        if s >= newest - 1800:
+            kept.append((device, s))
+        newest = max(newest, s)
+    for epoch in range(6):
+        part = spark.createDataFrame(rows[epoch * 200 : epoch * 200 + 200], "line_id long, device_id long, s long")
+        readings = part.select("line_id", "device_id", F.timestamp_seconds("s").alias("timestamp"))
+        for _ in range(2):  # a repeated micro-batch adds nothing
+            SO.log_times(readings, epoch, log)
+        SO.start_outages(log.stream(SO.TIMES), out, gap_s=240, lateness_s=1800).awaitTermination()
+    frame = spark.createDataFrame(kept, "device_id long, s long").select("device_id", F.timestamp_seconds("s").alias("timestamp"))
+    expected = sorted(map(tuple, silent_devices(frame, 240).collect()))
+    assert 10 < len(expected) and len(kept) < len(rows)
+    assert sorted(map(tuple, SO.all_outages(spark, out, 240).collect())) == expected
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    assert max(r.n for r in state.select(F.size("value.groupState.waiting").alias("n")).collect()) < 100
+
+
+def test_outages_without_readings(spark, tmp_path):
+    from stationflow.streaming import outages as SO
 
-    minutes = [0, 5, 40, 45, 100, 50, 160, 161]  # line order; 50 is late (newest before it is 100)
-    folder = str(tmp_path / "readings")
-    for i, m in enumerate(minutes):
-        t = f"2024-01-01 {m // 60:02d}:{m % 60:02d}:00"
-        readings(spark, [dict(reading_id=i + 1, time=t)]).withColumnRenamed("reading_id", "line_id").write.mode(
-            "append").parquet(folder)
-    out = str(tmp_path / "outages")
-    SO.start_outages(SR.reading_stream(spark, folder, files_per_trigger=2), out, lateness_s=30 * 60).awaitTermination()
-    SO.close_input(spark, out, lateness_s=30 * 60)
-    got = sorted((r.silent_from.minute + 60 * r.silent_from.hour, r.seconds // 60)
-                 for r in spark.read.parquet(out + "/outages").collect())
-    assert got == [(5, 35), (45, 55), (100, 60)]
+    SO.start_outages(SO.times_log(spark, str(tmp_path)).stream(SO.TIMES), str(tmp_path / "out")).awaitTermination()
+    assert SO.all_outages(spark, str(tmp_path / "out")).collect() == []

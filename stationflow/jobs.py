@@ -24,6 +24,7 @@ from stationflow.plans import archive as A
 from stationflow.plans import delivery as DL
 from stationflow.plans import ingest as IG
 from stationflow.plans import providers as P
+from stationflow.plans import rolling as RO
 from stationflow.sinks import store
 from stationflow.sources import lines as L
 from stationflow.sources import tables as T
@@ -393,6 +394,18 @@ def lines_to_archive(spark: SparkSession, base: str) -> DataFrame:
     return _stored(table, rows, A.ARCHIVE_COLUMNS)
 
 
+def rolling_archive(spark: SparkSession, base: str) -> DataFrame:
+    """The archive kept up batch by batch, with a week of raw readings in store; four weeks of lines at a time."""
+    session.configure(spark)
+    rolling = RO.RollingArchive(spark, session.new_run_folder(spark, "rolling"))
+    RO.roll(T.decoder_lines(spark, base), rolling, days_at_once=28)
+    columns = ["model_id" if c == "device_id" else c for c in A.ARCHIVE_COLUMNS]
+    stored = rolling.archive.read()
+    if stored is None:
+        stored = A.archive_report(_readings(spark, base)).limit(0).withColumn("model_id", F.lit(None).cast("string"))
+    return stored.select(*columns)
+
+
 def repair_late_ticks(spark: SparkSession, base: str) -> DataFrame:
     """Archive rows of ticks that received readings after the cutoff, recomputed and upserted."""
     session.configure(spark)

@@ -43,15 +43,20 @@ def rain_increments(
     seq: str = "reading_id",
     counter: str = COUNTER,
     out: str = "rainfall_mm",
+    day: Column | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: each row's increment in (``ts``, ``seq``) order within ``key``.
 
     Rows with a NULL counter are skipped (their increment is NULL); the first
     reading of a station gives 0; a counter that fell counts as a reset, so
     the increment is the new counter. 2 decimals.
+
+    Where ``df`` holds some days of a station only, ``earlier`` tells the last
+    counters of the others (``last_counters``), cut into the same days.
     """
     c = F.col(counter)
-    day = F.to_date(F.col(ts))
+    day = F.to_date(F.col(ts)) if day is None else day
     # Rows without a station key cannot be ordered per station; they keep a
     # NULL increment. Filtering them first also keeps both uses of ``rows``
     # identical, so Spark reuses one shuffle for the window and the carry.
@@ -60,9 +65,10 @@ def rain_increments(
     in_day = Window.partitionBy(key, "_day").orderBy(ts, seq).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_prev", F.last(c, ignorenulls=True).over(in_day))
 
-    last_of_day = rows.groupBy(key, "_day").agg(
-        F.max(F.when(c.isNotNull(), F.struct(F.col(ts), F.col(seq), c))).getField(counter).alias("_last")
-    )
+    last_of_day = last_counters(rows, key, ts, seq, counter)
+    if earlier is not None:
+        others = earlier.join(last_of_day, [key, "_day"], "left_anti")
+        last_of_day = last_of_day.unionByName(others.select(*last_of_day.columns))
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_of_day.select(
         key, "_day", F.last("_last", ignorenulls=True).over(earlier_days).alias("_carry")
@@ -73,6 +79,13 @@ def rain_increments(
     return keyed.unionByName(keyless.select(*keyed.columns))
 
 
+def last_counters(rows: DataFrame, key: str, ts: str, seq: str, counter: str = COUNTER) -> DataFrame:
+    """The last counter (``_last``) of each station and ``_day``; NULL if the day has none."""
+    c = F.col(counter)
+    newest = F.max(F.when(c.isNotNull(), F.struct(F.col(ts), F.col(seq), c))).getField(counter)
+    return rows.groupBy(key, "_day").agg(newest.alias("_last"))
+
+
 def rain_delta(readings: DataFrame) -> DataFrame:
     """Recomputed increments of stored readings: reading_id, device_id, timestamp, rainfall_mm."""
     base = readings.select("reading_id", "device_id", "timestamp", COUNTER)

@@ -2,17 +2,17 @@
 
 All are Parquet datasets under one folder, partitioned by UTC ``date`` where
 rows carry a time, so time-bounded reads prune partitions. Writes only ever
-append; nothing is deleted or rewritten in place:
+append, and only folders made in the same run are removed:
 
 * Appends are idempotent by key. New rows are anti-joined with the keys
   already stored in the partitions they touch (a pruned scan of one column),
   and a finished batch leaves a marker under ``_batches`` so an exact rerun
   is skipped without a scan. A crash between the data commit and the marker
   therefore cannot duplicate rows.
-* The archive is an upsert on ``(device_id, timestamp)``: each write appends
-  row versions stamped with a write sequence, and the table is read as the
-  newest version of every key (merge on read). A rerun or a late-data repair
-  replaces earlier rows logically.
+* The archive is an upsert on ``(device_id, timestamp)``: each write is a
+  numbered folder of row versions, and the table is read as the newest version
+  of every key. A rerun or a late-data repair replaces earlier rows, and a
+  compaction stores the current rows as one write.
 
 Each table has a single writer (one job at a time), as with any Parquet
 table without a transaction log.
@@ -21,7 +21,6 @@ table without a transaction log.
 from __future__ import annotations
 
 import datetime
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +67,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     if not exists(spark, path):
         return None
@@ -102,6 +108,15 @@ class AppendTable:
         self.key = key
         self.partition = partition
         self.time_column = time_column
+        self._made: set[str] = set()  # partition folders that this object created
+
+    def remove_partitions(self, below: str) -> list[str]:
+        """Remove the partitions with a value below ``below`` that this object created; the others stay on disk."""
+        old = sorted(name for name in self._made if name.partition("=")[2] < below)
+        for name in old:
+            remove_own_folder(self.spark, _path(self.path, name))
+        self._made -= set(old)
+        return old
 
     def _marker(self, batch_id: str) -> str:
         return _path(self.path, "_batches", f"batch={batch_id}")
@@ -147,9 +162,11 @@ class AppendTable:
             else:
                 new = rows.join(keys, self.key, "left_anti")
         if self.partition:
+            there = set(folder_names(self.spark, self.path))
             new.transform(_cluster_by_partition(self.partition, self.key)).write.mode("append").partitionBy(
                 self.partition
             ).parquet(self.path)
+            self._made |= {name for name in folder_names(self.spark, self.path) if "=" in name} - there
         else:
             new.write.mode("append").parquet(self.path)
         if batch_id is not None:
@@ -157,33 +174,63 @@ class AppendTable:
         return True
 
 
-class ArchiveTable:
-    """The archive: upsert on ``(device_id, timestamp)`` by appending row versions."""
+class VersionedTable:
+    """An upsert on ``key``: each write is a folder of row versions, numbered in rising order.
 
-    KEY = ["device_id", "timestamp"]
+    A key's row is the one of the greatest write. ``compact`` stores all current
+    rows as one write and so spares later reads the merge. Writes count once
+    Spark has marked them complete, so an interrupted one changes nothing.
+    Within one write, a key must not repeat.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, key: list[str], day: str) -> None:
+        self.spark, self.path, self.key, self.day = spark, path.rstrip("/"), key, day
+        self._made: set[int] = set()  # by this object, so that it may remove them
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``; a later write of the same key replaces the earlier row.
+    def _numbers(self, folder: str) -> set[int]:
+        return {int(name.partition("=")[2]) for name in folder_names(self.spark, folder) if name.startswith("write=")}
 
-        Creates the table when absent (the first append creates it).
-        """
-        seq = time.time_ns()
-        versioned = rows.withColumns({"_write_seq": F.lit(seq).cast("long"), "date": F.to_date("timestamp")})
-        clustered = versioned.transform(_cluster_by_partition("date", self.KEY))
-        clustered.write.mode("append").partitionBy("date").parquet(self.path)
+    def _current(self) -> list[str]:
+        """Folders of the complete writes from the last compaction on."""
+        whole = max(self._numbers(_path(self.path, "_compacted")), default=0)
+        paths = [_path(self.path, f"write={number}") for number in sorted(self._numbers(self.path)) if number >= whole]
+        return [path for path in paths if exists(self.spark, _path(path, "_SUCCESS"))]
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Store ``rows``; a later write of the same key replaces the earlier row. Returns the write's number."""
+        number = max(self._numbers(self.path), default=0) + 1
+        clustered = rows.withColumn("date", F.to_date(self.day)).transform(_cluster_by_partition("date", self.key))
+        clustered.write.partitionBy("date").parquet(_path(self.path, f"write={number}"))
+        self._made.add(number)
+        return number
 
     def read(self) -> DataFrame | None:
-        """Newest version of every key, without the bookkeeping columns."""
-        stored = read_or_none(self.spark, self.path)
-        if stored is None:
+        """The current row of every key."""
+        paths = self._current()
+        if not paths:
             return None
-        columns = [c for c in stored.columns if c not in ("_write_seq", "date", *self.KEY)]
-        newest = F.max_by(F.struct(*columns), F.col("_write_seq")).alias("_row")
-        return stored.groupBy(*self.KEY).agg(newest).select(*self.KEY, "_row.*")
+        try:
+            stored = self.spark.read.option("basePath", self.path).parquet(*paths)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # writes without rows
+                return None
+            raise
+        columns = [c for c in stored.columns if c not in ("write", "date", *self.key)]
+        if len(paths) == 1:
+            return stored.select(*self.key, *columns)
+        newest = F.max_by(F.struct(*columns), "write").alias("_row")
+        return stored.groupBy(*self.key).agg(newest).select(*self.key, "_row.*")
+
+    def compact(self) -> None:
+        """Store the current rows as one write; earlier writes made by this object are removed."""
+        rows = self.read()
+        if rows is None:
+            return
+        number = self.upsert(rows)
+        _touch(self.spark, _path(self.path, "_compacted", f"write={number}"))
+        for earlier in sorted(self._made - {number}):
+            remove_own_folder(self.spark, _path(self.path, f"write={earlier}"))
+        self._made = {number}
 
 
 def readings_table(spark: SparkSession, root: str) -> AppendTable:
@@ -222,5 +269,5 @@ def event_log(spark: SparkSession, root: str) -> AppendTable:
     return AppendTable(spark, _path(root, "events"), ["event_key"], partition="date")
 
 
-def archive_table(spark: SparkSession, root: str) -> ArchiveTable:
-    return ArchiveTable(spark, _path(root, "archive"))
+def archive_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, _path(root, "archive"), ["device_id", "timestamp"], day="timestamp")

@@ -10,6 +10,7 @@ looked up at once. Words with a pair that fails are merged rule by rule.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 import unicodedata
@@ -17,6 +18,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,10 @@ from stationflow.llm.memo import TEXTS_AT_ONCE, Memo
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 _ALONE = (1 << 32) - 1
+#: White-space chunks whose packed ids a worker remembers in each of two generations.
+PACKED_CHUNKS = 100_000
+#: Symbols of a word from which on merging keeps a heap.
+LONG_WORD = 64
 
 
 def _byte_letters() -> list[str]:
@@ -63,9 +69,12 @@ class PairEncoder:
         self.sound = np.zeros(0, dtype=bool)
         self.known = Memo()  # decimal ids and decoded text of white-space chunks
         self.word_ids = Memo()
+        self.packed = Memo(PACKED_CHUNKS)  # ids of chunks as 32-bit numbers, where no text is decoded
 
     def merged(self, symbols: list[str]) -> list[int]:
         """Merge by rule: the first pair of lowest rank, until none is left."""
+        if len(symbols) > LONG_WORD:
+            return self._merged_long(symbols)
         symbols = list(symbols)
         while len(symbols) > 1:
             ranked = [(self.ranks.get(pair, _ALONE), at) for at, pair in enumerate(zip(symbols, symbols[1:]))]
@@ -75,6 +84,28 @@ class PairEncoder:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return [self.ids[s] for s in symbols]
 
+    def _merged_long(self, symbols: list[str]) -> list[int]:
+        """The same with a heap of pairs and links between neighbours, so that the time hardly grows faster than the word."""
+        symbols, n = list(symbols), len(symbols)
+        before, after = list(range(-1, n - 1)), [*range(1, n), -1]
+        pairs = [(self.ranks.get(pair, _ALONE), at, *pair) for at, pair in enumerate(zip(symbols, symbols[1:]))]
+        heap = [pair for pair in pairs if pair[0] != _ALONE]
+        heapq.heapify(heap)
+        while heap:
+            _, at, left, right = heapq.heappop(heap)
+            other = after[at]
+            if symbols[at] != left or other < 0 or symbols[other] != right:
+                continue  # one of the two has been merged since
+            symbols[at], symbols[other], after[at] = left + right, "", after[other]
+            if after[at] >= 0:
+                before[after[at]] = at
+            for one in (before[at], at):
+                two = after[one] if one >= 0 else -1
+                rank = self.ranks.get((symbols[one], symbols[two]), _ALONE) if two >= 0 else _ALONE
+                if rank != _ALONE:
+                    heapq.heappush(heap, (rank, one, symbols[one], symbols[two]))
+        return [self.ids[s] for s in symbols if s]
+
     def symbols(self, word: str) -> list[str]:
         """A word's starting symbols; the last carries the word end."""
         found = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
@@ -166,6 +197,19 @@ class PairEncoder:
             tokens = [t for w in found for t in (ids[w] if isinstance(w, str) else (w,))]
             self.known.young[chunk] = (" ".join(map(str, tokens)), self.decode(tokens))
 
+    def packed_texts(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """Each text's ids as 32-bit numbers in the machine's byte order; nothing for null."""
+        chunked = [chunks(t) for t in texts]
+        new = self.packed.unknown(chunked)
+        split = [self._words_of(c) for c in new]
+        words = list({w for found in split for w in found if isinstance(w, str)})
+        ids = dict(zip(words, self.encode_words(words)))
+        for chunk, found in zip(new, split):
+            tokens = [t for w in found for t in (ids[w] if isinstance(w, str) else (w,))]
+            self.packed.young[chunk] = np.array(tokens, dtype=np.int32).tobytes()
+        for found in chunked:
+            yield b"".join(map(self.packed.young.__getitem__, found))
+
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' texts with spaces between them, as a file without a decoder asks."""
         return " ".join([self.tokens[i] for i in ids])
@@ -209,27 +253,43 @@ def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) ->
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_decode(docs: DataFrame, tokenizer: Broadcast, with_ids: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
+    """Token ids of each whole text: doc_id, n_tokens, token_ids.
+
+    Null texts count as empty; repeated rows are repeated; other columns are
+    dropped. Texts of any length are encoded whole, ``TEXTS_AT_ONCE`` at a time.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer.value)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                doc_ids, texts = batch.slice(at, TEXTS_AT_ONCE).columns
+                packed = list(encoder.packed_texts(texts.to_pylist()))
+                ends = np.cumsum([0, *[len(ids) // 4 for ids in packed]])
+                ids = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
+                columns = [doc_ids, pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "token_ids"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, n_tokens bigint, token_ids array<int>")
+
+
+def encode_decode(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Encode each whole text, and decode the ids again.
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids with a space
-    between), decoded_sha256 and, if asked for, token_ids. Null texts count as empty; repeated rows are
+    between) and decoded_sha256. Null texts count as empty; repeated rows are
     repeated; other columns are dropped.
     """
 
-    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
-
-    names = [column.split()[0] for column in columns.split(", ")]
-
-    @F.pandas_udf(columns)
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer.value)
         sha = lambda s: hashlib.sha256(s.encode("utf-8", "surrogatepass")).hexdigest()
         for batch in texts:
             rows = []
             for ids, text in encoder.texts(batch.tolist()):  # the long strings go as soon as they are digested
-                row = [ids.count(" ") + bool(ids), sha(ids), sha(text)]
-                rows.append([*row, np.array(ids.split(), dtype=np.int32)] if with_ids else row)
-            yield pd.DataFrame(rows, columns=names)
+                rows.append([ids.count(" ") + bool(ids), sha(ids), sha(text)])
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", digests("text").alias("encoded")).select("doc_id", "encoded.*")

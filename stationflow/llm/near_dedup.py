@@ -463,13 +463,14 @@ def near_duplicates(docs: DataFrame, join: PathJoin = PathJoin()) -> DataFrame:
 def keep_one(docs: DataFrame, join: PathJoin = PathJoin()) -> DataFrame:
     """The documents without their near copies: of each group, the one of smallest id stays.
 
-    Keeps all columns. Rows that share an id count as one document, so one of
-    them stays; rows without an id stay.
+    Keeps all columns. Rows without an id stay. Where ids repeat, rows are told
+    apart by their place in the order of ids instead: copies leave one row, and different texts under
+    one id all stay.
     """
-    groups = cut_lineage(near_duplicates(docs, join))
-    kept = docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_anti")
-        kept = once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(*[F.col(f"`{name}`") for name in docs.columns])
+    ids = docs.filter("doc_id is not null").groupBy("doc_id").count()
+    if not ids.filter("count > 1").isEmpty():
+        row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+        place = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+        return keep_one(cut_lineage(docs.orderBy("doc_id").select(place.alias("doc_id"), "text", row)), join).select("row.*")
+    gone = cut_lineage(near_duplicates(docs, join)).filter("not kept").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

@@ -91,6 +91,10 @@ class Codes:
         return values
 
 
+#: Punctuation after a word; the tokenizer never joins it to letters.
+_TAIL = ".,;:!?"
+
+
 class _Known:
     """A tokenizer of the library, and the ids of white-space chunks that it has encoded."""
 
@@ -100,7 +104,10 @@ class _Known:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids = Memo()
+        self.ids, self.tails = Memo(), {"": b""}
+        end, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if end and token.endswith(end)]] = True
 
     @classmethod
     def of(cls, definition: str) -> _Known:
@@ -118,13 +125,43 @@ class _Known:
                 yield b"".join(map(self.ids.young.__getitem__, found))
 
     def _learn(self, new: list[str]) -> None:
-        """Encode chunks as the words of one text, which spares an object for each."""
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, words = np.array(found.ids, dtype="<u4"), np.array(found.word_ids)
-            ends = np.searchsorted(words, np.arange(1, len(new) + 1)).tolist()
-            raw = ids.tobytes()
-            self.ids.young.update((chunk, raw[4 * a : 4 * b]) for chunk, a, b in zip(new, [0, *ends], ends))
+        """Encode chunks; a word and the punctuation after it are encoded apart, so that each is learnt once."""
+        young, old, cut, rest = self.ids.young, self.ids.old, [], []
+        for chunk in new:
+            word = chunk.rstrip(_TAIL)
+            if word.lower().isalpha():  # some letters become two in lower case, and the second may be none
+                cut.append((chunk, word, chunk[len(word) :]))
+            else:
+                rest.append(chunk)
+        words = [word for word in {word for _, word, _ in cut} if word not in young and word not in old]
+        found = dict(zip(words, self._encode_words(words)))
+        tails = list({tail for _, _, tail in cut}.difference(self.tails))
+        self.tails.update(zip(tails, self._encode_chunks(tails)))
+        for chunk, word, tail in cut:
+            young[chunk] = (found.get(word) or young.get(word) or old[word]) + self.tails[tail]
+        young.update(zip(rest, self._encode_chunks(rest)))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone, each of which ends with a token that ends a word."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words) or ends[-1] != len(ids):  # a letter became something else in lower case
+            return self._encode_chunks(words)
+        return _cut(ids, ends)
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of any chunks, encoded as the words of one text, which spares an object for each."""
+        if not chunks:
+            return []
+        found = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        return _cut(np.array(found.ids, dtype="<u4"), np.searchsorted(np.array(found.word_ids), np.arange(1, len(chunks) + 1)))
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    raw, ends = ids.tobytes(), (4 * ends).tolist()
+    return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def write_tokens(docs: DataFrame, tokenizer: Broadcast, folder: str, end_id: int) -> None:

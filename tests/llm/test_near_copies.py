@@ -83,3 +83,11 @@ def test_components_of_chains_stars_and_loops(spark):
     found = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 9 for i in (9, *range(200, 240))} | {2: 2, 3: 2}
     assert components(spark.createDataFrame([], "a long, b long")).agg(F.count("*")).first()[0] == 0
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    """Made-up texts: two under one id, one of them copied under the same and another id, and one without an id."""
+    one, other = ("".join(f"{word}{i} " for i in range(40)) for word in ("alpha", "beta"))
+    rows = [(1, one, "x"), (1, other, "x"), (1, one, "x"), (2, one, "y"), (None, one, "z")]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    assert sorted((r.text, r.row == "z") for r in kept.collect()) == sorted([(one, False), (other, False), (one, True)])

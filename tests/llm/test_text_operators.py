@@ -56,12 +56,12 @@ def test_url_rules_and_vocabulary(spark):
 def test_bpe_equals_the_library_and_so_does_the_store(spark, docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, library = bpe.tokenizer_file(spark, "word_bpe_49k.json"), Tokenizer.from_file(path)
-    found = {r.doc_id: r for r in bpe.encode_decode(docs, tokenizer, with_ids=True).collect()}
+    found = {r.doc_id: r for r in bpe.encode_decode(docs, tokenizer).collect()}
     stored = sorted(token_store.store_tokens(docs, tokenizer).collect())
     start = 0
     for row, place in zip(docs.orderBy("doc_id").collect(), stored):
         ids = library.encode(row.text or "", add_special_tokens=False).ids
-        assert list(found[row.doc_id].token_ids) == ids
+        assert found[row.doc_id].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert found[row.doc_id].decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
         whole = np.array([*ids, 2], dtype="<u4")
         # The last document comes twice; equal rows differ in their start alone.

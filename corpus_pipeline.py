@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with digests of them and of the text they decode to."""
-    return bpe.encode_decode(docs, bpe.tokenizer_file(spark, TOKENIZER), with_ids=True)
+    """Token ids of each document."""
+    return bpe.encode(docs, bpe.tokenizer_file(spark, TOKENIZER))
 
 
 STAGES = [

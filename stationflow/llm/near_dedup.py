@@ -469,6 +469,8 @@ def keep_one(docs: DataFrame, join: PathJoin = PathJoin()) -> DataFrame:
     """
     ids = docs.filter("doc_id is not null").groupBy("doc_id").count()
     if not ids.filter("count > 1").isEmpty():
+        known = docs.filter("doc_id is not null").dropDuplicates(["doc_id", "text"])
+        docs = known.unionByName(docs.filter("doc_id is null"))
         row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
         place = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
         return keep_one(cut_lineage(docs.orderBy("doc_id").select(place.alias("doc_id"), "text", row)), join).select("row.*")

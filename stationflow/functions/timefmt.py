@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # offset, as receivers print message times.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 
+UTC_OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
+
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 UTC of a timestamp (fractions dropped)."""
@@ -37,15 +39,18 @@ def tick_of(ts: Column, interval_s: int | Column) -> Column:
     return from_epoch(tick_seconds(epoch_seconds(ts), interval_s))
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(text: Column, source_tz: str = "UTC") -> Column:
     """ISO date-time text to a whole-second UTC timestamp.
 
-    An explicit ``Z`` or offset is honoured and text without one is UTC (the
-    session time zone is UTC); fractions are truncated to the second. Text
-    that is not an ISO date-time gives NULL.
+    An explicit ``Z`` or offset is honoured; text without one is local time in
+    ``source_tz``. When clocks change, a time that occurs twice means the first
+    and a skipped one counts with the offset before the change. Fractions are
+    truncated to the second. Text that is not an ISO date-time gives NULL.
     """
     iso = text.rlike(ISO_DATETIME)
-    parsed = F.call_function("try_to_timestamp", text)
+    parsed = F.call_function("try_to_timestamp", text)  # without an offset: in UTC, the session's time zone
+    if source_tz != "UTC":
+        parsed = F.when(text.rlike(UTC_OFFSET), parsed).otherwise(F.to_utc_timestamp(parsed, source_tz))
     whole = F.timestamp_seconds(F.floor(F.unix_micros(parsed) / F.lit(1_000_000)))
     return F.when(iso, whole)
 

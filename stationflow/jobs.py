@@ -20,14 +20,18 @@ from stationflow.operators import horizons as H
 from stationflow.operators import intervals as I
 from stationflow.operators import rain as R
 from stationflow.operators import readings as RD
+from stationflow.plans import alerts as AL
 from stationflow.plans import archive as A
 from stationflow.plans import delivery as DL
 from stationflow.plans import ingest as IG
 from stationflow.plans import providers as P
+from stationflow.plans import redelivery as RE
 from stationflow.plans import rolling as RO
+from stationflow.plans import text_logs as TL
 from stationflow.sinks import store
 from stationflow.sources import lines as L
 from stationflow.sources import tables as T
+from stationflow.sources import text_logs
 from stationflow.streaming import ingest as S
 from stationflow.streaming import outages as SO
 from stationflow.streaming import reports as SR
@@ -394,6 +398,23 @@ def lines_to_archive(spark: SparkSession, base: str) -> DataFrame:
     return _stored(table, rows, A.ARCHIVE_COLUMNS)
 
 
+def text_logs_to_archive(spark: SparkSession, logs: str, devices: DataFrame, source_tz: str = "UTC",
+                         as_stream: bool = False) -> DataFrame:
+    """The archive of the plain text logs in the folder ``logs``, read at once or as a stream.
+
+    Message times without an offset are local in ``source_tz``.
+    """
+    session.configure(spark)
+    root = session.new_run_folder(spark, "text-logs")
+    if as_stream:
+        TL.stage_stream(text_logs.stream_logs(spark, logs), f"{root}/parsed", f"{root}/_checkpoint").awaitTermination()
+        staged = spark.read.parquet(f"{root}/parsed")
+    else:
+        staged = IG.stage_lines(text_logs.read_logs(spark, logs), f"{root}/parsed")
+    stored = TL.archive_logs(staged, devices, root, source_tz)
+    return stored.select(*A.ARCHIVE_COLUMNS)
+
+
 def rolling_archive(spark: SparkSession, base: str) -> DataFrame:
     """The archive kept up batch by batch, with a week of raw readings in store; four weeks of lines at a time."""
     session.configure(spark)
@@ -477,10 +498,9 @@ def provider_requests_compat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def provider_notifications(spark: SparkSession, base: str) -> DataFrame:
-    """Every Nth report of each network, also appended to the event log as ``report`` events."""
+    """Every Nth report of each network; the alert feed pushes them as ``report`` events."""
     notices = DL.provider_notifications(_readings(spark, base), T.destinations(spark, base))
-    log = store.event_log(spark, session.new_run_folder(spark, "events"))
-    log.append(DL.notice_events(notices), batch_id="provider-notices")
+    message_queue(spark, base).append(AL.notice_messages(notices, F.col("destination"), "tick"))
     return notices
 
 
@@ -489,13 +509,34 @@ def deliver_requests(spark: SparkSession, base: str) -> DataFrame:
     requests = DL.encode_requests(
         _readings(spark, base), T.provider_stations(spark, base), T.destinations(spark, base)
     )
-    sent = DL.deliver_requests(requests, acknowledged=T.delivery_responses(spark, base))
+    answered = T.delivery_responses(spark, base).join(T.delivery_targets(spark, base), "response_id")
+    sent = DL.deliver_requests(requests, acknowledged=answered)
     log = store.AppendTable(spark, f"{session.new_run_folder(spark, 'responses')}/responses",
                             ["destination", "device_id", "tick", "station_id"])
     log.append(sent, batch_id="delivery")
     return _stored(log, sent, sent.columns)
 
 
+def redeliver_reports(spark: SparkSession, base: str, transport: DL.Transport = DL.dry_run_transport) -> DataFrame:
+    """Reports their network station never acknowledged, rebuilt from the ingested lines and sent again.
+
+    Responses are kept for all runs over ``base``: what one of them acknowledges is not sent once more.
+    """
+    readings = session.cut_lineage(ingest_decoder_lines(spark, base))
+    stations = T.provider_stations(spark, base)
+    waiting = RE.unacknowledged(T.delivery_responses(spark, base), T.delivery_targets(spark, base), stations)
+    reports = session.cut_lineage(RE.redeliver_reports(readings, session.cut_lineage(waiting), T.destinations(spark, base)))
+    log = redelivery_log(spark, base)
+    sent = DL.deliver_requests(reports.where("sent_again"), transport, acknowledged=store.read_or_none(spark, log))
+    sent.write.mode("append").parquet(log)
+    return reports
+
+
+def redelivery_log(spark: SparkSession, base: str) -> str:
+    """The folder with the responses to every report of ``base`` that was sent again."""
+    return f"{session.lasting_folder(spark, 'redelivery', base)}/responses"
+
+
 def check_acks(spark: SparkSession, base: str) -> DataFrame:
     session.configure(spark)
     return DL.check_acks(T.delivery_responses(spark, base))
@@ -507,26 +548,39 @@ def pending_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delivery_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Failed attempts as error events, appended to the event log read by the alert feed."""
+    """Failed attempts as error events; the alert feed pushes them."""
     session.configure(spark)
-    alerts = DL.delivery_alerts(T.delivery_responses(spark, base))
-    log = store.event_log(spark, session.new_run_folder(spark, "events"))
-    log.append(DL.alert_events(alerts), batch_id="delivery-alerts")
-    return alerts
+    responses = T.delivery_responses(spark, base)
+    message_queue(spark, base).append(AL.failure_messages(responses))
+    return DL.delivery_alerts(responses)
 
 
-def alert_feed(spark: SparkSession, base: str) -> DataFrame:
-    """The push feed; each line is delivered once (dry-run transport), also over several runs."""
+def alert_feed(spark: SparkSession, base: str, transport: AL.PushTransport = AL.dry_run_push) -> DataFrame:
+    """The push feed of the event log; pushes it and the queued messages of other jobs, each once."""
     session.configure(spark)
-    feed = DL.alert_feed(T.log_events(spark, base))
-    sent_log = push_log(spark, base)
-    sent_log.append(DL.push_alerts(feed, DL.dry_run_push, sent_log.read()))
-    return feed
+    events = T.log_events(spark, base)
+    messages, queued = AL.log_messages(events), message_queue(spark, base).read()
+    AL.push(messages if queued is None else messages.unionByName(queued), transport, push_log(spark, base))
+    return DL.alert_feed(events)
+
+
+def push_alerts(spark: SparkSession, base: str, transport: AL.PushTransport = AL.dry_run_push) -> DataFrame:
+    """Every message due for the push topic, from log, uploads, archive and networks; pushes each once."""
+    readings, destinations = _readings(spark, base), T.destinations(spark, base)
+    due = AL.due_messages(T.log_events(spark, base), T.delivery_responses(spark, base), readings, destinations)
+    due = session.cut_lineage(due)
+    AL.push(due, transport, push_log(spark, base))
+    return due
+
+
+def message_queue(spark: SparkSession, base: str) -> store.AppendTable:
+    """Messages that jobs over ``base`` have left for the alert feed."""
+    return store.AppendTable(spark, f"{session.lasting_folder(spark, 'push', base)}/queue", AL.KEY)
 
 
-def push_log(spark: SparkSession, base: str) -> store.AppendTable:
-    """What the push feed over ``base`` has sent so far."""
-    return store.AppendTable(spark, f"{session.lasting_folder(spark, 'push', base)}/sent", ["event_id"])
+def push_log(spark: SparkSession, base: str) -> str:
+    """The folder with every attempt to push a message of the tables in ``base``."""
+    return f"{session.lasting_folder(spark, 'push', base)}/attempts"
 
 
 def archive_compaction(spark: SparkSession, base: str) -> DataFrame:

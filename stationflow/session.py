@@ -10,10 +10,10 @@ do we create a fresh folder of our own and name it as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +65,7 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 def lasting_folder(spark: SparkSession, name: str, source: str) -> str:
     """The folder that every run of a job over the same source folder shares."""
-    return _join(store_root(spark), f"{name}-{zlib.crc32(source.encode()):08x}")
+    return _join(store_root(spark), f"{name}-{hashlib.sha256(source.encode()).hexdigest()[:32]}")
 
 
 def _join(base: str, leaf: str) -> str:

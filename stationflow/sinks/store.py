@@ -1,4 +1,4 @@
-"""Tables the jobs write: readings, archive, registry additions, quarantine, events.
+"""Tables the jobs write: readings, archive, registry additions, quarantine.
 
 All are Parquet datasets under one folder, partitioned by UTC ``date`` where
 rows carry a time, so time-bounded reads prune partitions. Writes only ever
@@ -265,9 +265,5 @@ def registry_additions(spark: SparkSession, root: str) -> AppendTable:
     return AppendTable(spark, _path(root, "device_additions"), ["model", "model_id"])
 
 
-def event_log(spark: SparkSession, root: str) -> AppendTable:
-    return AppendTable(spark, _path(root, "events"), ["event_key"], partition="date")
-
-
 def archive_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, _path(root, "archive"), ["device_id", "timestamp"], day="timestamp")

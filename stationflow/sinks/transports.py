@@ -12,7 +12,8 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
-from stationflow.plans.delivery import PushTransport, Response, Transport
+from stationflow.plans.alerts import PushTransport
+from stationflow.plans.delivery import Response, Transport
 
 # Where each network takes reports. Windy takes its key as the last part of the path.
 ENDPOINTS = {

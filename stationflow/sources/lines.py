@@ -218,11 +218,14 @@ def event_times(parsed: DataFrame) -> DataFrame:
     return rows.select("line_id", "time_text", parse_event_time(F.col("time_text")).alias("timestamp"))
 
 
-def accepted_messages(parsed: DataFrame) -> DataFrame:
-    """Accepted messages with their event time, ready for normalisation."""
+def accepted_messages(parsed: DataFrame, source_tz: str = "UTC") -> DataFrame:
+    """Accepted messages with their event time, ready for normalisation.
+
+    Times without an offset are local in ``source_tz``.
+    """
     return parsed.where(F.col("accepted")).select(
         "line_id", "receiver_id", "received_at", "model", "model_id",
-        parse_event_time(F.col("time_text")).alias("timestamp"),
+        parse_event_time(F.col("time_text"), source_tz).alias("timestamp"),
         "battery_ok", "temperature_C", "humidity", "wind_max_m_s", "wind_avg_m_s",
         "wind_dir_deg", "rain_mm", "mod", "freq1", "freq2", "rssi", "snr", "noise",
     )

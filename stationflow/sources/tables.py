@@ -87,5 +87,10 @@ def delivery_responses(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "delivery_responses")
 
 
+def delivery_targets(spark: SparkSession, base: str) -> DataFrame:
+    """The station id that each delivery attempt was addressed to."""
+    return read_table(spark, base, "delivery_targets")
+
+
 def log_events(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "log_events")

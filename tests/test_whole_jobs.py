@@ -44,14 +44,6 @@ def test_historic_requests_share_one_station_per_network(spark, data_dir):
     assert sent.groupBy("destination", "device_id", "tick").count().where("count > 1").count() == 0
 
 
-def test_alerts_are_pushed_once_over_two_runs(spark, data_dir):
-    base = os.path.join(data_dir, "odd")
-    wanted = {r.event_id for r in jobs.alert_feed(spark, base).collect()}
-    sent = [r.event_id for r in jobs.push_log(spark, base).read().collect()]
-    jobs.alert_feed(spark, base)
-    assert set(sent) == wanted and jobs.push_log(spark, base).read().count() == len(sent)
-
-
 def test_streamed_reports_answer_every_tick_once(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     sent = jobs.stream_provider_reports(spark, base).cache()

@@ -9,6 +9,7 @@ a stray loan word doesn't break a span.
 from __future__ import annotations
 
 import re
+import sys
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -41,8 +42,10 @@ DOCS_AT_ONCE = 1_000
 _STARTS = [start for start, _ in SCRIPTS]
 _NAMES = sorted({name for _, name in SCRIPTS})
 _SCRIPT_NO = [_NAMES.index(name) for _, name in SCRIPTS]
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
-_LETTER = re.compile(r"[^\W\d_]")
+# Fractions, superscripts and circled or Roman numbers: \w takes them for letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBER_SIGNS}]+")
+_LETTER = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]")
 
 LABELLED = "lang_pred string, score double, spans array<struct<lang:string,words:int>>"
 

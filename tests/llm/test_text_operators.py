@@ -199,3 +199,8 @@ def test_factorization_machine_learns_pairs():
     model = toxicity.fit(terms, toxic, vector_decay=1e-5)
     scores = [model.raw(np.searchsorted(model.terms, [t for t in pair if t in model.terms])) for pair in ([1, 3], [1, 4], [2, 3])]
     assert scores[0] > 0 > max(scores[1:])
+
+
+def test_number_signs_are_no_letters():
+    signs = "½ ² ① Ⅷ ٣ 7 _"
+    assert not language._LETTER.search(signs) and language._NOT_LETTERS.sub("", signs + "Straße語ª") == "Straße語ª"

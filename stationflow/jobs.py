@@ -19,6 +19,7 @@ from stationflow.operators import enrich as E
 from stationflow.operators import horizons as H
 from stationflow.operators import intervals as I
 from stationflow.operators import rain as R
+from stationflow.operators import rain_events as REV
 from stationflow.operators import readings as RD
 from stationflow.plans import alerts as AL
 from stationflow.plans import archive as A
@@ -141,6 +142,11 @@ def rain_delta_compat(spark: SparkSession, base: str) -> DataFrame:
     return R.rain_delta_storage_order(_readings(spark, base))
 
 
+def rain_events(spark: SparkSession, base: str) -> DataFrame:
+    """Rain events of each station, with their total and heaviest hour."""
+    return REV.rain_events(_readings(spark, base))
+
+
 def climate_summary(spark: SparkSession, base: str) -> DataFrame:
     """Climate of each station by local calendar day, month and year."""
     return climate.climate_summary(_readings(spark, base))
@@ -532,6 +538,14 @@ def redeliver_reports(spark: SparkSession, base: str, transport: DL.Transport =
     return reports
 
 
+def upload_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per network station and day, how many reports of the ingested lines were due and what became of them."""
+    readings = ingest_decoder_lines(spark, base)
+    due = DL.station_requests(readings, T.provider_stations(spark, base), T.destinations(spark, base))
+    attempts = RE.attempts_by_station(T.delivery_responses(spark, base), T.delivery_targets(spark, base))
+    return RE.upload_coverage(due, attempts)
+
+
 def redelivery_log(spark: SparkSession, base: str) -> str:
     """The folder with the responses to every report of ``base`` that was sent again."""
     return f"{session.lasting_folder(spark, 'redelivery', base)}/responses"

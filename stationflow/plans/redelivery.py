@@ -21,18 +21,43 @@ SCHEMA = (
 )
 
 
-def unacknowledged(responses: DataFrame, targets: DataFrame, stations: DataFrame) -> DataFrame:
-    """Reports without an acknowledged attempt, by station id, with ``attempts`` and ``last_sent_at``.
+def attempts_by_station(responses: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each report's attempts by station id: their number, the latest, and whether one was acknowledged (``ok``).
 
-    Attempts whose station id is not known are left out, and so are ids that
-    ``stations`` no longer lists for that network and device.
+    Attempts whose station id is not known are left out.
     """
     ok = is_acknowledged(F.col("destination"), F.col("status"), F.col("body"))
     attempts = responses.join(targets.where(F.col("station_id").isNotNull()), "response_id")
-    reports = attempts.groupBy(*REPORT).agg(
-        F.bool_or(ok).alias("_ok"), F.count("*").alias("attempts"), F.max("sent_at").alias("last_sent_at")
+    return attempts.groupBy(*REPORT).agg(
+        F.bool_or(ok).alias("ok"), F.count("*").alias("attempts"), F.max("sent_at").alias("last_sent_at")
+    )
+
+
+def unacknowledged(responses: DataFrame, targets: DataFrame, stations: DataFrame) -> DataFrame:
+    """Reports without an acknowledged attempt, by station id, with ``attempts`` and ``last_sent_at``.
+
+    Ids that ``stations`` no longer lists for that network and device are left out.
+    """
+    reports = attempts_by_station(responses, targets)
+    return reports.where(~F.col("ok")).drop("ok").join(stations, ["destination", "device_id", "station_id"], "left_semi")
+
+
+def upload_coverage(due: DataFrame, attempts: DataFrame) -> DataFrame:
+    """What became of the ``due`` reports, per network station and UTC day.
+
+    A due report counts as acknowledged, refused (tried in vain) or never sent.
+    ``stray_attempts`` are those of reports that weren't due, such as uploads of
+    disabled networks or to station ids given up since.
+    """
+    both = due.select(*REPORT, F.lit(True).alias("_due")).join(attempts, REPORT, "full")
+    is_due, tried = F.col("_due").isNotNull(), F.col("attempts").isNotNull()
+    return both.groupBy("destination", "device_id", "station_id", F.to_date("tick").alias("day")).agg(
+        F.count_if(is_due).alias("due"),
+        F.count_if(is_due & F.col("ok")).alias("acknowledged"),
+        F.count_if(is_due & ~F.col("ok")).alias("refused"),
+        F.count_if(is_due & ~tried).alias("never_sent"),
+        F.coalesce(F.sum(F.when(~is_due, F.col("attempts"))), F.lit(0)).alias("stray_attempts"),
     )
-    return reports.where(~F.col("_ok")).drop("_ok").join(stations, ["destination", "device_id", "station_id"], "left_semi")
 
 
 def redeliver_reports(readings: DataFrame, open_reports: DataFrame, destinations: DataFrame) -> DataFrame:

@@ -81,3 +81,16 @@ def test_acknowledgements_settle_their_own_station_only(spark):
     requests = RE.redeliver_reports(rows, waiting, settings).where("sent_again")
     told = answers.join(targets, "response_id")
     assert DL.deliver_requests(requests, acknowledged=told).count() == 1  # station b's answer doesn't count for a
+
+
+def test_upload_coverage_counts_each_due_report_once(spark):
+    report = "destination string, device_id long, tick string, station_id string"
+    at = lambda df: df.withColumn("tick", F.to_timestamp("tick"))
+    due = at(spark.createDataFrame([("windy", 1, f"2024-01-01 0{hour}:00:00", "a") for hour in range(4)]
+                                   + [("windy", 1, "2024-01-02 00:00:00", "a")], report))
+    # Made-up attempts: two acknowledged reports, a refused one, and strays.
+    tried = [(0, "a", True, 3), (1, "a", True, 1), (2, "a", False, 2), (0, "gone", False, 4), (7, "a", True, 5)]
+    attempts = at(spark.createDataFrame([("windy", 1, f"2024-01-01 0{hour}:00:00", *rest) for hour, *rest in tried],
+                                        report + ", ok boolean, attempts long"))
+    got = {(r.station_id, r.day.day): tuple(r)[4:] for r in RE.upload_coverage(due, attempts).collect()}
+    assert got == {("a", 1): (4, 2, 1, 1, 5), ("a", 2): (1, 0, 0, 1, 0), ("gone", 1): (0, 0, 0, 0, 4)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions.aggregates import SCALE, finite, scaled
+from stationflow.functions.aggregates import exact_sum, finite
 from stationflow.operators.rain import COUNTER, rain_increments
 
 DEFAULT_DAY_TZ = "Europe/Berlin"
@@ -29,11 +29,11 @@ def climate_summary(readings: DataFrame, day_tz: str = DEFAULT_DAY_TZ) -> DataFr
     days = rows.groupBy("device_id", day.alias("_day")).agg(
         F.count("*").alias("readings"),
         F.min(temperature).alias("temperature_min_c"),
-        F.sum(scaled(F.col("temperature_c"))).alias("_sum"),
+        exact_sum(F.col("temperature_c")).alias("_sum"),
         F.count(temperature).alias("_count"),
         F.max(temperature).alias("temperature_max_c"),
         F.max(finite(F.col("wind_speed_max_ms"))).alias("wind_speed_max_ms"),
-        F.sum(scaled(F.col("rainfall_mm"))).alias("_rain"),
+        exact_sum(F.col("rainfall_mm")).alias("_rain"),
     )
     periods = [F.struct(F.lit(p).alias("period"), F.trunc("_day", p).alias("period_start")) for p in ("month", "year")]
     periods.insert(0, F.struct(F.lit("day").alias("period"), F.col("_day").alias("period_start")))
@@ -41,8 +41,8 @@ def climate_summary(readings: DataFrame, day_tz: str = DEFAULT_DAY_TZ) -> DataFr
     return placed.groupBy("device_id", "period", "period_start").agg(
         F.sum("readings").alias("readings"),
         F.min("temperature_min_c").alias("temperature_min_c"),
-        (F.sum("_sum").cast("double") / F.lit(float(SCALE)) / F.nullif(F.sum("_count"), F.lit(0))).alias("temperature_mean_c"),
+        (exact_sum(F.col("_sum")) / F.nullif(F.sum("_count"), F.lit(0))).alias("temperature_mean_c"),
         F.max("temperature_max_c").alias("temperature_max_c"),
         F.max("wind_speed_max_ms").alias("wind_speed_max_ms"),
-        (F.sum("_rain").cast("double") / F.lit(float(SCALE))).alias("rainfall_mm"),
+        exact_sum(F.col("_rain")).alias("rainfall_mm"),
     )

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from stationflow import session
 from stationflow.operators import climate
+from stationflow.operators import climate_map as CM
 from stationflow.operators import devices as D
 from stationflow.operators import enrich as E
 from stationflow.operators import horizons as H
 from stationflow.operators import intervals as I
+from stationflow.operators import neighbours as N
 from stationflow.operators import rain as R
 from stationflow.operators import rain_events as REV
 from stationflow.operators import readings as RD
@@ -152,6 +154,16 @@ def climate_summary(spark: SparkSession, base: str) -> DataFrame:
     return climate.climate_summary(_readings(spark, base))
 
 
+def climate_map(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly temperature, humidity and rain on a quarter-degree grid."""
+    return CM.climate_map(_readings(spark, base), T.devices(spark, base))
+
+
+def neighbour_check(spark: SparkSession, base: str) -> DataFrame:
+    """Daily temperature of each placed station beside its nearest neighbours'."""
+    return N.neighbour_check(_readings(spark, base), T.devices(spark, base))
+
+
 # --- interval summaries ---------------------------------------------------------------
 
 def interval_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -609,6 +621,17 @@ def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def archive_migration(spark: SparkSession, base: str) -> DataFrame:
+    """The archive brought up to today's formulas without its readings, written and read back.
+
+    It goes to a folder of its own, so an interrupted run leaves the old archive whole.
+    """
+    session.configure(spark)
+    folder = session.new_run_folder(spark, "migrated-archive")
+    A.migrate_archive(A.compact_versions(T.read_table(spark, base, "archive_versions"))).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # --- streaming: bounded replays of the decoder lines ------------------------------------
 
 def _line_stream(spark: SparkSession, base: str, root: str) -> DataFrame:

@@ -31,6 +31,13 @@ ARCHIVE_COLUMNS = (
     "device_modulation", "device_frequency_1", "device_frequency_2",
 )
 
+#: What the archive keeps of the readings; its other columns follow from these.
+STORED_MEASURES = (
+    "temperature_c", "humidity", "rainfall_mm", "rainfall_mm_accumulated_since_boot", "wind_speed_max_ms",
+    "wind_speed_avg_ms", "wind_direction_degrees", "device_battery_status", "device_noise", "device_rssi",
+    "device_snr", "device_modulation", "device_frequency_1", "device_frequency_2",
+)
+
 
 def direction_2dp(deg: Column) -> Column:
     """Bearing to 2 decimals, with 360.00 folded back to 0."""
@@ -38,14 +45,15 @@ def direction_2dp(deg: Column) -> Column:
     return F.when(d >= F.lit(360.0), d - F.lit(360.0)).otherwise(d)
 
 
-def archive_columns(summary: DataFrame, compat: bool = False, station_height_m: float = 4.0) -> DataFrame:
+def archive_columns(summary: DataFrame, compat: bool = False, station_height_m: float = 4.0, stored: bool = False) -> DataFrame:
     """Project interval aggregates to the 36 archive columns.
 
     Doubles are rounded to 2 decimals from unrounded values, except humidity
     and the heat index (unrounded) and the cloud base in feet (whole). With
     ``compat`` the dew point uses b = 237/7, wind chill divides by 3.6, the
     cloud base starts from the whole-degree temperature, and the bearing is the
-    arithmetic mean.
+    arithmetic mean. With ``stored`` the measures come from an archive and are
+    passed on as they are.
     """
     t = F.col("temperature_c")
     rh = F.col("humidity")
@@ -104,6 +112,8 @@ def archive_columns(summary: DataFrame, compat: bool = False, station_height_m:
         "device_frequency_1": r2(F.col("device_frequency_1")),
         "device_frequency_2": r2(F.col("device_frequency_2")),
     }
+    if stored:
+        cols |= {name: F.col(name) for name in STORED_MEASURES}
     return derived.select(*[cols[c].alias(c) for c in ARCHIVE_COLUMNS])
 
 
@@ -180,3 +190,12 @@ def compact_versions(versions: DataFrame) -> DataFrame:
     """
     newest = versions.groupBy("device_id", "timestamp").agg(F.max("write_id").alias("write_id"))
     return versions.join(newest.select("write_id"), "write_id", "left_semi").select(*ARCHIVE_COLUMNS)
+
+
+def migrate_archive(archive: DataFrame, station_height_m: float = 4.0) -> DataFrame:
+    """Archive rows with every derived column worked out anew from the stored measures.
+
+    For archives that older formulas filled and whose readings are gone. The
+    measures stay as they are, so migrating again changes nothing.
+    """
+    return archive_columns(archive.withColumnRenamed("timestamp", "tick"), station_height_m=station_height_m, stored=True)

@@ -28,6 +28,8 @@ KINDS = (
     b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\t\n\r",
     b".", b",;:", b"!?", b"'\"()-", b"/\\@_=~`^", b"#$%&*+", b"|<>[]{}",
 )
+#: Short fits that the class prior is estimated with, each starting from the last estimate.
+PRIOR_FITS = 3
 _KIND = np.zeros(256, dtype=np.int64)
 for _number, _bytes in enumerate(KINDS, 1):
     _KIND[list(_bytes)] = _number
@@ -56,10 +58,10 @@ class QualityModel:
     out: np.ndarray
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        if not len(texts):
-            return np.zeros(0)
-        inputs = (np.stack([shape(t) for t in texts]) - self.centre) / self.scale
-        return 1 / (1 + np.exp(-_forward(inputs, self.hidden, self.out)[1]))
+        return self.of_shapes(np.stack([shape(t) for t in texts])) if len(texts) else np.zeros(0)
+
+    def of_shapes(self, shapes: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-_forward((shapes - self.centre) / self.scale, self.hidden, self.out)[1]))
 
 
 def _forward(inputs: np.ndarray, hidden: np.ndarray, out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,16 +101,29 @@ def fit_positive_unlabelled(
     return QualityModel(centre, scale, *weights)
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray, risk: float = 0.1) -> float:
+    """Share of positives among unlabelled texts, from the scores of both.
+
+    At the top of the scores nearly all unlabelled texts are positives. So the part
+    of the unlabelled above a bound, over the part of the positives above it, comes
+    down to the share from above. The bound taken is the one with the least ratio
+    once chance errors (exceeded with probability ``risk``) are added.
+    """
+    bounds = np.unique(positive)
+    above = lambda scores: 1 - np.searchsorted(np.sort(scores), bounds) / len(scores)
+    error = sum(np.sqrt(np.log(4 / risk) / (2 * len(scores))) for scores in (positive, unlabelled))
+    best = np.argmin((above(unlabelled) + error) / above(positive))
+    return float(min(above(unlabelled)[best] / above(positive)[best], 0.99))
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, fold_no: int = 1, most: int = 8_000) -> QualityModel | None:
     """Fit on at most ``most`` positives and as many unlabelled texts outside the held-out fold.
 
-    The class prior is the share of good documents among the judged ones there.
-    Without positives there is no model.
+    Bad documents are never looked at: the class prior comes from the scores of a
+    first fit that takes half of the web for good, and of more fits from there. Without positives there is no model.
     """
-    judged = labels.filter(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"), folds, fold_no))
-    good = judged.filter("quality = 1").join(docs.select("doc_id"), "doc_id", "left_semi")
+    good = labels.filter((F.col("quality") == 1) & ~held_out(F.col("doc_id"), folds, fold_no)).join(docs.select("doc_id"), "doc_id", "left_semi")
     web = docs.filter(~held_out(F.col("doc_id"), folds, fold_no))
-    prior = judged.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     samples = sample_ids(good, most).select("doc_id", F.lit(True).alias("good"))
     samples = samples.unionByName(sample_ids(web, most).select("doc_id", F.lit(False).alias("good")))
 
@@ -121,7 +136,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, fold_no: i
     if not rows["good"].any() or rows["good"].all():
         return None
     positive, unlabelled = (np.stack(rows.loc[rows["good"] == side, "shape"].tolist()) for side in (True, False))
-    return fit_positive_unlabelled(positive, unlabelled, min(prior, 0.99))
+    prior = 0.5
+    for _ in range(PRIOR_FITS):
+        first = fit_positive_unlabelled(positive, unlabelled, prior, steps=150)
+        prior = class_prior(first.of_shapes(positive), first.of_shapes(unlabelled))
+    return fit_positive_unlabelled(positive, unlabelled, prior)
 
 
 def score_column(model: QualityModel | None):

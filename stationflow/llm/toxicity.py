@@ -7,8 +7,9 @@ for more than the two apart, which a sum of weights can't express.
 Terms are lower-case words and their beginnings, which catches inflected and
 compound forms. Each run of letters is a word, and so are all letters between
 white space together, which sees through dots or stars put into a word. Scripts
-that don't separate words also give all short runs of their characters. Only terms that differ clearly between toxic and clean training
-texts enter the model, so long clean texts don't add up to a high score.
+that don't separate words also give all short runs of their characters. Only
+terms that differ clearly between toxic and clean training texts enter the model,
+alone or beside another such term, so long clean texts don't add up to a high score.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ HASHES = 1 << 22
 BEGINNINGS = (5,)
 #: Least log-likelihood ratio of a term between toxic and clean texts.
 EVIDENCE = 12.0
+#: The same for a partner among the texts with a telling term; higher, as there are far more pairs.
+PAIR_EVIDENCE = 20.0
 #: Characters of scripts that don't separate words: Thai to Burmese, Khmer, Tai, kana and Han.
 UNSPACED = (
     "\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
@@ -96,8 +99,8 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
-def telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Terms whose share of toxic texts is higher than among all, by the evidence asked for."""
+def _evidence(texts: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term of the texts with its log-likelihood ratio; 0 where it is no more frequent in toxic ones."""
     every, inverse = np.unique(np.concatenate(texts), return_inverse=True)
     labels = np.repeat(toxic, [len(t) for t in texts])
     seen = np.bincount(inverse, minlength=len(every)).astype(float)
@@ -106,7 +109,27 @@ def telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     rate = toxic.mean()
     misses, others = toxic.sum() - bad, len(texts) - toxic.sum() - (seen - bad)
     ratio = 2 * (part(bad, seen * rate) + part(seen - bad, seen * (1 - rate)) + part(misses, (len(texts) - seen) * rate) + part(others, (len(texts) - seen) * (1 - rate)))
-    return every[(ratio >= EVIDENCE) & (bad > seen * rate)]
+    return every, np.where(bad > seen * rate, ratio, 0.0)
+
+
+def telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Terms that tell toxic texts by themselves, and the partners that they tell more with.
+
+    A partner may be as frequent in clean texts as in toxic ones, like the name of
+    a group: what counts is how often texts with both terms are toxic, against
+    those with the telling term alone.
+    """
+    every, ratio = _evidence(texts, toxic)
+    telling = every[ratio >= EVIDENCE]
+    with_term: dict[int, list[int]] = {term: [] for term in telling.tolist()}
+    for row, terms in enumerate(texts):
+        for term in terms[np.isin(terms, telling)].tolist():
+            with_term[term].append(row)
+    found = [telling]
+    for rows in with_term.values():
+        partners, ratio = _evidence([texts[row] for row in rows], toxic[rows])
+        found.append(partners[ratio >= PAIR_EVIDENCE])
+    return np.unique(np.concatenate(found))
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, factors: int = 8, steps: int = 400, rate: float = 0.05, decay: float = 2e-5, vector_decay: float = 2e-3, seed: int = 0) -> FactorizationMachine:

@@ -88,7 +88,8 @@ def test_codes_give_every_id_alone_and_together():
 
 def test_mix_reaches_targets(spark, empty):
     rows = [(i, "w " * (i % 50 + 1), None, [None, "a", "b", "é"][i % 4] if i < 300 else "b", 0.0, "p") for i in range(900)]
-    found = mixing.mix_sources(spark.createDataFrame(rows, DOCS)).collect()
+    docs = spark.createDataFrame(rows, DOCS)
+    found = mixing.mix_sources(docs).collect()
     size, taken, target = {}, {}, {}
     source = {r[0]: r[3] for r in rows}
     for r in found:
@@ -106,12 +107,38 @@ def test_mix_reaches_targets(spark, empty):
                 left -= wanted[s]
             del full[s]
     assert target == pytest.approx(wanted)
-    assert all(abs(taken[s] - wanted[s]) <= 1 for s in size)
+    assert all(abs(taken[s] - wanted[s]) <= 50 for s in size)  # the longest document
+
+    # One queue after the other, then all readings by finish time until the budget is used up.
+    place = F.xxhash64(F.lit(7), "doc_id")
+    readings, order = [], docs.orderBy(F.pmod(place, F.lit(mixing.SLICES)), place).select("doc_id").collect()
+    for name in size:
+        end, queue = 0, [r.doc_id for r in order if source[r.doc_id] == name] * 2
+        for doc_id in queue:
+            end += doc_id % 50 + 1
+            readings.append((end / target[name], "" if name is None else f"+{name}", doc_id))
+    left, words = int(1.5 * sum(size.values())), dict.fromkeys(source, 0)
+    for _, _, doc_id in sorted(readings):
+        words[doc_id] += min(left, doc_id % 50 + 1)
+        left -= min(left, doc_id % 50 + 1)
+    assert {r.doc_id: r.taken for r in found} == words and left == 0
     assert mixing.mix_sources(empty).count() == mixing.take_mix(empty).count() == 0
 
 
-def test_mixed_documents_keep_their_columns(docs):
-    assert mixing.take_mix(docs).columns == docs.columns
+def test_mixed_documents_keep_their_columns_and_come_in_order(docs):
+    named = docs.withColumns({"finish": F.lit("f"), "finishes": F.lit("g"), "size": F.lit("h")})
+    mixed = mixing.take_mix(named)
+    rows = mixed.collect()
+    assert mixed.columns == named.columns and {(r.finish, r.finishes, r.size) for r in rows} == {("f", "g", "h")}
+    assert {r.doc_id for r in rows} <= {3 * i for i, t in enumerate(TEXTS) if (t or "").strip(" \t")}
+    own = {r.doc_id: r for r in mixing.mix_sources(docs).collect()}
+    times, seen = [], {}
+    for r in rows:
+        if r.doc_id != rows[-1].doc_id and own[r.doc_id].size and r.doc_id < 3 * (len(TEXTS) - 1):  # one row an id
+            first = own[r.doc_id]
+            times.append(first.virtual_finish + seen.get(r.doc_id, 0) * first.source_size / first.target)
+            seen[r.doc_id] = seen.get(r.doc_id, 0) + 1
+    assert times and times == sorted(times)
 
 
 def test_fingerprints_follow_similarity(spark, docs, empty):
@@ -204,3 +231,28 @@ def test_factorization_machine_learns_pairs():
 def test_number_signs_are_no_letters():
     signs = "½ ² ① Ⅷ ٣ 7 _"
     assert not language._LETTER.search(signs) and language._NOT_LETTERS.sub("", signs + "Straße語ª") == "Straße語ª"
+
+
+def test_neutral_partners_count():
+    """A group's name (2) is as frequent in clean texts as in toxic ones, but an insult (1) is worse beside it."""
+    draw = np.random.default_rng(4)
+    texts, toxic = [], []
+    for terms, share, many in (([1], 0.5, 300), ([1, 2], 0.95, 150), ([2], 0.0, 450), ([], 0.02, 1_500)):
+        for _ in range(many):
+            texts.append(np.unique([*terms, *draw.integers(10, 200, 12)]).astype(np.int32))
+            toxic.append(float(draw.random() < share))
+    model = toxicity.fit(texts, np.array(toxic))
+    raw = lambda *terms: model.raw(np.searchsorted(model.terms, terms))
+    assert {1, 2} <= set(model.terms.tolist())
+    assert raw(1, 2) > raw(1) + 1 and raw(2) < -1
+
+
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_class_prior_without_negatives(share):
+    draw = np.random.default_rng(5)
+    good = lambda n: draw.normal(1.0, 0.5, (n, 3))
+    bad = lambda n: draw.normal(-1.0, 0.5, (n, 3))
+    web = int(4_000 * share)
+    positive, unlabelled = good(3_000), np.concatenate([good(web), bad(4_000 - web)])
+    first = quality.fit_positive_unlabelled(positive, unlabelled, 0.5, steps=150)
+    assert quality.class_prior(first.of_shapes(positive), first.of_shapes(unlabelled)) == pytest.approx(share, abs=0.05)

@@ -101,10 +101,11 @@ class FactorizationMachine:
 
 def _evidence(texts: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each term of the texts with its log-likelihood ratio; 0 where it is no more frequent in toxic ones."""
-    every, inverse = np.unique(np.concatenate(texts), return_inverse=True)
-    labels = np.repeat(toxic, [len(t) for t in texts])
-    seen = np.bincount(inverse, minlength=len(every)).astype(float)
-    bad = np.bincount(inverse, weights=labels, minlength=len(every))
+    every, seen = np.unique(np.concatenate(texts), return_counts=True)
+    none = np.zeros(0, dtype=every.dtype)
+    in_toxic, times = np.unique(np.concatenate([none, *[t for t, is_toxic in zip(texts, toxic) if is_toxic]]), return_counts=True)
+    bad = np.zeros(len(every))
+    bad[np.searchsorted(every, in_toxic)] = times
     part = lambda observed, expected: observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))
     rate = toxic.mean()
     misses, others = toxic.sum() - bad, len(texts) - toxic.sum() - (seen - bad)

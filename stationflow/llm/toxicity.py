@@ -149,16 +149,15 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, factors: int = 8, steps: int
     summed = lambda index, weights, size: np.bincount(index, weights=weights, minlength=size)
     for step in range(1, steps + 1):
         bias, weights, vectors = values
-        here = vectors[places]
-        sums = np.stack([summed(rows, here[:, k], len(texts)) for k in range(factors)], axis=1)
-        squares = summed(rows, (here**2).sum(axis=1), len(texts))
+        sums = np.stack([summed(rows, vectors[places, k], len(texts)) for k in range(factors)], axis=1)
+        squares = summed(rows, (vectors**2).sum(axis=1)[places], len(texts))
         raw = bias[0] + summed(rows, weights[places], len(texts)) + ((sums**2).sum(axis=1) - squares) / 2
         miss = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic) / len(texts)
-        pull = miss[rows, None] * (sums[rows] - here)
+        pull = lambda k: miss[rows] * (sums[rows, k] - vectors[places, k])  # one factor at a time, to save memory
         slopes = [
             np.array([miss.sum()]),
             summed(places, miss[rows], len(terms)) + decay * weights,
-            np.stack([summed(places, pull[:, k], len(terms)) for k in range(factors)], axis=1) + vector_decay * vectors,
+            np.stack([summed(places, pull(k), len(terms)) for k in range(factors)], axis=1) + vector_decay * vectors,
         ]
         for k, slope in enumerate(slopes):
             first[k] = 0.9 * first[k] + 0.1 * slope

@@ -45,7 +45,8 @@ WORDS_AT_ONCE = 1 << 21
 BYTES_AT_ONCE = 1 << 22
 
 UNKNOWN = "und"
-COUNTS = "words int, mark bigint, count bigint"
+#: ``last``: phrases that have now been counted through a full cycle, and take no part in later scans.
+COUNTS = "words int, mark bigint, count bigint, last boolean"
 #: Counts by words; with ``words`` 0, the number of all words of the language.
 PHRASES = "lang string, words int, phrase string, count bigint"
 
@@ -93,7 +94,7 @@ class Counter:
 
     def _reached(self, codes: np.ndarray) -> np.ndarray:
         """The scan from which on each phrase counts as frequent."""
-        mask = np.uint64(CELLS - 1)
+        mask = np.uint64(len(self.cells) - 1)
         return np.maximum(self.cells[codes & mask], self.cells[(codes >> np.uint64(MARK_BITS - 24)) & mask]).astype(np.int16)
 
     def close(self) -> Iterator[pa.RecordBatch]:
@@ -122,12 +123,15 @@ class Counter:
                 yield names.counts(run, begun[reached <= self.scan], length)
             else:
                 open_ones = (starts[begun] > self.scan - self.shards) & (reached > self.scan)
-                due = codes[begun[open_ones]] & np.uint64((1 << MARK_BITS) - 1)
-                marks, counts = np.unique(due, return_counts=True)
-                columns = np.full(len(marks), length, np.int32), marks.astype(np.int64), counts.astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["words", "mark", "count"])
+                ending = starts[begun] == self.scan - self.shards + 1
+                for last in (False, True):
+                    due = codes[begun[open_ones & (ending == last)]] & np.uint64((1 << MARK_BITS) - 1)
+                    marks, counts = np.unique(due, return_counts=True)
+                    columns = np.full(len(marks), length, np.int32), marks.astype(np.int64), counts.astype(np.int64), np.full(len(marks), last)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["words", "mark", "count", "last"])
             since = np.full(len(run) + 1, NEVER, np.int16)
-            since[begun] = reached
+            # Cells shared with others may be marked before this phrase was begun; longer ones begin no earlier than it.
+            since[begun] = np.maximum(reached, starts[begun])
             starts = np.maximum(since[:-1], since[1:])
 
 
@@ -180,10 +184,10 @@ def _scan(texts: DataFrame, cells: np.ndarray, scan: int, shards: int | None, sc
     shared.destroy()
 
 
-def reached_cells(counts: DataFrame, least: int) -> np.ndarray:
+def reached_cells(counts: DataFrame, least: int, size: int = CELLS) -> np.ndarray:
     """Numbers of the cells of all marks counted ``least`` times; their bits reach the driver, never the marks."""
     frequent = counts.groupBy("mark").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
-    both = [code.bitwiseAND(F.lit(CELLS - 1)) + 1 for code in (F.col("mark"), F.shiftright("mark", MARK_BITS - 24))]
+    both = [code.bitwiseAND(F.lit(size - 1)) + 1 for code in (F.col("mark"), F.shiftright("mark", MARK_BITS - 24))]
     cell = frequent.select(F.explode(F.array(*both)).alias("cell"))
     bits = cell.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")))
     found = [np.zeros(0, np.int64)]
@@ -193,11 +197,12 @@ def reached_cells(counts: DataFrame, least: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def count_phrases(docs: DataFrame, least: int = 30, shards: int = 2) -> DataFrame:
+def count_phrases(docs: DataFrame, least: int = 30, shards: int = 2, size: int = CELLS) -> DataFrame:
     """Every phrase of up to four words that occurs ``least`` times in its language.
 
     Returns lang, words (length), phrase and count; with ``words`` 0, the number of
-    all words of the language. The table is stored in the shared folder.
+    all words of the language. The table is stored in the shared folder. ``size``
+    is the number of cells, a power of two; fewer cells cost time, not phrases.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "phrases")
     texts = docs.select(
@@ -206,17 +211,20 @@ def count_phrases(docs: DataFrame, least: int = 30, shards: int = 2) -> DataFram
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
     )
     stored = lambda first, last: spark.read.schema(COUNTS).parquet(*[f"{folder}/scan-{s}" for s in range(first, last)])
-    cells, scan, last = np.full(CELLS, NEVER, np.uint8), 0, shards - 1
+    cells, scan, last = np.full(size, NEVER, np.uint8), 0, shards - 1
     while scan <= last:
         _scan(texts.filter(F.col("shard") == scan % shards), cells, scan, shards, COUNTS, f"{folder}/scan-{scan}")
         scan += 1
         # What is counted now was begun within the last cycle, so older scans hold none of it.
-        reached = reached_cells(stored(max(0, scan - shards), scan).filter(F.col("words") < LONGEST), least)
+        counts = stored(scan - 1, scan)
+        if scan > 1 and shards > 1:
+            counts = counts.unionByName(stored(max(0, scan - shards), scan - 1).filter(~F.col("last")))
+        reached = reached_cells(counts.filter(F.col("words") < LONGEST), least, size)
         new = reached[cells[reached] == NEVER]
         if len(new):
             cells[new] = scan
             last = scan + shards - 1
-    reached = reached_cells(stored(0, scan).filter(F.col("words") == LONGEST), least)
+    reached = reached_cells(stored(0, scan).filter(F.col("words") == LONGEST), least, size)
     cells[reached[cells[reached] == NEVER]] = scan
 
     _scan(texts, cells, scan, None, PHRASES, f"{folder}/named")

@@ -52,6 +52,16 @@ def test_phrases_equal_a_full_count(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_phrases_that_share_cells_are_not_lost(spark):
+    # Made up for the test: every phrase occurs just often enough, and few cells make many count as frequent too early.
+    texts = [f"a{i} b{i} c{i} d{i}" for i in range(300)] * 6
+    random.Random(5).shuffle(texts)
+    docs = spark.createDataFrame([(i, "en", text, 0.5, "w") for i, text in enumerate(texts)], DOCS).repartition(3)
+    found = phrases.count_phrases(docs, least=6, shards=3, size=1 << 12).where("words > 0")
+    assert found.agg({"count": "min"}).first()[0] == 6
+    assert found.count() == 300 * 10
+
+
 def test_counts_do_not_depend_on_how_words_come_together(monkeypatch):
     texts = ["a b c a b. c a b", "b c " * 50, "", "a" * 300 + " b c"] * 3
     cells = np.zeros(phrases.CELLS, np.uint8)  # as if every phrase were frequent from the first scan on

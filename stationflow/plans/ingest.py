@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow import session
-from stationflow.functions.rounding import r2, r4
+from stationflow.functions.rounding import round_measure
 from stationflow.operators.devices import new_registrations, resolve_device
 from stationflow.operators.rain import rain_increments
 from stationflow.sinks import store
@@ -43,19 +43,19 @@ def normalize(messages: DataFrame) -> DataFrame:
     """
     return messages.select(
         "line_id", "model", "model_id", "receiver_id", "received_at", "timestamp",
-        r2(F.col("temperature_C")).alias("temperature_c"),
+        round_measure(F.col("temperature_C"), 2).alias("temperature_c"),
         F.col("humidity"),
-        r2(F.col("rain_mm")).alias("rainfall_mm_accumulated_since_boot"),
-        r4(F.col("wind_max_m_s")).alias("wind_speed_max_ms"),
-        r4(F.col("wind_avg_m_s")).alias("wind_speed_avg_ms"),
-        r2(F.col("wind_dir_deg")).alias("wind_direction_degrees"),
+        round_measure(F.col("rain_mm"), 2).alias("rainfall_mm_accumulated_since_boot"),
+        round_measure(F.col("wind_max_m_s"), 4).alias("wind_speed_max_ms"),
+        round_measure(F.col("wind_avg_m_s"), 4).alias("wind_speed_avg_ms"),
+        round_measure(F.col("wind_dir_deg"), 2).alias("wind_direction_degrees"),
         (F.col("battery_ok") != F.lit(0.0)).alias("device_battery_status"),
-        r2(F.col("noise")).alias("device_noise"),
-        r2(F.col("rssi")).alias("device_rssi"),
-        r2(F.col("snr")).alias("device_snr"),
+        round_measure(F.col("noise"), 2).alias("device_noise"),
+        round_measure(F.col("rssi"), 2).alias("device_rssi"),
+        round_measure(F.col("snr"), 2).alias("device_snr"),
         F.col("mod").alias("device_modulation"),
-        r2(F.col("freq1")).alias("device_frequency_1"),
-        r2(F.col("freq2")).alias("device_frequency_2"),
+        round_measure(F.col("freq1"), 2).alias("device_frequency_1"),
+        round_measure(F.col("freq2"), 2).alias("device_frequency_2"),
     )
 
 

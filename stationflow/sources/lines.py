@@ -9,6 +9,8 @@ can fail a job: what cannot be read is labelled and sent to quarantine.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ REQUIRED_KEYS = {
     "noise": "number",
 }
 
-NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 # Quarantine reasons, in the order they are tested.
 NOT_JSON, MISSING_FIELD, BAD_TYPE = "not_json", "missing_field", "bad_type"
@@ -46,23 +48,16 @@ NOT_JSON, MISSING_FIELD, BAD_TYPE = "not_json", "missing_field", "bad_type"
 QUARANTINE_SCHEMA = "line_id bigint, receiver_id string, value string, reason string"
 
 
-def _kind(key: str) -> Column:
-    """JSON kind of a top-level key (``STRING``, ``BIGINT``, ``DECIMAL(4,3)`` ...), NULL if absent."""
-    return F.col(f"_kind_{key}")
-
-
-def _kind_ok(key: str, kind: str) -> Column:
-    t = _kind(key)
-    if kind == "string":
-        return t == F.lit("STRING")
-    if kind == "number":
-        return t.rlike(NUMERIC_KINDS)
-    return (t == F.lit("STRING")) | t.rlike(NUMERIC_KINDS)
+def _kind_ok(found: Column, kind: str) -> Column:
+    """Whether a JSON kind (``STRING``, ``BIGINT``, ``DECIMAL(4,3)`` ...) is the wanted one; false if absent."""
+    kinds = {"string": ("STRING",), "number": NUMERIC_KINDS, "id": ("STRING", *NUMERIC_KINDS)}[kind]
+    return F.coalesce(F.substring_index(found, "(", 1).isin(*kinds), F.lit(False))
 
 
 _FIELDS_TYPE = "struct<" + ",".join(
     f"`{k}`:{'double' if kind == 'number' else 'string'}" for k, kind in REQUIRED_KEYS.items()
 ) + ">"
+_PARTS_TYPE = "struct<" + ",".join(f"`{k}`:variant" for k in REQUIRED_KEYS) + ">"
 
 
 def _once(*cols: Column) -> Column:
@@ -94,10 +89,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     the typed message fields. Matching is on the raw text, case-sensitive.
     """
     value = F.col("value")
-    # The parse and the per-key kinds are each produced by a one-row generator.
-    # Filters on the labels (quarantine, accepted, ...) cannot be pushed through
-    # a generator, so they never inline the parse into their condition: each
-    # line is parsed once, however many labels read it.
+    # Each step is produced by a one-row generator. Filters on the labels
+    # (quarantine, accepted, ...) cannot be pushed through a generator, and
+    # later steps cannot be merged into earlier ones, so each line is parsed
+    # and each key is checked once, however many labels read the result.
     parsed = lines.select(
         "line_id", "receiver_id", "received_at", "value",
         _once(F.call_function("try_parse_json", F.concat(F.lit("["), value, F.lit(",0]"))).alias("_all")),
@@ -108,28 +103,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = parsed.select(
         "line_id", "receiver_id", "received_at", "value", _once(F.when(single, element(0)).alias("_msg"))
     )
-    kinds = [
-        F.call_function(
-            "schema_of_variant", F.call_function("variant_get", F.col("_msg"), F.lit(f"$.{k}"))
-        ).alias(f"_kind_{k}")
-        for k in REQUIRED_KEYS
-    ]
-    fields = F.call_function("try_variant_get", F.col("_msg"), F.lit("$"), F.lit(_FIELDS_TYPE))
-    typed = parsed.select(
+    whole = lambda shape: F.call_function("try_variant_get", F.col("_msg"), F.lit("$"), F.lit(shape))
+    parts = parsed.select(
         "line_id", "receiver_id", "received_at", "value",
-        _once(F.call_function("schema_of_variant", F.col("_msg")).startswith("OBJECT").alias("_object"), *kinds, fields.alias("_f")),
+        _once(whole(_PARTS_TYPE).alias("_parts"), whole(_FIELDS_TYPE).alias("_f")),
     )
-    is_object = F.coalesce(F.col("_object"), F.lit(False))
+    found = {key: F.call_function("schema_of_variant", F.col(f"_parts.{key}")) for key in REQUIRED_KEYS}
+    missing = functools.reduce(Column.__or__, [F.col(f"_parts.{key}").isNull() for key in REQUIRED_KEYS])
+    checked = parts.select(
+        "line_id", "receiver_id", "received_at", "value", "_f", F.col("_parts").isNotNull().alias("is_object"),
+        _once(missing.alias("_missing"), *[_kind_ok(found[key], kind).alias(f"_ok_{key}") for key, kind in REQUIRED_KEYS.items()]),
+    )
+    ok = {key: F.col(f"_ok_{key}") for key in REQUIRED_KEYS}
+    typed = checked.select("*", _once(functools.reduce(Column.__and__, ok.values()).alias("well_formed")))
+
+    is_object, well_formed = F.col("is_object"), F.col("well_formed")
     has_time = F.coalesce(value.contains("time"), F.lit(False))
-    missing = F.lit(False)
-    bad = F.lit(False)
-    for key, kind in REQUIRED_KEYS.items():
-        missing = missing | _kind(key).isNull()
-        bad = bad | ~F.coalesce(_kind_ok(key, kind), F.lit(False))
     reason = (
         F.when(~is_object, F.lit(NOT_JSON))
-        .when(missing, F.lit(MISSING_FIELD))
-        .when(bad, F.lit(BAD_TYPE))
+        .when(F.col("_missing"), F.lit(MISSING_FIELD))
+        .when(~well_formed, F.lit(BAD_TYPE))
     )
     kind = (
         F.when(F.coalesce(value.startswith("Found"), F.lit(False)), F.lit("notice"))
@@ -137,28 +130,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(has_time, F.lit("malformed"))
         .otherwise(F.lit("other"))
     )
-    model = F.when(_kind_ok("model", "string"), F.col("_f.model"))
-    well_formed = is_object & ~missing & ~bad
+    model = F.when(ok["model"], F.col("_f.model"))
     accepted = well_formed & F.coalesce(model.isin(*ACCEPTED_MODELS), F.lit(False))
 
     def number(key: str, alias: str | None = None) -> Column:
-        return F.when(_kind_ok(key, "number"), F.col(f"_f.{key}")).alias(alias or key)
+        return F.when(ok[key], F.col(f"_f.{key}")).alias(alias or key)
 
     return typed.select(
         "line_id", "receiver_id", "received_at", "value",
         kind.alias("kind"),
-        is_object.alias("is_object"),
+        is_object,
         has_time.alias("has_time"),
         F.when(has_time | is_object, reason).alias("reason"),
-        well_formed.alias("well_formed"),
+        well_formed,
         accepted.alias("accepted"),
         model.alias("model"),
-        F.when(_kind_ok("id", "id"), F.col("_f.id")).alias("model_id"),
-        F.when(_kind_ok("time", "string"), F.col("_f.time")).alias("time_text"),
+        F.when(ok["id"], F.col("_f.id")).alias("model_id"),
+        F.when(ok["time"], F.col("_f.time")).alias("time_text"),
         number("battery_ok"), number("temperature_C"), number("humidity"),
         number("wind_max_m_s"), number("wind_avg_m_s"), number("wind_dir_deg"),
         number("rain_mm"),
-        F.when(_kind_ok("mod", "string"), F.col("_f.mod")).alias("mod"),
+        F.when(ok["mod"], F.col("_f.mod")).alias("mod"),
         number("freq1"), number("freq2"), number("rssi"), number("snr"), number("noise"),
     )
 

@@ -34,8 +34,9 @@ from stationflow.streaming.log import ROWS_PER_FILE, OrderedLog, admit_lines
 LINE_SCHEMA = "line_id bigint, receiver_id string, received_at timestamp, value string"
 
 
-#: Files of the line log that one micro-batch reads; they bound a station's rows in memory.
-FILES_PER_TRIGGER = 8
+#: Files of the line log that one micro-batch reads. There are enough of them to keep all cores
+#: busy, and together they bound a station's rows in memory.
+FILES_PER_TRIGGER = 32
 
 
 def line_stream(lines: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:

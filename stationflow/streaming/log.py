@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows in a file; files per trigger times this bounds what one micro-batch holds.
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE = 62_500
 
 
 class OrderedLog:

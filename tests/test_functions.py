@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions import units as U
 from stationflow.functions import weather as W
-from stationflow.functions.rounding import r0, r2, r4
+from stationflow.functions.rounding import r0, r2, r4, round_measure
 from stationflow.functions.timefmt import iso_time_micros, log_time, parse_event_time, text_time, tick_seconds
 
 # (T, RH, v): dew point compat/default, wind chill compat/default, heat index,
@@ -106,6 +106,13 @@ def test_dew_point_at_saturation_is_temperature(spark):
     assert one(spark, W.dew_point(F.col("x"), F.lit(100.0)), value=12.3) == pytest.approx(12.3, abs=1e-9)
 
 
+def test_measures_round_like_everything_else(spark):
+    values = [n / 64 for n in range(-300, 300)] + [n / 1000 for n in range(-3000, 3000, 5)] + [float("nan"), float("inf"), -0.0, 1e15 / 7, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for n, slow in ((2, r2), (4, r4)):
+        assert df.where(~round_measure(F.col("x"), n).eqNullSafe(slow(F.col("x")))).count() == 0
+
+
 def test_unit_conversions_round_trip(spark):
     assert one(spark, U.fahrenheit_to_celsius(U.celsius_to_fahrenheit(F.col("x"))), value=21.7) == pytest.approx(21.7)
     assert one(spark, U.celsius_to_kelvin(F.col("x")), value=0.0) == pytest.approx(273.15)

@@ -112,3 +112,12 @@ def test_ingest_is_idempotent_when_stored(spark, tmp_path):
     assert sorted((r.line_id, r.device_id) for r in again.collect()) == [(1, 5), (2, 6)]
     assert spark.read.parquet(root + "/device_additions").count() == 1
     assert spark.read.parquet(root + "/quarantine").count() == 1
+
+
+def test_each_key_is_checked_once_for_all_labels(spark):
+    """Filters and columns that read the labels don't repeat the checks behind them."""
+    messages = L.accepted_messages(L.parse_lines(lines_df(spark, [message()])))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    plan = messages._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("substring_index") == len(L.REQUIRED_KEYS)

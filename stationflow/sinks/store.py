@@ -90,10 +90,14 @@ def _cluster_by_partition(partition: str, key: list[str]):
 
     Each date then goes to few tasks, so a date partition gets a few large
     files instead of one small file from every task; AQE splits a date too
-    large for one task and merges small ones, without a sampling pass.
+    large for one task and merges small ones, without a sampling pass. Spark
+    turns AQE off within stateful streams and then ignores the hint; there the
+    rows are ranged by date and key, which gives about a file a task or date.
     """
     def apply(df: DataFrame) -> DataFrame:
-        return df.hint("rebalance", partition)
+        if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return df.hint("rebalance", partition)
+        return df.repartitionByRange(partition, *key)
 
     return apply
 

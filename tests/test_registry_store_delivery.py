@@ -150,3 +150,15 @@ def test_encoded_requests_carry_payload_without_secrets(spark):
     assert "PASSWORD" not in wu and "key" not in windy.lower()
     body = json.loads(got["openweathermap"].body)
     assert body[0]["station_id"] == "st-o" and body[0]["temperature"] == 20.0 and body[0]["rain_1h"] == 0.2
+
+
+def test_days_get_few_files_without_adaptive_execution(spark, tmp_path):
+    """Micro-batches of stateful streams run without it."""
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id AS line_id", "date_add(DATE'2025-01-01', int(id % 20)) AS date")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        store.AppendTable(spark, f"{tmp_path}/readings", ["line_id"], partition="date").append(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(list(tmp_path.glob("readings/date=*/*.parquet"))) <= 20 + 8
+    assert spark.read.parquet(f"{tmp_path}/readings").count() == 4000

@@ -55,45 +55,54 @@ def _state_output_schema(messages: DataFrame) -> StructType:
     return StructType([*fields, StructField("_ts_s", LongType()), StructField("rainfall_mm", DoubleType())])
 
 
-RAIN_STATE = StructType([StructField("ts", LongType()), StructField("counter", DoubleType())])
+#: Stations share keyed state in so many groups, by a hash of their key. The number is part of a
+#: checkpoint. A call of the state function has a fixed price, which a call for each station
+#: would pay again in every micro-batch.
+STATION_GROUPS = 256
+
+RAIN_STATE = "models array<string>, model_ids array<string>, times array<bigint>, counters array<double>"
 
 
 def _increments(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rain increments of one station's new messages, in arrival (line_id) order.
+    """Rain increments of new messages of one group of stations, in arrival (line_id) order.
 
-    The state holds the newest accepted time and its counter. The first
-    message gives 0; one older than the remembered time is late and gives 0,
-    leaving the state alone; otherwise the increment is the counter minus
+    The state holds each station's newest accepted time and its counter. The
+    first message gives 0; one older than the remembered time is late and gives
+    0, leaving the state alone; otherwise the increment is the counter minus
     the remembered one, or the counter itself after a reset.
     """
     pdf = pd.concat(list(chunks), ignore_index=True).sort_values("line_id", kind="stable")
-    last_ts, last_c = state.get if state.exists else (None, None)
+    newest = {(model, model_id): last for model, model_id, *last in zip(*state.get)} if state.exists else {}
+    times, counters = pdf["_ts_s"], pdf["rainfall_mm_accumulated_since_boot"]
+    known = times.notna() & counters.notna()
     out = []
-    for ts, c in zip(pdf["_ts_s"].tolist(), pdf["rainfall_mm_accumulated_since_boot"].tolist()):
-        if pd.isna(ts) or pd.isna(c):
-            inc = 0.0  # a time that can't be read, or no counter: nothing to compare
-        elif last_ts is None:
-            inc, last_ts, last_c = 0.0, ts, c
-        elif ts < last_ts:
-            inc = 0.0
-        else:
-            inc = round(c - last_c if c >= last_c else c, 2) + 0.0
-            last_ts, last_c = ts, c
+    for model, model_id, ts, c, comparable in zip(*(column.tolist() for column in (pdf["model"], pdf["model_id"], times, counters, known))):
+        inc = 0.0  # also for a time that can't be read, or no counter: nothing to compare
+        if comparable:
+            last_ts, last_c = newest.get((model, model_id), (None, None))
+            if last_ts is None or ts >= last_ts:
+                newest[model, model_id] = ts, c
+                if last_ts is not None:
+                    inc = round(c - last_c if c >= last_c else c, 2) + 0.0
         out.append(inc)
-    if last_ts is not None:
-        state.update((int(last_ts), float(last_c)))
-    yield pdf.assign(rainfall_mm=out)
+    state.update((
+        [model for model, _ in newest], [model_id for _, model_id in newest],
+        [int(ts) for ts, _ in newest.values()], [float(c) for _, c in newest.values()],
+    ))
+    yield pdf.drop(columns="_group").assign(rainfall_mm=out)
 
 
 def stream_rain_increments(messages: DataFrame) -> DataFrame:
     """Keyed streaming state: each accepted message with its rain increment.
 
-    ``messages`` are normalised accepted messages (``normalize``). The output
-    keeps their columns, with ``timestamp`` rebuilt from epoch seconds.
+    ``messages`` are normalised accepted messages (``normalize``), of which
+    ``line_id``, the station key, the time and the rain counter are needed. The
+    output keeps their columns, with ``timestamp`` rebuilt from epoch seconds.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     rows = messages.withColumn("_ts_s", F.unix_seconds("timestamp")).drop("timestamp", "receiver_id", "received_at")
-    out = rows.groupBy("model", "model_id").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("model", "model_id"), F.lit(STATION_GROUPS)).alias("_group")
+    out = rows.select("*", group).groupBy("_group").applyInPandasWithState(
         _increments, _state_output_schema(messages), RAIN_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return out.withColumn("timestamp", F.timestamp_seconds("_ts_s")).drop("_ts_s")

@@ -166,3 +166,13 @@ def test_outages_without_readings(spark, tmp_path):
 
     SO.start_outages(SO.times_log(spark, str(tmp_path)).stream(SO.TIMES), str(tmp_path / "out")).awaitTermination()
     assert SO.all_outages(spark, str(tmp_path / "out")).collect() == []
+
+
+def test_many_stations_share_few_states(spark, tmp_path):
+    """600 stations, several micro-batches: right increments, from no more states than there are groups."""
+    src, out, ckpt = str(tmp_path / "lines"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    lines = [(i, message(i, f"2024-01-01T00:00:{i // 600:02d}", float(i), station=i % 600)) for i in range(1800)]
+    write_lines(src, "a.parquet", lines)
+    increments_query(spark, src, out, ckpt)
+    assert {r.line_id: r.rainfall_mm for r in spark.read.parquet(out).collect()} == {i: 0.0 if i < 600 else 600.0 for i in range(1800)}
+    assert spark.read.format("statestore").load(ckpt).count() <= S.STATION_GROUPS < 600

@@ -5,10 +5,11 @@ all lines before it (``log_times``). A reading is late when it is more than W
 behind that; late readings are dropped. The watermark therefore trails the
 newest time by W, and no reading that counts can still fall at or before it.
 
-Each station's state holds its last final time and the times after the
+The state holds each station's last final time and its times after the
 watermark, which are about as many as it sends within W. Times behind the
-watermark are final, and the gaps between them are emitted once: when the
-station sends again, or when its timer fires.
+watermark are final, and the gaps between them are emitted once. Stations share
+state in groups by a hash of their id; a group is looked at when one of its
+stations sends again, or when its timer fires.
 """
 
 from __future__ import annotations
@@ -27,9 +28,16 @@ from stationflow.sinks.store import exists, read_or_none
 from stationflow.streaming.log import OrderedLog
 
 TIMES = "line_id bigint, device_id bigint, timestamp timestamp, newest_before timestamp"
-STATE = "last bigint, waiting array<bigint>"
+STATE = "stations array<bigint>, lasts array<bigint>, waiting_stations array<bigint>, waiting array<bigint>"
 GAPS = "device_id bigint, silent_from bigint, silent_until bigint"
 
+#: Number of groups, which is part of a checkpoint. Each call of the state function has a fixed
+#: price, so there are fewer groups than stations.
+STATION_GROUPS = 256
+
+#: Files of the log of times that one micro-batch reads; with the rows in a file this bounds its memory.
+FILES_PER_TRIGGER = 256
+
 
 def times_log(spark: SparkSession, root: str) -> OrderedLog:
     """The times of all ingested readings, in line order, a segment for each micro-batch."""
@@ -53,23 +61,23 @@ def log_times(readings: DataFrame, epoch: int, log: OrderedLog) -> None:
 
 
 def _gaps_of(gap_s: int) -> Callable:
+    def table(stations: list[int], times: list[int]) -> pd.DataFrame:
+        return pd.DataFrame({"device_id": stations, "s": times}, dtype="int64")
+
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, waiting = state.get if state.exists else (None, [])
-        times = sorted({*waiting, *(int(s) for chunk in chunks for s in chunk["s"])})
-        final = state.getCurrentWatermarkMs() // 1000
-        gaps = []
-        for s in times:
-            if s > final:
-                break
-            if last is not None and s - last >= gap_s:
-                gaps.append((key[0], last, s))
-            last = s
-        waiting = [s for s in times if s > final]
-        state.update((last, waiting))
-        if waiting:
-            state.setTimeoutTimestamp(waiting[-1] * 1000)
-        if gaps:
-            yield pd.DataFrame(gaps, columns=["device_id", "silent_from", "silent_until"])
+        stations, lasts, waiting_stations, waiting = state.get if state.exists else ([], [], [], [])
+        new = [chunk[["device_id", "s"]] for chunk in chunks]
+        times = pd.concat([table(waiting_stations, waiting), *new], ignore_index=True).drop_duplicates()
+        is_final = times["s"] <= state.getCurrentWatermarkMs() // 1000
+        final = pd.concat([table(stations, lasts), times[is_final]], ignore_index=True).sort_values(["device_id", "s"])
+        final["before"] = final.groupby("device_id")["s"].shift()
+        gaps = final[final["s"] - final["before"] >= gap_s]
+        newest, times = final.drop_duplicates("device_id", keep="last"), times[~is_final]
+        state.update(tuple(column.tolist() for column in (newest["device_id"], newest["s"], times["device_id"], times["s"])))
+        if len(times):
+            state.setTimeoutTimestamp(int(times["s"].min()) * 1000)
+        if len(gaps):
+            yield pd.DataFrame({"device_id": gaps["device_id"], "silent_from": gaps["before"].astype("int64"), "silent_until": gaps["s"]})
 
     return step
 
@@ -87,8 +95,10 @@ def outages(times: DataFrame, gap_s: int = 15 * 60, lateness_s: int = 3600) -> D
     behind = F.unix_seconds("newest_before") - F.unix_seconds("timestamp")
     counting = times.where(behind.isNull() | (behind <= lateness_s))
     # One second more than W: Spark also drops what lies on the watermark.
-    marked = counting.withWatermark("timestamp", f"{lateness_s + 1} seconds").select("device_id", "timestamp", F.unix_seconds("timestamp").alias("s"))
-    return _shaped(marked.groupBy("device_id").applyInPandasWithState(_gaps_of(gap_s), GAPS, STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    group = F.pmod(F.xxhash64("device_id"), F.lit(STATION_GROUPS)).alias("station_group")
+    marked = counting.withWatermark("timestamp", f"{lateness_s + 1} seconds")
+    marked = marked.select(group, "device_id", "timestamp", F.unix_seconds("timestamp").alias("s"))
+    return _shaped(marked.groupBy("station_group").applyInPandasWithState(_gaps_of(gap_s), GAPS, STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def start_outages(times: DataFrame, folder: str, gap_s: int = 15 * 60, lateness_s: int = 3600, available_now: bool = True):
@@ -107,8 +117,9 @@ def all_outages(spark: SparkSession, folder: str, gap_s: int = 15 * 60) -> DataF
     """
     if not exists(spark, f"{folder}/_checkpoint/state"):  # no reading has come yet
         return _shaped(spark.createDataFrame([], GAPS))
-    state = spark.read.format("statestore").load(f"{folder}/_checkpoint").select("key.device_id", "value.groupState.*")
-    times = state.select("device_id", F.explode(F.concat(F.array_compact(F.array("last")), "waiting")).alias("s"))
+    state = spark.read.format("statestore").load(f"{folder}/_checkpoint").select("value.groupState.*")
+    pairs = F.arrays_zip(F.concat("stations", "waiting_stations").alias("device_id"), F.concat("lasts", "waiting").alias("s"))
+    times = state.select(F.inline(pairs))
     last = silent_devices(times.select("device_id", F.timestamp_seconds("s").alias("timestamp")), gap_s)
     written = read_or_none(spark, f"{folder}/outages")
     return last if written is None else written.select(*last.columns).unionByName(last)

@@ -176,3 +176,15 @@ def test_many_stations_share_few_states(spark, tmp_path):
     increments_query(spark, src, out, ckpt)
     assert {r.line_id: r.rainfall_mm for r in spark.read.parquet(out).collect()} == {i: 0.0 if i < 600 else 600.0 for i in range(1800)}
     assert spark.read.format("statestore").load(ckpt).count() <= S.STATION_GROUPS < 600
+
+
+def test_outages_of_many_stations_share_few_states(spark, tmp_path):
+    from stationflow.streaming import outages as SO
+
+    times = spark.range(1800).selectExpr("id AS line_id", "id % 600 AS device_id", "timestamp_seconds(1700000000 + id DIV 600 * 1000) AS timestamp")
+    log, out = SO.times_log(spark, str(tmp_path)), str(tmp_path / "outages")
+    SO.log_times(times, 0, log)
+    SO.start_outages(log.stream(SO.TIMES), out).awaitTermination()
+    found = SO.all_outages(spark, out)
+    assert found.where("seconds = 1000").count() == found.distinct().count() == 1200
+    assert spark.read.format("statestore").load(f"{out}/_checkpoint").count() <= SO.STATION_GROUPS < 600

@@ -170,16 +170,14 @@ def repair_late_ticks(
 
     ``readings`` carries ``received_at`` (arrival of its line). A tick at or
     before the cutoff is affected when one of its readings arrived after it;
-    its row is recomputed from every reading of the tick. The affected keys
-    (one row per station and tick) semi-join the recomputed archive.
+    its row is recomputed from every reading of the tick. Readings of other
+    ticks are left out before anything is summarised.
     """
     c = F.to_timestamp(F.lit(cutoff))
     ticked = assign_ticks(readings, interval_min)
-    affected = (
-        ticked.where((F.col("tick") <= c) & (F.col("received_at") > c))
-        .select("device_id", F.col("tick").alias("timestamp")).distinct()
-    )
-    return archive_report(readings, interval_min).join(affected, ["device_id", "timestamp"], "left_semi")
+    late = ticked.where((F.col("tick") <= c) & (F.col("received_at") > c)).select("device_id", "tick").distinct()
+    told = ticked.join(late, ["device_id", "tick"], "left_semi")
+    return archive_report(told.select(*readings.columns), interval_min)
 
 
 def compact_versions(versions: DataFrame) -> DataFrame:

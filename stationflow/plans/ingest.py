@@ -81,7 +81,11 @@ def ingest(lines: DataFrame, devices: DataFrame) -> IngestResult:
     The new registry rows (one per unseen station) are checkpointed once, so
     the ids they receive are computed once for every branch that uses them.
     """
-    parsed = parse_lines(spread_scan(lines))
+    return ingest_parsed(parse_lines(spread_scan(lines)), devices)
+
+
+def ingest_parsed(parsed: DataFrame, devices: DataFrame) -> IngestResult:
+    """``ingest`` for lines parsed already, such as those of ``stage_lines``."""
     messages = normalize(accepted_messages(parsed))
     added = session.cut_lineage(new_registrations(messages, devices))
     registry = devices.select(*REGISTRY_COLUMNS).unionByName(added.select(*REGISTRY_COLUMNS))

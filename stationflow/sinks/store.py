@@ -4,9 +4,9 @@ All are Parquet datasets under one folder, partitioned by UTC ``date`` where
 rows carry a time, so time-bounded reads prune partitions. Writes only ever
 append, and only folders made in the same run are removed:
 
-* Appends are idempotent by key. New rows are anti-joined with the keys
-  already stored in the partitions they touch (a pruned scan of one column),
-  and a finished batch leaves a marker under ``_batches`` so an exact rerun
+* Appends are idempotent by key. New rows are anti-joined with the stored
+  keys between their least and greatest (a pruned scan, which finds nothing
+  where keys rise from batch to batch), and a finished batch leaves a marker under ``_batches`` so an exact rerun
   is skipped without a scan. A crash between the data commit and the marker
   therefore cannot duplicate rows.
 * The archive is an upsert on ``(device_id, timestamp)``: each write is a
@@ -21,6 +21,9 @@ table without a transaction log.
 from __future__ import annotations
 
 import datetime
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +63,21 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
+@contextmanager
+def staged(batch: DataFrame, spark: SparkSession, root: str) -> Iterator[DataFrame]:
+    """A streamed micro-batch, worked out once and read back in the session ``spark``.
+
+    Steps on the batch itself would carry the whole stream's plan, whose figures
+    every task reports to the driver, and may run its stateful part again. They
+    would also keep its fixed number of partitions, since Spark plans stateful
+    streams without AQE. The copy is removed at the end.
+    """
+    folder = _path(root, "_staging", f"batch-{uuid.uuid4().hex}")
+    batch.write.parquet(folder)
+    yield spark.read.schema(batch.schema).parquet(folder)
+    remove_own_folder(spark, folder)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path of any file system that Spark reads is a folder."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -160,8 +178,9 @@ class AppendTable:
         if stored is not None:
             keys = stored.select(*self.key, *([self.partition] if self.partition else []))
             if self.partition:
-                touched = rows.select(self.partition).distinct()
-                keys = keys.join(touched, self.partition, "left_semi")
+                limits = rows.agg(*[f(c) for c in (self.key[0], self.partition) for f in (F.min, F.max)]).first()
+                for column, least, greatest in ((self.key[0], *limits[:2]), (self.partition, *limits[2:])):
+                    keys = keys.where(F.col(column).between(F.lit(least), F.lit(greatest)))
                 new = rows.join(keys, [*self.key, self.partition], "left_anti")
             else:
                 new = rows.join(keys, self.key, "left_anti")

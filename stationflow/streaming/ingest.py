@@ -109,12 +109,12 @@ def stream_rain_increments(messages: DataFrame) -> DataFrame:
 
 
 def _store_readings(devices: DataFrame, root: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark, batch = batch.sparkSession, batch.persist()  # read several times below
+    spark, base = devices.sparkSession, devices.select(*REGISTRY_COLUMNS)
+
+    def store_batch(batch: DataFrame, epoch: int) -> None:
         batch_id = f"epoch-{epoch}"
         additions = store.registry_additions(spark, root)
         earlier = additions.read()
-        base = devices.select(*REGISTRY_COLUMNS)
         registry = base if earlier is None else base.unionByName(earlier.select(*REGISTRY_COLUMNS))
         additions.append(new_registrations(batch, registry), batch_id=batch_id)
         stored = additions.read()
@@ -124,7 +124,10 @@ def _store_readings(devices: DataFrame, root: str):
             readings.withColumn("date", F.to_date("timestamp")), batch_id=batch_id
         )
         log_times(readings, epoch, times_log(spark, root))
-        batch.unpersist()
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        with store.staged(batch, spark, root) as rows:
+            store_batch(rows, epoch)
 
     return write
 

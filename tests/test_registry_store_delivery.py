@@ -162,3 +162,27 @@ def test_days_get_few_files_without_adaptive_execution(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(list(tmp_path.glob("readings/date=*/*.parquet"))) <= 20 + 8
     assert spark.read.parquet(f"{tmp_path}/readings").count() == 4000
+
+
+def test_staged_batches_are_worked_out_once(spark, tmp_path):
+    """However often its rows are read; the copy is gone afterwards."""
+    worked = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            worked.add(batch.num_rows)
+            yield batch
+
+    with store.staged(spark.range(100).mapInArrow(count, "id long"), spark, str(tmp_path)) as rows:
+        assert [rows.count(), rows.where("id < 10").count()] == [100, 10]
+    assert worked.value == 100
+    assert list((tmp_path / "_staging").iterdir()) == []
+
+
+def test_appends_find_stored_keys_between_other_ones(spark, tmp_path):
+    """Rising, repeated and mixed keys over two dates: each row is stored once."""
+    table = store.AppendTable(spark, str(tmp_path / "t"), ["id"], partition="date")
+    rows = lambda *ids: spark.createDataFrame([(i, f"2024-01-0{1 + i % 2}") for i in ids], "id long, date string").withColumn("date", F.to_date("date"))
+    for ids in ((1, 2, 3), (4, 5), (2, 5, 9), (6,)):
+        table.append(rows(*ids))
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3, 4, 5, 6, 9]

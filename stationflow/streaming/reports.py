@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.aggregates import circular_mean_from_sums
-from stationflow.operators.horizons import YEAR
+from stationflow.operators.horizons import DAY
 from stationflow.operators.intervals import DEFAULT_INTERVAL_MIN, SUMMARY_COLUMNS, assign_ticks, summary_aggregates
 from stationflow.plans.archive import archive_columns
 from stationflow.plans.delivery import Transport, deliver_requests, dry_run_transport, enabled_destinations, encode_requests
+from stationflow.plans.providers import PROVIDERS
 from stationflow.sinks import store
 
 READINGS_SCHEMA = (
@@ -82,10 +83,12 @@ def start_archive(readings: DataFrame, root: str, interval_min: int = DEFAULT_IN
                   lateness: str = DEFAULT_LATENESS, available_now: bool = True):
     """Closed intervals as archive rows, upserted into the archive on (device_id, timestamp)."""
     rows = archive_columns(windowed_summary(readings, interval_min, lateness))
-    archive = store.archive_table(readings.sparkSession, root)
+    spark = readings.sparkSession
+    archive = store.archive_table(spark, root)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        archive.upsert(batch)
+        with store.staged(batch, spark, root) as closed:
+            archive.upsert(closed)
 
     writer = rows.writeStream.foreachBatch(upsert).outputMode("append").option(
         "checkpointLocation", f"{root}/_checkpoints/archive"
@@ -123,43 +126,58 @@ def closed_ticks(readings: DataFrame, interval_min: int, lateness: str = DEFAULT
     return grouped.select("device_id", _tick().alias("tick"))
 
 
+def reach(name: str) -> int:
+    """Seconds before a tick from which on a network's payload needs readings."""
+    spec = PROVIDERS[name]
+    return max([*spec.horizons.values(), DAY if spec.rain_today else 0], default=0)
+
+
 def send_closed_ticks(stored: str, root: str, stations: DataFrame, destinations: DataFrame,
                       transport: Transport = dry_run_transport, end_of_input: bool = True) -> DataFrame | None:
     """Send every closed tick of each enabled network once; return all stored responses.
 
-    Payloads are built from the readings in ``stored`` (horizons up to a year) for
-    the closed ticks' stations only. What has a response is left out before
-    sending. ``end_of_input`` also closes the intervals still open.
+    Payloads are built from the readings in ``stored`` for the closed ticks'
+    stations only, back to the longest horizon of the payloads. Networks with the
+    same report interval share its ticks and summaries. What has a response is
+    left out before sending. ``end_of_input`` also closes the intervals still open.
     """
     spark = stations.sparkSession
     responses = store.AppendTable(spark, f"{root}/responses", ["destination", "device_id", "tick", "station_id"])
+    networks: dict[int, list[str]] = {}
+    for name, interval, _ in enabled_destinations(destinations):
+        networks.setdefault(interval, []).append(name)
 
-    def send(name: str, ticks: DataFrame, batch_id: str) -> None:
+    def send(interval: int, ticks: DataFrame, batch_id: str) -> None:
         first, last = ticks.agg(F.min("tick"), F.max("tick")).first()
         if first is None:
             return
-        since = F.lit(first) - F.expr(f"INTERVAL {YEAR + 86400} SECONDS")
+        names = networks[interval]
+        longest = max(interval * 60, *[reach(name) for name in names])
+        since = F.lit(first) - F.expr(f"INTERVAL {longest} SECONDS")
         history = spark.read.parquet(stored).where((F.col("timestamp") > since) & (F.col("timestamp") <= F.lit(last)))
+        if "date" in history.columns:  # spares the files of other days
+            history = history.where(F.col("date").between(F.to_date(since), F.to_date(F.lit(last))))
         history = history.join(ticks.select("device_id").distinct(), "device_id", "left_semi")
         requests = encode_requests(history.withColumnRenamed("line_id", "reading_id"), stations,
-                                   destinations.where(F.col("destination") == F.lit(name)))
+                                   destinations.where(F.col("destination").isin(names)))
         requests = requests.join(ticks, ["device_id", "tick"], "left_semi")
         earlier = responses.read()
         if earlier is not None:
             requests = requests.join(earlier.select(*responses.key), responses.key, "left_anti")
         responses.append(deliver_requests(requests, transport), batch_id=batch_id)
 
-    for name, interval, _ in enabled_destinations(destinations):
+    for interval, names in networks.items():
+        group = "-".join(names)  # another set of networks starts anew, so that a new one gets its earlier ticks too
+
         def send_batch(ticks: DataFrame, epoch: int) -> None:
-            ticks = ticks.persist()
-            send(name, ticks, f"{name}-{epoch}")
-            ticks.unpersist()
+            with store.staged(ticks, spark, root) as closed:
+                send(interval, closed, f"{group}-{epoch}")
 
         writer = closed_ticks(reading_stream(spark, stored), interval).writeStream.foreachBatch(send_batch)
-        run = writer.option("checkpointLocation", f"{root}/_checkpoints/{name}").trigger(availableNow=True).start()
+        run = writer.option("checkpointLocation", f"{root}/_checkpoints/{group}").trigger(availableNow=True).start()
         run.awaitTermination()
         if end_of_input:
             still_open = open_readings(spark.read.parquet(stored), final_watermark(run), interval)
             ticks = assign_ticks(still_open, interval).select("device_id", "tick").distinct()
-            send(name, ticks, f"{name}-end")
+            send(interval, ticks, f"{group}-end")
     return responses.read()

@@ -225,3 +225,11 @@ def test_longer_horizons_hold_at_least_as_much_rain(spark, sf001):
     rows = H.report_base(r, 15, horizons=H.STANDARD_HORIZONS).select(
         "rain_1h", "rain_6h", "rain_24h", "rain_month", "rain_year").collect()
     assert all(x.rain_1h <= x.rain_6h <= x.rain_24h <= x.rain_month <= x.rain_year for x in rows)
+
+
+def test_measures_nobody_reads_are_not_worked_out(spark):
+    """Trailing rain alone needs no means and no most frequent modulation."""
+    r = readings(spark, [dict(reading_id=1, time="2024-01-01 00:10:00")])
+    base = H.report_base(r, 15, horizons={"1h": H.HOUR}, rain_today=True)
+    plan = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "mode(" in plan(base) and "mode(" not in plan(base.select("device_id", "tick", "rain_1h", "rain_today"))

@@ -20,11 +20,16 @@ class Memo:
         self.most, self.young, self.old = most, {}, {}
 
     def unknown(self, pieces: Iterable[Iterable[str]]) -> list[str]:
-        """The pieces without a value; the others can be read from ``young`` now."""
+        """The pieces without a value; the others can be read from ``young`` now.
+
+        Texts are taken one at a time, so a generator keeps only distinct pieces in memory.
+        """
         if len(self.young) > self.most:
             self.young, self.old = {}, self.young
-        new = []
-        for piece in set().union(*pieces).difference(self.young):
+        found, new = set(), []
+        for of_text in pieces:
+            found.update(of_text)
+        for piece in found.difference(self.young):
             if piece in self.old:
                 self.young[piece] = self.old[piece]
             else:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationflow.llm.bpe import chunks
-from stationflow.llm.memo import TEXTS_AT_ONCE, Memo
+from stationflow.llm.memo import Memo
 from stationflow.llm.order import first_ids, range_of
 from stationflow.session import new_run_folder
 
@@ -59,8 +59,9 @@ class Codes:
             rest = rest >> np.uint32(bits)
             goes_on = rest > 0
             marks.append(np.packbits(goes_on).tobytes())
-            before = np.concatenate([[0], np.cumsum(goes_on)])
-            ranks.append(before[::RANK_STEP].astype(np.uint32).tobytes())
+            before = np.zeros(len(rest) + 1, np.uint32)
+            np.cumsum(goes_on, dtype=np.uint32, out=before[1:])
+            ranks.append(before[::RANK_STEP].tobytes())
             rest = rest[goes_on]
         return levels, marks, ranks
 
@@ -91,6 +92,14 @@ class Codes:
         return values
 
 
+#: Texts whose new chunks are learnt together. Most chunks are rare, and each is then learnt once for
+#: so many texts. Only distinct chunks are held, so this takes little memory.
+TEXTS_AT_ONCE = 2000
+#: Chunks from which on a generation of the memory is full.
+KNOWN_CHUNKS = 50_000
+#: Words that the tokenizer gets at a time; its answer takes over a hundred bytes for each token.
+WORDS_AT_ONCE = 10_000
+
 #: Punctuation after a word; the tokenizer never joins it to letters.
 _TAIL = ".,;:!?"
 
@@ -104,7 +113,7 @@ class _Known:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids, self.tails = Memo(), {"": b""}
+        self.ids, self.tails = Memo(KNOWN_CHUNKS), {"": b""}
         end, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if end and token.endswith(end)]] = True
@@ -117,29 +126,37 @@ class _Known:
         return cls.by_file[key]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Each text's ids as little-endian 32-bit numbers; no token spans white space."""
+        """Each text's ids as little-endian 32-bit numbers; no token spans white space.
+
+        Texts are split twice, which costs less than to keep the chunks of all.
+        """
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [chunks(t) for t in texts[at : at + TEXTS_AT_ONCE]]
-            self._learn(self.ids.unknown(split))
-            for found in split:
-                yield b"".join(map(self.ids.young.__getitem__, found))
+            some = texts[at : at + TEXTS_AT_ONCE]
+            self._learn(self.ids.unknown(map(chunks, some)))
+            self.ids.old = {}  # what is common has been met again by now
+            for text in some:
+                yield b"".join(map(self.ids.young.__getitem__, chunks(text)))
 
     def _learn(self, new: list[str]) -> None:
         """Encode chunks; a word and the punctuation after it are encoded apart, so that each is learnt once."""
-        young, old, cut, rest = self.ids.young, self.ids.old, [], []
+        young, old, whole, cut, rest = self.ids.young, self.ids.old, [], [], []
         for chunk in new:
+            if _only_letters(chunk):
+                whole.append(chunk)
+                continue
             word = chunk.rstrip(_TAIL)
-            if word.lower().isalpha():  # some letters become two in lower case, and the second may be none
-                cut.append((chunk, word, chunk[len(word) :]))
+            if _only_letters(word):
+                cut.append((chunk, word))
             else:
                 rest.append(chunk)
-        words = [word for word in {word for _, word, _ in cut} if word not in young and word not in old]
-        found = dict(zip(words, self._encode_words(words)))
-        tails = list({tail for _, _, tail in cut}.difference(self.tails))
+        young.update(zip(whole, _in_parts(self._encode_words, whole)))
+        words = [word for word in {word for _, word in cut}.difference(young) if word not in old]
+        found = dict(zip(words, _in_parts(self._encode_words, words)))
+        tails = list({chunk[len(word) :] for chunk, word in cut}.difference(self.tails))
         self.tails.update(zip(tails, self._encode_chunks(tails)))
-        for chunk, word, tail in cut:
-            young[chunk] = (found.get(word) or young.get(word) or old[word]) + self.tails[tail]
-        young.update(zip(rest, self._encode_chunks(rest)))
+        for chunk, word in cut:
+            young[chunk] = (found.get(word) or young.get(word) or old[word]) + self.tails[chunk[len(word) :]]
+        young.update(zip(rest, _in_parts(self._encode_chunks, rest)))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words of letters alone, each of which ends with a token that ends a word."""
@@ -159,6 +176,16 @@ class _Known:
         return _cut(np.array(found.ids, dtype="<u4"), np.searchsorted(np.array(found.word_ids), np.arange(1, len(chunks) + 1)))
 
 
+def _only_letters(word: str) -> bool:
+    """Also in lower case, where some letters become two, and the second may be none."""
+    return word.isalpha() and (word.isascii() or word.lower().isalpha())
+
+
+def _in_parts(encode: Callable[[list[str]], list[bytes]], pieces: list[str]) -> Iterator[bytes]:
+    for at in range(0, len(pieces), WORDS_AT_ONCE):
+        yield from encode(pieces[at : at + WORDS_AT_ONCE])
+
+
 def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
     raw, ends = ids.tobytes(), (4 * ends).tolist()
     return [raw[a:b] for a, b in zip([0, *ends], ends)]

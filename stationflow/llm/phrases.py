@@ -34,7 +34,9 @@ from stationflow.session import new_run_folder
 #: Words in the longest phrase.
 LONGEST = 4
 #: Cells in the table of phrases that have reached the threshold; a power of two, one byte each.
-CELLS = 1 << 24
+#: The fuller the table, the more rare phrases share both cells with frequent ones and are counted for nothing.
+CELL_BITS = 25
+CELLS = 1 << CELL_BITS
 #: Mark of a cell that no phrase has reached.
 NEVER = 255
 #: A phrase's mark in the counts is so many bits of its code.
@@ -95,7 +97,7 @@ class Counter:
     def _reached(self, codes: np.ndarray) -> np.ndarray:
         """The scan from which on each phrase counts as frequent."""
         mask = np.uint64(len(self.cells) - 1)
-        return np.maximum(self.cells[codes & mask], self.cells[(codes >> np.uint64(MARK_BITS - 24)) & mask]).astype(np.int16)
+        return np.maximum(self.cells[codes & mask], self.cells[(codes >> np.uint64(MARK_BITS - CELL_BITS)) & mask]).astype(np.int16)
 
     def close(self) -> Iterator[pa.RecordBatch]:
         """Counts of all due phrases in the words taken so far."""
@@ -187,7 +189,7 @@ def _scan(texts: DataFrame, cells: np.ndarray, scan: int, shards: int | None, sc
 def reached_cells(counts: DataFrame, least: int, size: int = CELLS) -> np.ndarray:
     """Numbers of the cells of all marks counted ``least`` times; their bits reach the driver, never the marks."""
     frequent = counts.groupBy("mark").agg(F.sum("count").alias("count")).filter(F.col("count") >= least)
-    both = [code.bitwiseAND(F.lit(size - 1)) + 1 for code in (F.col("mark"), F.shiftright("mark", MARK_BITS - 24))]
+    both = [code.bitwiseAND(F.lit(size - 1)) + 1 for code in (F.col("mark"), F.shiftright("mark", MARK_BITS - CELL_BITS))]
     cell = frequent.select(F.explode(F.array(*both)).alias("cell"))
     bits = cell.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")))
     found = [np.zeros(0, np.int64)]

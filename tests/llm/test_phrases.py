@@ -90,3 +90,12 @@ def test_counts_beyond_64_bits(spark):
     a = 9_000_000_000_000_000_000
     frame = spark.createDataFrame([(a,)], "a long").withColumn("times", phrases._wide(phrases.F.col("a")) * 2_000_000)
     assert frame.selectExpr("times div cast(a as decimal(20,0))").first()[0] == 2_000_000
+
+
+def test_marks_find_their_cells_in_the_widest_table(spark):
+    """Frequent codes of all 64 bits are found again by the counter, through their shorter marks."""
+    codes = np.random.default_rng(3).integers(0, 1 << 63, 200, dtype=np.uint64) * np.uint64(2)
+    marks = [(int(code) & ((1 << phrases.MARK_BITS) - 1), 30) for code in codes]
+    cells = np.full(1 << 25, phrases.NEVER, np.uint8)
+    cells[phrases.reached_cells(spark.createDataFrame(marks, "mark long, count long"), 30, len(cells))] = 1
+    assert (phrases.Counter(cells, 1, 2)._reached(codes) == 1).all()

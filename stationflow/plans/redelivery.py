@@ -10,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.instants import report_base_at
+from stationflow import session
+from stationflow.operators.instants import report_bases_at
 from stationflow.plans.delivery import enabled_destinations, is_acknowledged, wire_request
 from stationflow.plans.providers import PROVIDERS
 
 REPORT = ["destination", "device_id", "tick", "station_id"]
+#: What payloads are made from, besides rain over the networks' horizons.
+BASE_COLUMNS = [
+    "device_id", "tick", "interval_min", "temperature_c", "humidity", "wind_speed_avg_ms", "wind_direction_degrees",
+    "rainfall_mm", "rain_today", "wind_2m", "dir_2m",
+]
 SCHEMA = (
     "destination string, device_id bigint, tick timestamp, station_id string, attempts bigint, "
     "last_sent_at timestamp, sent_again boolean, query string, body string"
@@ -67,10 +73,19 @@ def redeliver_reports(readings: DataFrame, open_reports: DataFrame, destinations
     in the report's interval.
     """
     out = readings.sparkSession.createDataFrame([], SCHEMA)
-    for name, interval, software in enabled_destinations(destinations):
-        spec = PROVIDERS[name]
+    networks = enabled_destinations(destinations)
+    if not networks:
+        return out
+    # Reports of all networks share one pass over the readings; what each needs of it is stored once.
+    specs = [PROVIDERS[name] for name, _, _ in networks]
+    horizons = {label: length for spec in specs for label, length in spec.horizons.items()}
+    interval = F.create_map(*[F.lit(part) for name, minutes, _ in networks for part in (name, minutes)])
+    due = open_reports.withColumn("interval_min", interval[F.col("destination")]).where(F.col("interval_min").isNotNull())
+    bases = report_bases_at(readings, due, horizons, rain_today=True, two_minute=True)
+    bases = session.cut_lineage(bases.select(*BASE_COLUMNS, *[f"rain_{label}" for label in horizons]))
+    for (name, minutes, software), spec in zip(networks, specs):
         reports = open_reports.where(F.col("destination") == F.lit(name))
-        base = report_base_at(readings, reports, interval, spec.horizons, spec.rain_today, spec.two_minute)
+        base = bases.where(F.col("interval_min") == F.lit(minutes))
         payload = base.select("device_id", "tick", *spec.fields(False), F.lit(True).alias("_built"))
         query, body = wire_request(name, software, payload.columns[2:-1])
         built = F.col("_built").isNotNull()

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from stationflow.operators import horizons as H
-from stationflow.operators.instants import report_base_at
+from stationflow.operators.instants import report_base_at, report_bases_at
 from stationflow.plans import delivery as DL
 from stationflow.plans import redelivery as RE
 from stationflow.sources import tables as T
@@ -53,6 +53,42 @@ def test_odd_instants_equal_brute_force(spark, data_dir):
     assert found == len(got) > 100
 
 
+def test_instants_keep_their_own_intervals(spark, data_dir):
+    rows = T.load_readings(spark, os.path.join(data_dir, "sf0.001"))
+    instants = rows.select("device_id", F.timestamp_seconds(F.unix_seconds("timestamp") + 240).alias("tick")).distinct()
+    lengths = [5, 10, 90]
+    mixed = instants.withColumn("interval_min", F.explode(F.array(*map(F.lit, lengths))))
+    got = report_bases_at(rows, mixed, **WANTED)
+    for length in lengths:
+        alone = report_base_at(rows, instants, length, **WANTED).select(*SHOWN).toPandas()
+        assert len(alone) > 0
+        assert_frames_match(got.where(F.col("interval_min") == length).select(*SHOWN).toPandas(), alone, ["device_id", "tick"])
+
+
+def test_more_networks_do_not_read_the_readings_again(spark):
+    rows = readings(spark, [dict(reading_id=1, time="2024-01-01 00:05:00", rainfall_mm=0.2)])
+    names = ["windy", "openweathermap", "wunderground", "metoffice"]
+    waiting = spark.createDataFrame([(name, 1, "2024-01-01 00:07:00", "a", 1) for name in names],
+                                    "destination string, device_id long, tick string, station_id string, attempts long")
+    waiting = waiting.withColumns({"tick": F.to_timestamp("tick"), "last_sent_at": F.to_timestamp("tick")})
+
+    def rows_read(networks):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        settings = spark.createDataFrame([(name, True, 15, None, None) for name in networks],
+                                         "destination string, enabled boolean, send_interval_minutes int, notify_every int, software_type string")
+        sent = RE.redeliver_reports(rows.mapInArrow(counted, rows.schema), waiting, settings).where("sent_again")
+        assert sent.count() == len(networks)
+        return read.value
+
+    assert 0 < rows_read(names) <= rows_read(names[:1])
+
+
 # Made-up attempts: report minute, station id addressed, response body.
 ATTEMPTS = [(7, "a", "busy"), (7, "a", "busy"), (7, "b", "SUCCESS"), (20, "a", "busy"), (20, "a", "SUCCESS"),
             (31, "gone", "busy"), (44, None, "busy"), (59, "b", "busy")]
